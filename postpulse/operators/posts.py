@@ -145,6 +145,36 @@ def accepted(lines: DataFrame, columns: Iterable[str], keep: Iterable[str] = ("l
     return deduped.where(F.col("status") == ACCEPTED).drop("status")
 
 
+# Archive columns: the landing line, then the seven archived post fields.
+ARCHIVE_COLUMNS = ["line_no", "created_at", "id", "text", "source", "favorite_count", "coordinates", "place"]
+
+
+def archive_rows_from_classified(classified: DataFrame) -> DataFrame:
+    """Archive rows of the accepted lines of :func:`classify` output, plus
+    ``lang``, ``lon`` and ``lat`` for the subscription filter."""
+    return classified.where(F.col("status") == ACCEPTED).select(
+        "line_no", field("created_at").alias("created_at"), field("id").alias("id"),
+        field("text").alias("text"), field("source").alias("source"),
+        field("favorite_count").alias("favorite_count"),
+        field("coordinates_json").alias("coordinates"), field("place_json").alias("place"),
+        field("lang").alias("lang"), field("lon").alias("lon"), field("lat").alias("lat"))
+
+
+def archive_rows(lines: DataFrame) -> DataFrame:
+    """One archive row per distinct accepted line."""
+    cols = ["created_at", "id", "text", "source", "favorite_count", "coordinates_json", "place_json"]
+    return accepted(lines, cols).withColumnRenamed("coordinates_json", "coordinates") \
+        .withColumnRenamed("place_json", "place")
+
+
+def subscribed(rows: DataFrame, langs=("en",), term: str = "#", box=None) -> DataFrame:
+    """Rows (with lang, lon, lat, text) matching the feed subscription:
+    lang in ``langs`` AND (inside the box OR the text contains ``term``)."""
+    box = box or BOX
+    return rows.where(lang_in(F.col("lang"), langs)
+                      & (in_box(F.col("lon"), F.col("lat"), box) | text_has_term(F.col("text"), term)))
+
+
 def post_records(lines: DataFrame) -> DataFrame:
     """Accepted lines as the full 28-field post record, keyed by line_no."""
     return accepted(lines, POST_FIELD_NAMES)
