@@ -75,16 +75,15 @@ def is_array(parsed: Column, path: str) -> Column:
 
 def text(parsed: Column, path: str) -> Column:
     """The value at ``path`` as JSON text; a JSON string gives its content.
-    Null when absent or JSON null."""
-    k = kind(parsed, path)
-    return (F.when(k == "STRING", F.try_variant_get(parsed, path, "string"))
-            .when(k.isNotNull() & (k != "VOID"), F.to_json(node(parsed, path))))
+    Null when absent or JSON null. (A VARIANT cast to string does exactly
+    this, without building the schema of a large nested object.)"""
+    return F.try_variant_get(parsed, path, "string")
 
 
 def object_text(parsed: Column, path: str) -> Column:
     """The JSON text of the value at ``path``; null when absent or JSON null."""
-    k = kind(parsed, path)
-    return F.when(k.isNotNull() & (k != "VOID"), F.to_json(node(parsed, path)))
+    n = node(parsed, path)
+    return F.when(n.isNotNull() & ~F.is_variant_null(n), F.to_json(n))
 
 
 def number_array(parsed: Column, path: str) -> Column:

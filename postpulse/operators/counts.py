@@ -57,3 +57,49 @@ def dashboard_payload(top: DataFrame, key: str, count_col: str, rank_col: str =
     return (top.agg(ordered.alias("_t"))
             .where(F.size("_t") > 0)
             .select(F.to_json(F.col("_t.k")).alias("label"), F.to_json(F.col("_t.c")).alias("data")))
+
+
+def running_top_k_snapshots(per_bucket: DataFrame, buckets: DataFrame, bucket: str, key: str, n_col: str,
+                            k: int, count_col: str, max_buckets: int = 1_000_000) -> DataFrame:
+    """The top ``k`` of running totals at the end of every bucket.
+
+    ``per_bucket`` holds occurrences per (bucket, key); ``buckets`` lists every
+    bucket that gets a snapshot. A key's running total C changes only in
+    buckets where it occurs, and is then valid until its next occurrence.
+    Expanding every key over every later bucket would grow with keys x
+    buckets, so entries are pruned with a lower bound on the k-th largest
+    total: LB(b) is the k-th largest total among keys that occur in bucket b,
+    and its running maximum over buckets <= b is still a lower bound (totals
+    never shrink). An entry with C below the bound can never be in a later
+    top k, so each entry is expanded only over the buckets where C reaches
+    the bound. The per-bucket bounds are one row per bucket; the bucket list
+    is checked against ``max_buckets`` before it is inlined into the plan.
+    """
+    n_buckets = buckets.count()
+    if n_buckets > max_buckets:
+        raise ValueError(f"{n_buckets} snapshot buckets exceed the bound of {max_buckets}")
+    idx = buckets.select(bucket).distinct() \
+        .withColumn("bi", F.row_number().over(Window.orderBy(bucket)) - 1)
+    by_key = Window.partitionBy(key).orderBy(bucket)
+    entries = (per_bucket.join(idx, bucket)
+               .withColumn("C", F.sum(n_col).over(by_key.rowsBetween(Window.unboundedPreceding,
+                                                                       Window.currentRow)))
+               .withColumn("next_bi", F.coalesce(F.lead("bi").over(by_key), F.lit(n_buckets))))
+    kth = (top_k_per_group(entries, ["bi"], [F.col("C").desc()], k, "_r")
+           .where(F.col("_r") == k).select("bi", F.col("C").alias("lb")))
+    bounds = (idx.join(kth, "bi", "left")
+              .select("bi", F.coalesce("lb", F.lit(0)).alias("lb")))
+    lbs = [r["lb"] for r in bounds.orderBy("bi").collect()]
+    running, best = [], 0
+    for v in lbs:
+        best = max(best, v)
+        running.append(best)
+    bound_arr = F.array(*[F.lit(int(v)) for v in running]) if running else F.array().cast("array<bigint>")
+    # Buckets where the running bound is at most C form a prefix of the list
+    # (the bound never decreases), so its length is a count.
+    reach = F.size(F.filter(bound_arr, lambda x: x <= F.col("C")))
+    last = F.least(F.col("next_bi"), reach) - 1
+    expanded = (entries.where(last >= F.col("bi"))
+                .select(key, "C", F.explode(F.sequence(F.col("bi"), last)).alias("bi")))
+    ranked = top_k_per_group(expanded, ["bi"], [F.col("C").desc(), F.col(key).asc()], k)
+    return ranked.join(idx, "bi").select(bucket, "rank", key, F.col("C").cast("bigint").alias(count_col))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.time import floor_to
-from postpulse.operators import counts, posts, tokens
+from postpulse.operators import counts, posts, sessions, terms, tokens
+from postpulse.sinks import kafka
 from postpulse.sources import tables
 
 DEFAULT_LANGS = ("en",)
@@ -180,3 +181,73 @@ def reply_graph_edges(spark: SparkSession, root: str) -> DataFrame:
     first = posts.first_line_per_id(p)
     return (first.groupBy(F.col("user_id").alias("src_user"), F.col("in_reply_to_user_id").alias("dst_user"))
             .agg(F.count(F.lit(1)).alias("n_replies")))
+
+
+def user_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's posts grouped into sessions split by gaps of at least
+    ``gap_seconds``; each post id counts once (its smallest line_no)."""
+    p = posts.accepted(_lines(spark, root), ["id", "user_id", "created"]) \
+        .where(F.col("id").isNotNull() & F.col("user_id").isNotNull() & F.col("created").isNotNull())
+    first = posts.first_line_per_id(p)
+    return sessions.sessions(first, "user_id", "created", "id", gap_seconds)
+
+
+def keyword_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted posts containing any tracked term (case-insensitive), with the
+    number of distinct lower-cased terms that match."""
+    words = terms.tracked(tables.track_terms(spark, root))
+    p = posts.accepted(_lines(spark, root), ["text"])
+    n = terms.distinct_lower_matches(F.col("text"), words)
+    return p.select("line_no", n.alias("n_terms")).where(F.col("n_terms") > 0)
+
+
+def keyword_topic_router(spark: SparkSession, root: str) -> DataFrame:
+    """Every accepted post matching a tracked term, routed to a topic named
+    after the (trimmed) term, with its raw line untouched and no key."""
+    words = terms.tracked(tables.track_terms(spark, root))
+    p = posts.accepted(_lines(spark, root), ["text"], keep=["line_no", "value"])
+    routed = p.select("line_no", "value", F.explode(terms.matching(F.col("text"), words)).alias("topic"))
+    return routed.select("line_no", "topic", "value")
+
+
+def keyword_topic_records(spark: SparkSession, root: str) -> DataFrame:
+    """The routed posts as Kafka records (topic per term, null key)."""
+    routed = keyword_topic_router(spark, root)
+    return kafka.records(routed, "line_no", "value", F.col("topic"), key=None)
+
+
+def approx_distinct_users_per_hashtag(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct posting users per hashtag.
+
+    Counted exactly in two aggregations: distinct (hashtag, user) pairs are
+    shuffled on both columns, so a hot hashtag spreads over many tasks, then
+    counted per hashtag with map-side partial counts. A per-hashtag sketch
+    would cost about 12 KB per hashtag and task at 1% error, more than the
+    pairs themselves over the long tail of rare hashtags.
+    """
+    p = posts.accepted(_lines(spark, root), ["user_id", "text"]).where(F.col("user_id").isNotNull())
+    pairs = tokens.hashtags(p, "text", keep=["user_id"]).dropDuplicates(["hashtag", "user_id"])
+    return pairs.groupBy("hashtag").agg(F.count(F.lit(1)).alias("est_users"))
+
+
+LANGS = ("en", "es", "fr", "pt", "ja")
+
+
+def labelled_posts(spark: SparkSession, root: str, langs=LANGS) -> DataFrame:
+    """Accepted posts with an integer id and a language among ``langs``, each
+    id once (smallest line_no), with ``held_out`` = id mod 5 is 0."""
+    p = posts.accepted(_lines(spark, root), ["id", "lang", "text"]) \
+        .where(F.col("id").isNotNull() & posts.lang_in(F.col("lang"), langs))
+    return posts.first_line_per_id(p).withColumn("held_out", F.pmod("id", F.lit(5)) == 0)
+
+
+def language_identification(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Train a text-only language model on the non-held-out posts and predict
+    the language of the held-out ones; the fitted model is saved."""
+    from postpulse.operators import langid
+    from postpulse.session import run_folder
+    data = labelled_posts(spark, root)
+    model = langid.fit(data.where(~F.col("held_out")).select("text", "lang"),
+                       model_path or run_folder(spark, "language_model"))
+    held = data.where(F.col("held_out")).select("id", "text")
+    return langid.predict(model, held).select("id", "lang_pred")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import split_literal
 from postpulse.functions.time import floor_to
-from postpulse.operators import counts, sketches, tokens
+from postpulse.operators import clusters, counts, sketches, tokens
 from postpulse.sources import tables
 from postpulse.sources.topics import decode_records
 
@@ -213,3 +213,30 @@ def approx_top_hashtags(spark: SparkSession, root: str, support: float = 0.01, c
     bounded-memory per-task summaries merged across tasks."""
     tags = tokens.hashtags(texts(spark, root), "text")
     return sketches.heavy_hitters(tags, "hashtag", support, counters).withColumnRenamed("est", "est_count")
+
+
+def leaderboard_snapshots(spark: SparkSession, root: str, k: int = 10, bucket_seconds: int = 3600) -> DataFrame:
+    """The top ``k`` of running hashtag totals at the end of every hour of
+    record time that has at least one record (batch_end = the hour's end)."""
+    msgs = texts(spark, root)
+    per_hour = hashtag_counts_per_window(msgs, bucket_seconds, "bucket")
+    hours = msgs.select(floor_to(F.col("timestamp"), bucket_seconds).alias("bucket")).distinct()
+    snaps = counts.running_top_k_snapshots(per_hour, hours, "bucket", "hashtag", "n", k, "hashtag_count")
+    return snaps.select((F.col("bucket") + F.make_dt_interval(secs=F.lit(bucket_seconds))).alias("batch_end"),
+                        "rank", "hashtag", "hashtag_count")
+
+
+def hashtag_topic_clusters(spark: SparkSession, root: str, min_pairs: int = 5, min_lift: float = 5.0) -> DataFrame:
+    """Topics of hashtags for the dashboard: connected components of the
+    graph linking hashtags that co-occur in messages well beyond chance. One
+    row per clustered hashtag: hashtag, topic (the smallest hashtag of its
+    topic), topic_size, n_records (messages carrying the hashtag)."""
+    msgs = texts(spark, root).where(F.instr("text", "#") > 0) \
+        .select(F.array_distinct(tokens.hashtag_array(F.col("text"))).alias("tags")).where(F.size("tags") > 0)
+    per_tag = msgs.select(F.explode("tags").alias("hashtag")).groupBy("hashtag") \
+        .agg(F.count(F.lit(1)).alias("n_records"))
+    n_messages = msgs.agg(F.count(F.lit(1)).alias("n"))
+    edges = clusters.strong_edges(hashtag_cooccurrence(spark, root), per_tag, n_messages, min_pairs, min_lift)
+    comp = clusters.components(edges)
+    sizes = comp.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_size"))
+    return comp.join(sizes, "topic").join(per_tag, "hashtag").select("hashtag", "topic", "topic_size", "n_records")
