@@ -251,3 +251,11 @@ def language_identification(spark: SparkSession, root: str, model_path: str | No
                        model_path or run_folder(spark, "language_model"))
     held = data.where(F.col("held_out")).select("id", "text")
     return langid.predict(model, held).select("id", "lang_pred")
+
+
+def publish_text(spark: SparkSession, root: str, topic: str = "tweetData", key: str = "raw") -> DataFrame:
+    """Every accepted post's text as a Kafka record for ``topic``: key
+    ``raw`` (UTF-8), value the text in UTF-8. Write it with
+    ``sinks.kafka.write_batch``; pass a key column there to spread partitions."""
+    texts = posts.accepted(_lines(spark, root), ["text"])
+    return kafka.records(texts, "line_no", "text", topic, key)
