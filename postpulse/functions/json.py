@@ -21,14 +21,29 @@ def parse(raw: Column) -> Column:
 
 
 def is_single_object(raw: Column, parsed: Column) -> Column:
-    """True when ``raw`` is exactly one JSON object, surrounded only by JSON
-    white space.
+    """True when ``raw`` parsed to an object and, trimmed of JSON white
+    space, starts and ends with a brace."""
+    trimmed = F.trim(raw, F.lit(JSON_SPACE))
+    return parsed.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+
 
-    The parser accepts text after the first value, so the document must also
-    end at the object's closing brace.
+def parse_single_object(raw: Column) -> Column:
+    """The object of a document that is exactly one JSON object (surrounding
+    JSON white space allowed, no repeated keys), else null.
+
+    The parser stops after the first complete value, so ``{..} {..}`` would
+    parse as its first object. The document is therefore parsed once inside
+    brackets: two concatenated objects are then invalid, and a second array
+    element (``{..},{..}``) is rejected by the element check.
     """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
     trimmed = F.trim(raw, F.lit(JSON_SPACE))
-    return parsed.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    # A valid first element whose text starts with a brace is an object; this
+    # avoids building the schema of every post just to learn its type.
+    single = (F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+              & trimmed.startswith("{") & trimmed.endswith("}"))
+    return F.when(single, first)
 
 
 def node(parsed: Column, path: str) -> Column:

@@ -68,13 +68,14 @@ def thread_sizes(roots: DataFrame) -> DataFrame:
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
              damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000,
-             steps_per_check: int = 10) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """PageRank over weighted directed edges (self-loops dropped).
 
     r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + D/N), with W(u) the total
     outgoing weight of u and D the rank held by nodes without outgoing edges.
-    Power iteration runs ``steps_per_check`` steps per round, then cuts
-    lineage and stops when the L1 change of a step is below ``tol``. The
+    Power iteration cuts lineage after every step and, every
+    ``check_every`` steps, stops when the L1 change of a step is below
+    ``tol``. The
     dangling mass is a one-row aggregate joined back, not a driver round trip.
     """
     e = edges.where(F.col(src) != F.col(dst)).select(
@@ -101,17 +102,17 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
             "id", (F.lit((1 - damping) / n)
                    + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("D") / F.lit(n))).alias("rank"))
 
+    # Every step is cut from its lineage: a step reads the previous ranks
+    # twice (contributions and dangling mass), so uncut steps would grow the
+    # plan exponentially.
     r = _cut(nodes.select("id", F.lit(1.0 / n).alias("rank")))
-    done = 0
-    while done < max_iter:
-        prev = r
-        for _ in range(steps_per_check - 1):
-            prev = step(prev)
-        nxt = _cut(step(prev))
-        done += steps_per_check
-        delta = nxt.join(prev.withColumnRenamed("rank", "old"), "id") \
-            .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+    for done in range(1, max_iter + 1):
+        nxt = _cut(step(r))
+        if done % check_every == 0 or done == max_iter:
+            delta = nxt.join(r.withColumnRenamed("rank", "old"), "id") \
+                .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+            if delta is not None and delta < tol:
+                r = nxt
+                break
         r = nxt
-        if delta is not None and delta < tol:
-            break
     return r.select(F.col("id").alias("user_id"), "rank")

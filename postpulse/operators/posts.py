@@ -28,10 +28,11 @@ PARSED = "_post"
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Add ``_post`` (the parsed VARIANT) and ``status`` to raw feed lines."""
-    parsed = lines.withColumn(PARSED, J.parse(F.col("value")))
+    """Add ``_post`` (the parsed object as VARIANT, null unless the line is
+    exactly one object) and ``status`` to raw feed lines."""
+    parsed = lines.withColumn(PARSED, J.parse_single_object(F.col("value")))
     p = F.col(PARSED)
-    status = (F.when(~J.is_single_object(F.col("value"), p), F.lit(MALFORMED))
+    status = (F.when(p.isNull(), F.lit(MALFORMED))
               .when(J.kind(p, "$.text") == "STRING", F.lit(ACCEPTED))
               .otherwise(F.lit(NO_TEXT)))
     return parsed.withColumn("status", status)

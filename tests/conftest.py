@@ -7,7 +7,6 @@ variable TEST_DATA_DIR; there is no default.
 from __future__ import annotations
 
 import os
-import tempfile
 from pathlib import Path
 
 import pytest
@@ -17,9 +16,9 @@ from postpulse.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="postpulse-test-")
-    s = build_session("local[4]", 4, app_name="postpulse-tests",
-                      extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "6g"})
+    # Checkpoints go where the session's spark.checkpoint.dir points; the
+    # library picks a private temporary folder only when it is unset.
+    s = build_session("local[4]", 4, app_name="postpulse-tests", extra={"spark.driver.memory": "6g"})
     yield s
     s.stop()
 
