@@ -58,10 +58,13 @@ def _explode(df: DataFrame, arr: Column, keep: Iterable[str], out: str, pos: str
 
 def marked_tokens(df: DataFrame, text_col: str, markers: Iterable[str], delimiter: str = SPACE,
                   keep: Iterable[str] = (), out: str = "token", pos: str | None = "pos",
-                  also: Column | None = None) -> DataFrame:
+                  also=None, prefilter: bool = True) -> DataFrame:
     """Pieces of ``text_col`` that contain any of ``markers`` (and satisfy
-    ``also``, an extra condition on the piece named ``x``), with positions in
-    the full split."""
+    ``also``, a condition on the piece), with positions in the full split.
+
+    ``prefilter`` first drops texts without any marker. Turn it off under an
+    event-time watermark: the optimizer pushes that filter below the
+    watermark, which would then advance only on texts with markers."""
     markers = list(markers)
     text = F.col(text_col)
     arr = split_literal(text, delimiter)
@@ -70,7 +73,7 @@ def marked_tokens(df: DataFrame, text_col: str, markers: Iterable[str], delimite
         c = _marked(x, markers)
         return c if also is None else (c & also(x))
 
-    pre = df.where(contains_any(text, markers))
+    pre = df.where(contains_any(text, markers)) if prefilter else df
     if pos is None:
         return pre.select(*keep, F.explode(F.filter(arr, cond)).alias(out))
     indexed = F.transform(arr, lambda x, i: F.struct(i.cast("int").alias("p"), x.alias("t")))
@@ -80,9 +83,9 @@ def marked_tokens(df: DataFrame, text_col: str, markers: Iterable[str], delimite
 
 
 def hashtags(df: DataFrame, text_col: str = "text", keep: Iterable[str] = (), out: str = "hashtag",
-             pos: str | None = None, delimiter: str = SPACE) -> DataFrame:
+             pos: str | None = None, delimiter: str = SPACE, prefilter: bool = True) -> DataFrame:
     """Hashtag occurrences: pieces containing ``#`` anywhere."""
-    return marked_tokens(df, text_col, [HASH], delimiter, keep, out, pos)
+    return marked_tokens(df, text_col, [HASH], delimiter, keep, out, pos, prefilter=prefilter)
 
 
 def hashtag_array(text: Column, delimiter: str = SPACE) -> Column:
@@ -112,10 +115,10 @@ def mentions(df: DataFrame, text_col: str = "text", keep: Iterable[str] = (), ou
 
 
 def error_fields(df: DataFrame, value_col: str = "value", keep: Iterable[str] = (), out: str = "field",
-                 pos: str | None = None, marker: str = "ERROR") -> DataFrame:
+                 pos: str | None = None, marker: str = "ERROR", prefilter: bool = True) -> DataFrame:
     """Comma-separated fields that contain the case-sensitive ``marker``; the
     key is the whole untrimmed field."""
-    return marked_tokens(df, value_col, [marker], ",", keep, out, pos)
+    return marked_tokens(df, value_col, [marker], ",", keep, out, pos, prefilter=prefilter)
 
 
 def count_marked(text: Column, marker: str, delimiter: str) -> Column:

@@ -78,7 +78,8 @@ def per_batch_error_counts(spark: SparkSession, logs: DataFrame, folder: str, ba
                            delay: str = "1 minute", console: bool = True) -> StreamingQuery:
     """Error-field counts per arrival batch interval, emitted once the
     watermark passes the interval; nothing carries over between intervals."""
-    fields = tokens.error_fields(logs.withWatermark("arrived_at", delay), keep=["arrived_at"], out="field")
+    fields = tokens.error_fields(logs.withWatermark("arrived_at", delay), keep=["arrived_at"], out="field",
+                                 prefilter=False)
     agg = (fields.groupBy(F.window("arrived_at", f"{batch_seconds} seconds"), "field")
            .agg(F.count(F.lit(1)).alias("field_count"))
            .select(F.col("window.start").alias("batch_start"), "field", "field_count"))
@@ -226,7 +227,8 @@ def ingest(spark: SparkSession, feed: DataFrame, folder: str, subscribe=None, bo
 def hourly_hashtag_counts(created_posts: DataFrame, delay: str = "12 hours") -> DataFrame:
     """Hashtags per hour of creation with a watermark on creation time: a
     window is final once the watermark passes its end plus ``delay``."""
-    tags = tokens.hashtags(created_posts.withWatermark("created", delay), "text", keep=["created"])
+    tags = tokens.hashtags(created_posts.withWatermark("created", delay), "text", keep=["created"],
+                           prefilter=False)
     return (tags.groupBy(F.window("created", "1 hour"), "hashtag").agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("window.start").alias("window_start"), "hashtag", "n"))
 
@@ -235,7 +237,7 @@ def spike_alerts(texts: DataFrame, threshold: int = 10, delay: str = "12 hours",
                  window_seconds: int = 600) -> DataFrame:
     """Each (window, hashtag) alert once, when its window closes under the
     watermark (append mode)."""
-    tags = tokens.hashtags(texts.withWatermark("timestamp", delay), "text", keep=["timestamp"])
+    tags = tokens.hashtags(texts.withWatermark("timestamp", delay), "text", keep=["timestamp"], prefilter=False)
     return (tags.groupBy(F.window("timestamp", f"{window_seconds} seconds"), "hashtag")
             .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= threshold)
             .select(F.col("window.start").alias("window_start"), "hashtag", "n"))

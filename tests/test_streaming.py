@@ -18,11 +18,13 @@ T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 def land_records(spark, folder, batch, texts, first_offset):
     rows = [(b"raw", t.encode(), "tweetData", 0, first_offset + i, T0 + dt.timedelta(seconds=i), 0)
             for i, t in enumerate(texts)]
-    spark.createDataFrame(rows, schemas.KAFKA_RECORD).coalesce(1).write.parquet(f"{folder}/batch={batch}.staging")
     import glob
     import os
-    for i, f in enumerate(glob.glob(f"{folder}/batch={batch}.staging/*.parquet")):
-        os.rename(f, f"{folder}/part-{batch}-{i}.parquet")
+    import uuid
+    staging = f"{folder}/_staging/{uuid.uuid4().hex}"
+    spark.createDataFrame(rows, schemas.KAFKA_RECORD).coalesce(1).write.parquet(staging)
+    for f in glob.glob(f"{staging}/*.parquet"):
+        os.rename(f, f"{folder}/part-{uuid.uuid4().hex}.parquet")
 
 
 def leaderboard_after(spark, landing, job_folder, payloads):
