@@ -13,12 +13,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.session import checkpoint_root
+from postpulse.session import materialize
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def thread_roots(posts: DataFrame, id_col: str = "id", parent_col: str = "parent") -> DataFrame:
@@ -32,7 +31,7 @@ def thread_roots(posts: DataFrame, id_col: str = "id", parent_col: str = "parent
     linked posts, every pointer still on a linked post belongs to a cycle (or
     leads into one) and gets a null root and depth.
     """
-    nodes = posts.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
+    nodes = _cut(posts.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent")))
     ids = nodes.select(F.col("id").alias("parent"))
     linked = nodes.where(F.col("parent").isNotNull()).join(ids, "parent", "left_semi") \
         .select("id", F.col("parent").alias("anc"), F.lit(1).alias("d"))

@@ -14,6 +14,7 @@ from postpulse.functions.text import split_literal
 from postpulse.functions.time import floor_to
 from postpulse.operators import clusters, counts, sketches, tokens
 from postpulse.sources import tables
+from postpulse.session import materialize
 from postpulse.sources.topics import decode_records
 
 
@@ -102,23 +103,31 @@ def hashtag_first_seen(spark: SparkSession, root: str) -> DataFrame:
     return tags.groupBy("hashtag").agg(F.min("timestamp").alias("first_seen"), F.count(F.lit(1)).alias("n"))
 
 
-def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
-    """Records in which two different hashtags appear together.
+def hashtag_sets(msgs: DataFrame) -> DataFrame:
+    """Each record's distinct hashtags (code-point order), records with any."""
+    tags = F.array_sort(F.array_distinct(tokens.hashtag_array(F.col("text"))))
+    return msgs.where(F.instr("text", "#") > 0).select(tags.alias("tags")).where(F.size("tags") > 0)
+
+
+def pairs_of_sets(sets: DataFrame) -> DataFrame:
+    """Records per unordered pair of different hashtags in one record.
 
-    Pairs are formed inside one record (its distinct hashtags, in code-point
-    order), never across records, and summed with map-side partial
-    aggregation, so a hashtag that pairs with everything is pre-summed per task.
+    Pairs are formed inside one record, never across records, and summed with
+    map-side partial aggregation, so a hashtag that pairs with everything is
+    pre-summed per task.
     """
-    t = texts(spark, root).where(F.instr("text", "#") > 0)
-    tags = F.array_sort(F.array_distinct(tokens.hashtag_array(F.col("text"))))
-    with_tags = t.select(tags.alias("tags")).where(F.size("tags") > 1)
     pairs = F.flatten(F.transform(
         "tags", lambda a, i: F.transform(F.slice("tags", i + 2, F.size("tags")),
                                          lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
-    exploded = with_tags.select(F.explode(pairs).alias("p")).select("p.tag_a", "p.tag_b")
+    exploded = sets.where(F.size("tags") > 1).select(F.explode(pairs).alias("p")).select("p.tag_a", "p.tag_b")
     return exploded.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_records"))
 
 
+def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Records in which two different hashtags appear together."""
+    return pairs_of_sets(hashtag_sets(texts(spark, root)))
+
+
 def hashtag_counts_per_window(msgs: DataFrame, seconds: int, start_col: str) -> DataFrame:
     tags = tokens.hashtags(msgs, "text", keep=["timestamp"])
     return tags.groupBy(floor_to(F.col("timestamp"), seconds).alias(start_col), "hashtag") \
@@ -134,7 +143,7 @@ def hashtag_spike_alerts(spark: SparkSession, root: str, threshold: int = 10, wi
 def trending_hashtags(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Per hour, the ``k`` hashtags whose occurrences grew most over the
     previous hour (ties: more occurrences, then hashtag)."""
-    now = hashtag_counts_per_window(texts(spark, root), 3600, "hour").withColumnRenamed("n", "n_now")
+    now = materialize(hashtag_counts_per_window(texts(spark, root), 3600, "hour").withColumnRenamed("n", "n_now"))
     prev = now.select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), "hashtag",
                       F.col("n_now").alias("n_prev"))
     joined = now.join(prev, ["hour", "hashtag"], "left").fillna(0, ["n_prev"])
@@ -218,8 +227,8 @@ def approx_top_hashtags(spark: SparkSession, root: str, support: float = 0.01, c
 def leaderboard_snapshots(spark: SparkSession, root: str, k: int = 10, bucket_seconds: int = 3600) -> DataFrame:
     """The top ``k`` of running hashtag totals at the end of every hour of
     record time that has at least one record (batch_end = the hour's end)."""
-    msgs = texts(spark, root)
-    per_hour = hashtag_counts_per_window(msgs, bucket_seconds, "bucket")
+    msgs = materialize(texts(spark, root).select("timestamp", "text"))
+    per_hour = materialize(hashtag_counts_per_window(msgs, bucket_seconds, "bucket"))
     hours = msgs.select(floor_to(F.col("timestamp"), bucket_seconds).alias("bucket")).distinct()
     snaps = counts.running_top_k_snapshots(per_hour, hours, "bucket", "hashtag", "n", k, "hashtag_count")
     return snaps.select((F.col("bucket") + F.make_dt_interval(secs=F.lit(bucket_seconds))).alias("batch_end"),
@@ -231,12 +240,11 @@ def hashtag_topic_clusters(spark: SparkSession, root: str, min_pairs: int = 5, m
     graph linking hashtags that co-occur in messages well beyond chance. One
     row per clustered hashtag: hashtag, topic (the smallest hashtag of its
     topic), topic_size, n_records (messages carrying the hashtag)."""
-    msgs = texts(spark, root).where(F.instr("text", "#") > 0) \
-        .select(F.array_distinct(tokens.hashtag_array(F.col("text"))).alias("tags")).where(F.size("tags") > 0)
-    per_tag = msgs.select(F.explode("tags").alias("hashtag")).groupBy("hashtag") \
+    sets = materialize(hashtag_sets(texts(spark, root)))
+    per_tag = sets.select(F.explode("tags").alias("hashtag")).groupBy("hashtag") \
         .agg(F.count(F.lit(1)).alias("n_records"))
-    n_messages = msgs.agg(F.count(F.lit(1)).alias("n"))
-    edges = clusters.strong_edges(hashtag_cooccurrence(spark, root), per_tag, n_messages, min_pairs, min_lift)
+    n_messages = sets.agg(F.count(F.lit(1)).alias("n"))
+    edges = clusters.strong_edges(pairs_of_sets(sets), per_tag, n_messages, min_pairs, min_lift)
     comp = clusters.components(edges)
     sizes = comp.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_size"))
     return comp.join(sizes, "topic").join(per_tag, "hashtag").select("hashtag", "topic", "topic_size", "n_records")

@@ -65,3 +65,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/postpulse/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one intermediate feeds several branches of a plan: Spark reuses
+    a shuffle only when the branches are identical, and column pruning usually
+    makes them differ, so each branch would otherwise re-read and re-parse the
+    raw input. The checkpoint is reliable (it survives lost executors) and cuts
+    the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -46,10 +46,14 @@ class MergeTable:
     def _bases(self) -> str:
         return f"{self.path}/_base"
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's changes; idempotent per ``batch_id``."""
-        (self.reduce(changes.select(*self.schema.names))
-         .write.mode("overwrite").parquet(f"{self._changes}/batch_id={batch_id}"))
+    def merge(self, changes: DataFrame, batch_id: int, reduced: bool = False) -> None:
+        """Write one micro-batch's changes; idempotent per ``batch_id``.
+        ``reduced`` says the changes already hold one row per key (as a
+        streaming aggregate in update mode does), so no aggregation is run."""
+        rows = changes.select(*self.schema.names)
+        if not reduced:
+            rows = self.reduce(rows)
+        rows.write.mode("overwrite").parquet(f"{self._changes}/batch_id={batch_id}")
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch_id)
 

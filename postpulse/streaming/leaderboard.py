@@ -15,10 +15,12 @@ to an optional dashboard sender; a failed send is logged, not fatal.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.operators import counts
 from postpulse.sinks import files
@@ -40,46 +42,58 @@ class Leaderboard:
         self.sender = sender
         self.console = console
         self.totals = totals
+        self._last: tuple[int, list[tuple[str, int]]] | None = None
+        self._schema = f"rank int, `{key}` string, `{count_col}` bigint"
 
     @property
     def snapshots(self) -> str:
         return f"{self.folder}/snapshots"
 
-    def previous(self, batch_id: int) -> DataFrame | None:
+    def previous(self, batch_id: int) -> list[tuple[str, int]]:
+        """The leaderboard before ``batch_id``: kept in memory between batches;
+        after a restart, read from the latest earlier snapshot."""
+        if self._last is not None and self._last[0] < batch_id:
+            return self._last[1]
         done = [b for b in files.numbered(self.spark, self.snapshots, "batch_id") if b < batch_id]
         if not done:
-            return None
-        return self.spark.read.parquet(f"{self.snapshots}/batch_id={done[-1]}").select(self.key, self.count_col)
+            return []
+        rows = self.spark.read.parquet(f"{self.snapshots}/batch_id={done[-1]}").collect()
+        return [(r[self.key], r[self.count_col]) for r in rows]
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         changed = changed.select(self.key, self.count_col).persist()
         try:
-            # count() reads every partition, which a stateful query requires
-            # before the batch may commit; a partial read (take, isEmpty) fails it.
-            if changed.count() == 0:
-                return
+            # Writing the changed totals reads every partition, which a
+            # stateful query requires before the batch may commit (a partial
+            # read such as take() would fail it).
             if self.totals is not None:
-                self.totals.merge(changed, batch_id)
+                self.totals.merge(changed, batch_id, reduced=True)
             prev = self.previous(batch_id)
-            candidates = changed
-            if prev is not None:
-                candidates = changed.unionByName(prev.join(changed.select(self.key), self.key, "left_anti"))
-            top = counts.top_k(candidates, self.key, self.count_col, self.k).persist()
-            try:
-                top.write.mode("overwrite").parquet(f"{self.snapshots}/batch_id={batch_id}")
-                rows = top.orderBy("rank").collect()
-                if self.console:
-                    print(f"-- batch {batch_id}: top {self.k}")
-                    for r in rows:
-                        print(f"{r['rank']:>3}  {r[self.count_col]:>8}  {r[self.key]}")
-                if self.sender is not None and rows:
-                    payload = counts.dashboard_payload(top, self.key, self.count_col).first()
-                    try:
-                        self.sender(payload["label"], payload["data"])
-                    except Exception as exc:  # the next snapshot replaces a lost one
-                        log.warning("dashboard push failed for batch %s: %s", batch_id, exc)
-            finally:
-                top.unpersist()
+            # New leaders come from this batch's top k, or are previous leaders
+            # (with their new total when they changed): totals only grow.
+            prev_keys = [key for key, _ in prev]
+            found = counts.top_k(changed, self.key, self.count_col, self.k, rank_col=None)
+            if prev_keys:
+                found = found.unionByName(changed.where(F.col(self.key).isin(prev_keys)))
+            fresh = {r[self.key]: r[self.count_col] for r in found.collect()}
+            if not fresh:
+                return
+            merged = dict(prev)
+            merged.update(fresh)
+            top = sorted(merged.items(), key=lambda kv: (-kv[1], kv[0]))[: self.k]
+            self._last = (batch_id, top)
+            self.spark.createDataFrame([(i + 1, key, n) for i, (key, n) in enumerate(top)], self._schema) \
+                .coalesce(1).write.mode("overwrite").parquet(f"{self.snapshots}/batch_id={batch_id}")
+            if self.console:
+                print(f"-- batch {batch_id}: top {self.k}")
+                for i, (key, n) in enumerate(top):
+                    print(f"{i + 1:>3}  {n:>8}  {key}")
+            if self.sender is not None:
+                label, data = payload(top)
+                try:
+                    self.sender(label, data)
+                except Exception as exc:  # the next snapshot replaces a lost one
+                    log.warning("dashboard push failed for batch %s: %s", batch_id, exc)
         finally:
             changed.unpersist()
 
@@ -87,7 +101,7 @@ class Leaderboard:
         """The most recent snapshot: rank, key, count."""
         done = files.numbered(self.spark, self.snapshots, "batch_id")
         if not done:
-            return self.spark.createDataFrame([], f"rank int, `{self.key}` string, `{self.count_col}` bigint")
+            return self.spark.createDataFrame([], self._schema)
         return self.spark.read.parquet(f"{self.snapshots}/batch_id={done[-1]}") \
             .select("rank", self.key, self.count_col)
 
@@ -96,6 +110,13 @@ class Leaderboard:
         return self.spark.read.parquet(self.snapshots)
 
 
+def payload(top: list[tuple[str, int]]) -> tuple[str, str]:
+    """The dashboard fields for ranked (key, count) pairs: compact JSON arrays
+    of the keys and of the counts (the same text Spark's ``to_json`` writes)."""
+    return (json.dumps([key for key, _ in top], ensure_ascii=False, separators=(",", ":")),
+            json.dumps([n for _, n in top], separators=(",", ":")))
+
+
 def print_payload(label: str, data: str) -> None:
     """A sender that prints the payload (stands in for an HTTP push)."""
     print(f"dashboard label={label} data={data}")
