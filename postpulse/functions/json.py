@@ -20,13 +20,6 @@ def parse(raw: Column) -> Column:
     return F.try_parse_json(raw)
 
 
-def is_single_object(raw: Column, parsed: Column) -> Column:
-    """True when ``raw`` parsed to an object and, trimmed of JSON white
-    space, starts and ends with a brace."""
-    trimmed = F.trim(raw, F.lit(JSON_SPACE))
-    return parsed.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
-
-
 def parse_single_object(raw: Column) -> Column:
     """The object of a document that is exactly one JSON object (surrounding
     JSON white space allowed, no repeated keys), else null.

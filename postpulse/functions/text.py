@@ -7,7 +7,6 @@ as Python's ``str.split(" ")`` does.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -70,6 +69,3 @@ def contains_any(col: Column, markers: Iterable[str]) -> Column:
 def utf8(col: Column) -> Column:
     return F.encode(col, "UTF-8")
 
-
-def is_python_identifier(name: str) -> bool:
-    return re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name) is not None

@@ -22,10 +22,6 @@ def parse_created_at(col: Column) -> Column:
                   F.try_to_timestamp(F.substring(col, 5, 100), F.lit("MMM dd HH:mm:ss Z yyyy")))
 
 
-def micros(col: Column) -> Column:
-    return F.unix_micros(col)
-
-
 def floor_to(col: Column, seconds: int) -> Column:
     """The start of the epoch-aligned bucket of ``seconds`` holding ``col``."""
     step = seconds * 1_000_000

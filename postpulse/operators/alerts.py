@@ -19,8 +19,7 @@ from postpulse.functions.text import strip_white
 def parse_recipes(records: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``title`` (JSON string, else null) and ``calories`` (usable
     integer, else null) to decoded records."""
-    p = J.parse(F.col(text_col))
-    parsed = records.withColumn("_r", F.when(J.is_single_object(F.col(text_col), p), p))
+    parsed = records.withColumn("_r", J.parse_single_object(F.col(text_col)))
     r = F.col("_r")
     k = J.kind(r, "$.calories")
     as_string = strip_white(F.try_variant_get(r, "$.calories", "string"))

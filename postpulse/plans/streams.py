@@ -190,3 +190,11 @@ def console_preview(spark: SparkSession, root: str, rows: int = 10) -> DataFrame
     runner.run_to_end(recs.select("partition", "offset", "text"), f"{folder}/checkpoint",
                       output_mode="append", batch_fn=preview)
     return spark.read.parquet(f"{folder}/preview")
+
+
+def running_counts_with_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag key: running sum of weights and contributing post ids in seq
+    order, from the tag-hit stream merged per micro-batch."""
+    folder = run_folder(spark, "running_counts_with_ids")
+    table = jobs.weighted_ids(spark, streams.tag_hits_stream(spark, root), folder)
+    return table.read().select("key", "total_weight", F.col("hits.id").alias("ids"))

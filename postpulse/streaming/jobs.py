@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from postpulse.operators import posts, tokens
 from postpulse.sinks import archive, kafka
@@ -250,3 +250,37 @@ def sliding_counts(records: DataFrame, delay: str = "12 hours", length: int = 10
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                     "n_records"))
 
+
+
+WEIGHTED_IDS = StructType([
+    StructField("key", StringType()),
+    StructField("total_weight", LongType()),
+    StructField("hits", ArrayType(StructType([StructField("seq", LongType()), StructField("id", LongType())]))),
+])
+
+
+def _weighted_ids_reduce(df: DataFrame) -> DataFrame:
+    """Sum weights and concatenate (seq, id) hits in seq order; associative,
+    so change sets may be combined in any grouping."""
+    return df.groupBy("key").agg(F.sum("total_weight").cast("bigint").alias("total_weight"),
+                                 F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"))
+
+
+def weighted_ids(spark: SparkSession, hits: DataFrame, folder: str) -> MergeTable:
+    """Per tag key, the running sum of weights and the contributing ids in
+    seq order, from a stream of tag hits.
+
+    Each micro-batch is reduced on its own and written as a change set; the
+    table reads as the combination of all change sets. Streaming state holds
+    no id lists, and a replayed batch rewrites its own change set.
+    """
+    table = MergeTable(spark, f"{folder}/weighted_ids", WEIGHTED_IDS, _weighted_ids_reduce)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        partial = batch.where(F.col("key").isNotNull()).groupBy("key").agg(
+            F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("total_weight"),
+            F.array_sort(F.collect_list(F.struct("seq", "id"))).alias("hits"))
+        table.merge(partial, batch_id, reduced=True)
+
+    runner.run_to_end(hits, f"{folder}/checkpoint", output_mode="append", batch_fn=merge)
+    return table

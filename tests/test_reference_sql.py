@@ -60,6 +60,7 @@ STREAM_CASES = {
     "error_counts_running": (streams.error_counts_running, logs_sql.ERROR_COUNTS_SQL),
     "line_stream_source": (streams.line_stream_source, logs_sql.LOG_LINES_SQL),
     "topic_text_source": (streams.topic_text_source, topic_sql.TOPIC_TEXTS_SQL),
+    "running_counts_with_ids": (streams.running_counts_with_ids, logs_sql.TAG_WEIGHTS_WITH_IDS_SQL),
 }
 
 
