@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postpulse import schemas
+from postpulse.sinks import files
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType, name_glob: str | None = None,
@@ -32,9 +33,8 @@ def table_stream(spark: SparkSession, root: str, name: str, schema: StructType,
     The table may be one file or a folder of part files; a single file is
     streamed through its parent folder with a name filter.
     """
-    import os
     path = f"{root.rstrip('/')}/{name}.parquet"
-    if os.path.isfile(path):
+    if files.is_file(spark, path):
         return parquet_stream(spark, root, schema, f"{name}.parquet", max_files)
     return parquet_stream(spark, path, schema, None, max_files)
 

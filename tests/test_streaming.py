@@ -77,3 +77,29 @@ def test_dedup_stream_keeps_every_id_once(spark, tmp_path):
     jobs.to_files(jobs.dedup_posts(streams.parquet_stream(spark, str(landing), schemas.FEED_LINE)), folder)
     got = sorted(r["id"] for r in spark.read.parquet(f"{folder}/out").collect())
     assert got == [1, 2]
+
+
+def _texts_stream(spark, tmp_path, rows):
+    folder = str(tmp_path / "texts")
+    spark.createDataFrame(rows, "timestamp timestamp, text string").coalesce(1).write.parquet(folder)
+    return streams.parquet_stream(spark, folder, spark.read.parquet(folder).schema)
+
+
+def test_spike_alerts_emit_closed_windows_once(spark, tmp_path):
+    s = dt.timedelta(seconds=1)
+    rows = [(T0 + i * s, "#x go") for i in range(10)] + [(T0 + i * s, "#y") for i in range(3)] \
+        + [(T0 + 20 * 60 * s, "no tags here")]
+    folder = str(tmp_path / "job")
+    jobs.to_files(jobs.spike_alerts(_texts_stream(spark, tmp_path, rows), threshold=10, delay="0 seconds"), folder)
+    got = [tuple(r) for r in spark.read.parquet(f"{folder}/out").select("window_start", "hashtag", "n").collect()]
+    assert got == [(T0, "#x", 10)]
+
+
+def test_sliding_counts_cover_five_windows(spark, tmp_path):
+    s = dt.timedelta(seconds=1)
+    rows = [(T0 + 11 * s, "a"), (T0 + 13 * s, "b"), (T0 + 100 * s, "c")]
+    folder = str(tmp_path / "job")
+    jobs.to_files(jobs.sliding_counts(_texts_stream(spark, tmp_path, rows), delay="0 seconds"), folder)
+    got = sorted((r["window_start"], r["n_records"]) for r in spark.read.parquet(f"{folder}/out").collect()
+                 if r["window_start"] < T0 + 50 * s)
+    assert got == [(T0 + k * s, n) for k, n in [(2, 1), (4, 2), (6, 2), (8, 2), (10, 2), (12, 1)]]
