@@ -32,15 +32,18 @@ def strong_edges(pairs: DataFrame, tag_counts: DataFrame, n_messages: DataFrame,
     return j.where(lift >= min_lift).select("tag_a", "tag_b", "n_records", lift.alias("lift"))
 
 
-def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected edge list (tag_a, tag_b):
-    rows (hashtag, topic) with topic the smallest hashtag of the component."""
+    rows (hashtag, topic) with topic the smallest hashtag of the component.
+
+    Labels only decrease, so the rounds stop once no label changes (after at
+    most the component diameter plus one rounds)."""
     checkpoint_root(edges.sparkSession)
     both = edges.select(F.col("tag_a").alias("v"), F.col("tag_b").alias("u")) \
         .union(edges.select(F.col("tag_b").alias("v"), F.col("tag_a").alias("u")))
     both = both.checkpoint(eager=True)
     labels = both.select("v").distinct().withColumn("label", F.col("v")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("v", "u"), "u").select("v", F.col("label").alias("offer"))
         nxt = labels.join(offers.groupBy("v").agg(F.min("offer").alias("offer")), "v", "left") \
             .select("v", F.least("label", F.coalesce("offer", "label")).alias("label"),
