@@ -26,7 +26,8 @@ CONCAT_SQL = "SELECT *, concat(bi, tri) AS grams FROM __THIS__"
 
 def fit(train: DataFrame, path: str | None = None, num_features: int = 1 << 16,
         smoothing: float = 0.5) -> PipelineModel:
-    """Fit on ``text, lang`` rows; save the model to ``path`` when given.
+    """Fit on ``text, lang`` rows; save the model to ``path`` (a new folder)
+    when given.
 
     The saved pipeline needs only a ``text`` column and adds ``lang_pred``.
     """
@@ -42,7 +43,7 @@ def fit(train: DataFrame, path: str | None = None, num_features: int = 1 << 16,
     ]
     model = Pipeline(stages=stages).fit(indexer.transform(train))
     if path:
-        model.write().overwrite().save(path)
+        model.write().save(path)
     return model
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import posts, tokens
 from postpulse.session import run_folder
-from postpulse.sinks import archive
+from postpulse.sinks import archive, files
 from postpulse.sinks import lines as line_sink
 from postpulse.sources import streams, tables
 from postpulse.sources.topics import decode_records
@@ -160,7 +160,11 @@ def csv_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def relay_ingest_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted texts cut into line records (n breaks give n+1 lines)."""
+    """The relay: accepted posts are archived to CSV, rejects quarantined, and
+    every text written as lines to a text folder (n breaks give n+1 lines);
+    returns the line records, keyed by their source line."""
+    folder = run_folder(spark, "relay_ingest_lines")
+    jobs.ingest(spark, streams.feed_stream(spark, root), folder, relay_lines=True)
     texts = posts.accepted(tables.feed_lines(spark, root), ["text"])
     return tokens.line_pieces(texts, "text", keep=["line_no"], out="value", pos="piece") \
         .select("line_no", "piece", "value")
@@ -184,7 +188,7 @@ def console_preview(spark: SparkSession, root: str, rows: int = 10) -> DataFrame
         batch.count()
         first = batch.orderBy("partition", "offset").limit(rows).withColumn("batch_id", F.lit(batch_id))
         first.show(rows, truncate=80)
-        first.write.mode("overwrite").parquet(f"{folder}/preview/batch_id={batch_id}")
+        files.write_batch(first, f"{folder}/preview/batch_id={batch_id}")
         batch.unpersist()
 
     runner.run_to_end(recs.select("partition", "offset", "text"), f"{folder}/checkpoint",
@@ -198,3 +202,12 @@ def running_counts_with_ids(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "running_counts_with_ids")
     table = jobs.weighted_ids(spark, streams.tag_hits_stream(spark, root), folder)
     return table.read().select("key", "total_weight", F.col("hits.id").alias("ids"))
+
+
+def calorie_alerts_first(spark: SparkSession, root: str, threshold: int = 200) -> DataFrame:
+    """Each recipe title's first alert, from the recipe topic as a stream with
+    per-title state, so no alert is repeated after a restart."""
+    folder = run_folder(spark, "calorie_alerts_first")
+    records = streams.topic_records_stream(spark, root, "recipe_messages")
+    table = jobs.first_alerts(spark, records, folder, threshold)
+    return table.read().select("title", "first.partition", "first.offset", "first.calories", "first.message")

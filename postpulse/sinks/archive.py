@@ -1,8 +1,8 @@
 """The CSV post archive.
 
-Rows are appended per micro-batch into ``batch_id=N`` folders (written with
-overwrite, so a replayed batch replaces its own rows and never duplicates
-them). Each file has one header line and no index column. The options make the
+Rows are appended per micro-batch into ``batch_id=N`` folders, each written
+once (a replayed batch finds its folder committed, so rows are never
+duplicated). Each file has one header line and no index column. The options make the
 round trip exact: quotes are escaped by doubling, every field is quoted so
 leading and trailing spaces, commas and line breaks survive, and null is
 written as ``\\N`` so it stays apart from the empty string.
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import schemas
+from postpulse.sinks import files
 
 NULL_TOKEN = "\\N"
 
@@ -43,7 +44,7 @@ READ_OPTIONS = {
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Write one batch of archive rows; idempotent per ``batch_id``."""
-    rows.write.options(**WRITE_OPTIONS).mode("overwrite").csv(f"{folder.rstrip('/')}/batch_id={batch_id}")
+    files.write_batch(rows, f"{folder.rstrip('/')}/batch_id={batch_id}", "csv", WRITE_OPTIONS)
 
 
 def read_archive(spark: SparkSession, folder: str, schema=schemas.ARCHIVE_ROW) -> DataFrame:

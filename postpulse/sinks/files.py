@@ -62,3 +62,20 @@ def move_files(spark: SparkSession, src_folder: str, dst_folder: str, suffix: st
                 raise OSError(f"could not move {status.getPath()} to {target}")
             moved += 1
     return moved
+
+
+def write_batch(df, path: str, fmt: str = "parquet", options: dict | None = None) -> bool:
+    """Write one micro-batch's output to ``path`` exactly once.
+
+    A batch's output is deterministic (a replayed batch reads the same
+    offsets), so when ``path`` already holds a committed write (``_SUCCESS``)
+    the replay is skipped and the folder stays as it is. Otherwise the folder
+    is written; any earlier content there can only be the uncommitted remains
+    of a failed attempt at this same batch, which the write replaces.
+    Returns whether it wrote.
+    """
+    spark = df.sparkSession
+    if committed(spark, path):
+        return False
+    df.write.options(**(options or {})).mode("overwrite").format(fmt).save(path)
+    return True

@@ -8,5 +8,6 @@ from pyspark.sql import DataFrame
 
 
 def write_lines(values: DataFrame, folder: str) -> None:
-    """Write the single string column of ``values`` as text lines."""
-    values.write.mode("overwrite").option("lineSep", "\n").text(folder)
+    """Write the single string column of ``values`` as text lines to a new
+    ``folder`` (an existing folder is an error, never replaced)."""
+    values.write.option("lineSep", "\n").text(folder)

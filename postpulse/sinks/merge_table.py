@@ -5,9 +5,9 @@ snapshot plus per-batch change sets, combined with an associative and
 commutative reducer (for example "largest running total" or "latest version,
 unless deleted"):
 
-* ``merge(changes, batch_id)`` writes the batch's changes to
-  ``_changes/batch_id=N`` with overwrite, so a replayed micro-batch rewrites
-  the same rows and leaves the table unchanged;
+* ``merge(changes, batch_id)`` writes the batch's changes once to
+  ``_changes/batch_id=N``; a replayed micro-batch finds them committed and
+  leaves the table unchanged;
 * ``read()`` reduces the newest base and every later change set by key;
 * ``compact(batch_id)`` writes that reduction as a new base, so reads stay
   proportional to the table, not to the number of batches.
@@ -53,7 +53,7 @@ class MergeTable:
         rows = changes.select(*self.schema.names)
         if not reduced:
             rows = self.reduce(rows)
-        rows.write.mode("overwrite").parquet(f"{self._changes}/batch_id={batch_id}")
+        files.write_batch(rows, f"{self._changes}/batch_id={batch_id}")
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch_id)
 
@@ -90,7 +90,7 @@ class MergeTable:
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
-        self.reduce(union).write.mode("overwrite").parquet(f"{self._bases}/upto={upto}")
+        files.write_batch(self.reduce(union), f"{self._bases}/upto={upto}")
 
 
 def max_total(key: str, count_col: str) -> Reducer:

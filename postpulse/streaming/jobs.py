@@ -13,11 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
-from postpulse.operators import posts, tokens
-from postpulse.sinks import archive, kafka
-from postpulse.sinks import lines as line_sink
+from postpulse.operators import alerts, posts, tokens
+from postpulse.sinks import archive, files, kafka
 from postpulse.sinks.merge_table import MergeTable, max_total
 from postpulse.sources import streams
 from postpulse.sources.topics import decode_records
@@ -87,7 +87,7 @@ def per_batch_error_counts(spark: SparkSession, logs: DataFrame, folder: str, ba
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         batch.count()
-        batch.write.mode("overwrite").parquet(f"{folder}/counts/batch_id={batch_id}")
+        files.write_batch(batch, f"{folder}/counts/batch_id={batch_id}")
         if console:
             batch.orderBy("batch_start", F.col("field_count").desc(), "field").show(10, truncate=False)
         batch.unpersist()
@@ -169,8 +169,8 @@ class Ingest:
     """foreachBatch handler for feed ingest: quarantine rejects, keep
     subscribed posts, archive seven fields to CSV and publish the text.
 
-    Each output is written per batch id with overwrite, so a replayed batch
-    replaces its rows. Records for the topic go to Kafka when
+    Each output is written once per batch id, so a replayed batch neither
+    duplicates nor changes rows. Records for the topic go to Kafka when
     ``bootstrap_servers`` is given, else to an outbox folder.
     """
 
@@ -189,7 +189,7 @@ class Ingest:
             rejects = c.where(F.col("status") != posts.ACCEPTED) \
                 .select("line_no", "received_at", "value", F.col("status").alias("reason")) \
                 .dropDuplicates(["line_no"])
-            rejects.write.mode("overwrite").parquet(f"{self.folder}/rejects/batch_id={batch_id}")
+            files.write_batch(rejects, f"{self.folder}/rejects/batch_id={batch_id}")
             kept = posts.archive_rows_from_classified(c)
             if self.subscribe is not None:
                 kept = self.subscribe(kept)
@@ -199,10 +199,11 @@ class Ingest:
             if self.bootstrap_servers:
                 kafka.write_batch(recs, self.bootstrap_servers)
             else:
-                recs.write.mode("overwrite").parquet(f"{self.folder}/outbox/batch_id={batch_id}")
+                files.write_batch(recs, f"{self.folder}/outbox/batch_id={batch_id}")
             if self.relay_lines:
                 pieces = tokens.line_pieces(kept, "text", keep=["line_no"], out="value", pos="piece")
-                line_sink.write_lines(pieces.select("value"), f"{self.folder}/lines/batch_id={batch_id}")
+                files.write_batch(pieces.select("value"), f"{self.folder}/lines/batch_id={batch_id}", "text",
+                                  {"lineSep": "\n"})
             kept.unpersist()
         finally:
             c.unpersist()
@@ -284,3 +285,33 @@ def weighted_ids(spark: SparkSession, hits: DataFrame, folder: str) -> MergeTabl
 
     runner.run_to_end(hits, f"{folder}/checkpoint", output_mode="append", batch_fn=merge)
     return table
+
+
+FIRST_ALERTS = StructType([
+    StructField("title", StringType()),
+    StructField("first", StructType([
+        StructField("timestamp", TimestampType()), StructField("partition", IntegerType()),
+        StructField("offset", LongType()), StructField("calories", LongType()), StructField("message", StringType()),
+    ])),
+])
+
+
+def _first_alert_reduce(df: DataFrame) -> DataFrame:
+    return df.groupBy("title").agg(F.min("first").alias("first"))
+
+
+def first_alerts(spark: SparkSession, recipe_records: DataFrame, folder: str, threshold: int = 200) -> MergeTable:
+    """Each title's first calorie alert (earliest timestamp, then partition,
+    offset) from a stream of recipe records. The per-title table is the
+    state: a title keeps one alert however often it alerts again, across
+    batches and restarts."""
+    table = MergeTable(spark, f"{folder}/first_alerts", FIRST_ALERTS, _first_alert_reduce)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        recs = decode_records(batch, distinct=False)
+        found = alerts.calorie_alerts(alerts.parse_recipes(recs), threshold)
+        table.merge(found.select("title", F.struct("timestamp", "partition", "offset", "calories", "message")
+                                 .alias("first")), batch_id)
+
+    runner.run_to_end(recipe_records, f"{folder}/checkpoint", output_mode="append", batch_fn=merge)
+    return table

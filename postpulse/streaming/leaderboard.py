@@ -8,8 +8,8 @@ and was not in the previous top k cannot enter it. A batch therefore costs in
 proportion to the keys it touched, never to all keys ever seen, and nothing is
 ranked within one update batch alone.
 
-Every snapshot is written to ``snapshots/batch_id=N`` with overwrite (so a
-replayed batch rewrites identical rows), printed to the console, and handed
+Every snapshot is written once to ``snapshots/batch_id=N`` (a replayed batch
+finds it committed and leaves it), printed to the console, and handed
 to an optional dashboard sender; a failed send is logged, not fatal.
 """
 
@@ -82,8 +82,9 @@ class Leaderboard:
             merged.update(fresh)
             top = sorted(merged.items(), key=lambda kv: (-kv[1], kv[0]))[: self.k]
             self._last = (batch_id, top)
-            self.spark.createDataFrame([(i + 1, key, n) for i, (key, n) in enumerate(top)], self._schema) \
-                .coalesce(1).write.mode("overwrite").parquet(f"{self.snapshots}/batch_id={batch_id}")
+            files.write_batch(
+                self.spark.createDataFrame([(i + 1, key, n) for i, (key, n) in enumerate(top)], self._schema)
+                .coalesce(1), f"{self.snapshots}/batch_id={batch_id}")
             if self.console:
                 print(f"-- batch {batch_id}: top {self.k}")
                 for i, (key, n) in enumerate(top):

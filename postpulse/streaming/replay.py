@@ -15,7 +15,7 @@ from postpulse.sinks import files
 
 
 def time_slices(df: DataFrame, ts_col: str, n: int, folder: str) -> list[str]:
-    """Write ``df`` as ``n`` slices of equal length between the smallest and
+    """Write ``df`` to a new ``folder`` as ``n`` slices of equal length between the smallest and
     largest ``ts_col`` (the last slice includes the largest); rows with a null
     time go to the first slice. Returns the slice folders in time order."""
     us = F.unix_micros(F.col(ts_col))
@@ -27,7 +27,7 @@ def time_slices(df: DataFrame, ts_col: str, n: int, folder: str) -> list[str]:
         span = max(hi - lo, 1)
         idx = F.least(F.floor((us - F.lit(lo)) * F.lit(n) / F.lit(span)), F.lit(n - 1))
         idx = F.coalesce(idx.cast("int"), F.lit(0))
-    df.withColumn("slice", idx).write.mode("overwrite").partitionBy("slice").parquet(folder)
+    df.withColumn("slice", idx).write.partitionBy("slice").parquet(folder)
     return [f"{folder}/slice={i}" for i in range(n)]
 
 

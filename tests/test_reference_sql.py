@@ -61,6 +61,7 @@ STREAM_CASES = {
     "line_stream_source": (streams.line_stream_source, logs_sql.LOG_LINES_SQL),
     "topic_text_source": (streams.topic_text_source, topic_sql.TOPIC_TEXTS_SQL),
     "running_counts_with_ids": (streams.running_counts_with_ids, logs_sql.TAG_WEIGHTS_WITH_IDS_SQL),
+    "calorie_alerts_first": (streams.calorie_alerts_first, recipes_sql.FIRST_CALORIE_ALERTS_SQL),
 }
 
 
