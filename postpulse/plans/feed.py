@@ -259,3 +259,14 @@ def publish_text(spark: SparkSession, root: str, topic: str = "tweetData", key:
     ``sinks.kafka.write_batch``; pass a key column there to spread partitions."""
     texts = posts.accepted(_lines(spark, root), ["text"])
     return kafka.records(texts, "line_no", "text", topic, key)
+
+
+def mention_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Who mentions whom: per posting user and mentioned handle (a piece that
+    starts with '@', longer than one character, as is), the distinct posts
+    carrying the mention; each post id counts once (smallest line_no)."""
+    p = posts.accepted(_lines(spark, root), ["id", "user_id", "text"]) \
+        .where(F.col("id").isNotNull() & F.col("user_id").isNotNull())
+    first = posts.first_line_per_id(p)
+    m = tokens.mentions(first, "text", keep=["id", "user_id"]).dropDuplicates(["id", "mention"])
+    return m.groupBy(F.col("user_id").alias("src_user"), "mention").agg(F.count(F.lit(1)).alias("n_posts"))

@@ -63,3 +63,18 @@ def error_burst_alerts(spark: SparkSession, root: str, threshold: int = 10, wind
 def line_stream_rows(spark: SparkSession, root: str) -> DataFrame:
     """The log lines as they are: seq, arrived_at, value."""
     return _logs(spark, root).select("seq", "arrived_at", "value")
+
+
+def error_fields_by_host(spark: SparkSession, root: str, window_seconds: int = 60) -> DataFrame:
+    """Per log host (the second comma-separated field, untrimmed) and minute of
+    arrival: lines, error fields, and lines with at least one error field. A
+    host writing a large share of all lines is pre-aggregated map-side."""
+    logs = _logs(spark, root)
+    fields = F.split(F.col("value"), ",", -1)
+    per_line = logs.select(
+        floor_to(F.col("arrived_at"), window_seconds).alias("window_start"),
+        F.when(F.size(fields) > 1, F.element_at(fields, 2)).alias("host"),
+        tokens.count_marked(F.col("value"), "ERROR", ",").alias("n"))
+    return (per_line.groupBy("host", "window_start")
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("n").cast("bigint").alias("n_error_fields"),
+                 F.count(F.when(F.col("n") > 0, 1)).alias("n_error_lines")))

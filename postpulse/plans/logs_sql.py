@@ -29,3 +29,12 @@ LOG_LINES_SQL = """SELECT seq, arrived_at, value FROM log_records"""
 TAG_WEIGHTS_WITH_IDS_SQL = """
 SELECT key, CAST(coalesce(sum(weight), 0) AS BIGINT) AS total_weight, list(id ORDER BY seq) AS ids
 FROM tag_hits WHERE key IS NOT NULL GROUP BY key"""
+
+ERRORS_BY_HOST_SQL = """
+SELECT CASE WHEN len(string_split(value, ',')) > 1 THEN string_split(value, ',')[2] END AS host,
+       time_bucket(INTERVAL 1 MINUTE, arrived_at) AS window_start, count(*) AS n_lines,
+       CAST(sum(len(list_filter(string_split(value, ','), lambda x: contains(x, 'ERROR')))) AS BIGINT)
+           AS n_error_fields,
+       count(*) FILTER (WHERE len(list_filter(string_split(value, ','), lambda x: contains(x, 'ERROR'))) > 0)
+           AS n_error_lines
+FROM log_records GROUP BY 1, 2"""

@@ -293,6 +293,18 @@ def test_hourly_counts_and_relay(spark, root):
     check(streams.relay_ingest_lines(spark, root), relay, ["line_no", "piece", "value"])
 
 
+def test_mention_edges(spark, root):
+    acc = [r for r in R.accepted(root) if R.is_int(r[3].get("id")) and isinstance(r[3].get("user"), dict)
+           and R.is_int(r[3]["user"].get("id"))]
+    first = R.first_per_id(acc, lambda r: r[3]["id"])
+    edges = collections.Counter()
+    for r in first.values():
+        for m in {p for p in r[3]["text"].split(" ") if p.startswith("@") and len(p) > 1}:
+            edges[(r[3]["user"]["id"], m)] += 1
+    check(feed.mention_edges(spark, root), [(a, b, c) for (a, b), c in edges.items()],
+          ["src_user", "mention", "n_posts"])
+
+
 def test_post_feed_source_keeps_every_line_once(spark, root):
     lines = R.lines(root)
     check(streams.post_feed_source(spark, root), [(n, rec, v) for n, (rec, v) in lines.items()],

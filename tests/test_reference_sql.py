@@ -33,6 +33,7 @@ CASES = {
     "error_tokens": (logs.error_tokens, logs_sql.ERROR_FIELDS_SQL),
     "error_counts_per_batch": (logs.error_counts_per_batch, logs_sql.ERROR_COUNTS_PER_BATCH_SQL),
     "error_burst_alerts": (logs.error_burst_alerts, logs_sql.ERROR_BURSTS_SQL),
+    "error_fields_by_host": (logs.error_fields_by_host, logs_sql.ERRORS_BY_HOST_SQL),
     "running_counts_with_ids": (tags.running_counts_with_ids, logs_sql.TAG_WEIGHTS_WITH_IDS_SQL),
     # recipes
     "topic_replay": (recipes.topic_replay, recipes_sql.RECIPE_RECORDS_SQL),
