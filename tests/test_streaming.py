@@ -103,3 +103,12 @@ def test_sliding_counts_cover_five_windows(spark, tmp_path):
     got = sorted((r["window_start"], r["n_records"]) for r in spark.read.parquet(f"{folder}/out").collect()
                  if r["window_start"] < T0 + 50 * s)
     assert got == [(T0 + k * s, n) for k, n in [(2, 1), (4, 2), (6, 2), (8, 2), (10, 2), (12, 1)]]
+
+
+def test_bounded_dedup_matches_exact_totals(spark, sf001, tmp_path):
+    from postpulse.plans import topic_sql
+    from tests.helpers import assert_same
+    texts = jobs.topic_texts(spark, sf001, dedup_delay="1 day")
+    _, table, _ = jobs.running_totals(spark, tokens.hashtags(texts, "text"), "hashtag", "hashtag_count",
+                                      str(tmp_path / "job"))
+    assert assert_same(table.read(), sf001, topic_sql.HASHTAG_TOTALS_SQL) > 0
