@@ -131,18 +131,23 @@ def field(name: str, parsed: Column | None = None) -> Column:
     raise KeyError(f"unknown post field {name!r}")
 
 
-def accepted(lines: DataFrame, columns: Iterable[str], keep: Iterable[str] = ("line_no",)) -> DataFrame:
+def accepted(lines: DataFrame, columns: Iterable[str], keep: Iterable[str] = ("line_no",),
+             distinct: bool = True) -> DataFrame:
     """Accepted posts, one row per distinct line, with ``keep`` columns of the
     line and the named post ``columns``.
 
     Parsing and projection run before the de-duplication, so only the chosen
-    columns are shuffled.
+    columns are shuffled. ``distinct=False`` skips it for lines whose copies
+    the caller already removed.
     """
     keep = list(keep)
     cols = [F.col(k) for k in keep] + [F.col("status")] + [field(n).alias(n) for n in columns]
+    projected = classify(lines).select(*cols)
+    if not distinct:
+        return projected.where(F.col("status") == ACCEPTED).drop("status")
     # The status filter runs after the de-duplication: placed before it, the
     # optimizer would push it under the projection and parse every line twice.
-    deduped = classify(lines).select(*cols).dropDuplicates(["line_no"])
+    deduped = projected.dropDuplicates(["line_no"])
     return deduped.where(F.col("status") == ACCEPTED).drop("status")
 
 

@@ -77,10 +77,6 @@ def running_totals(spark: SparkSession, keyed: DataFrame, key: str, count_col: s
     return q, table, board
 
 
-def hashtag_stream(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    return tokens.hashtags(texts, text_col)
-
-
 def per_batch_error_counts(spark: SparkSession, logs: DataFrame, folder: str, batch_seconds: int = 10,
                            delay: str = "1 minute", console: bool = True) -> StreamingQuery:
     """Error-field counts per arrival batch interval, emitted once the
@@ -108,12 +104,13 @@ def to_files(df: DataFrame, folder: str, fmt: str = "parquet") -> StreamingQuery
 
 
 def dedup_posts(feed: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Each post id once, with bounded state: ids are remembered until the
-    watermark on received_at passes their first arrival by ``delay``."""
-    accepted = posts.accepted(feed, ["id"], keep=["line_no", "received_at"]) \
+    """Each post id once, with bounded state: line numbers and ids are
+    remembered until the watermark on received_at passes their first arrival
+    by ``delay``."""
+    lines = distinct_lines(feed, delay)
+    accepted = posts.accepted(lines, ["id"], keep=["line_no", "received_at"], distinct=False) \
         .where(F.col("id").isNotNull())
-    return (accepted.withWatermark("received_at", delay)
-            .dropDuplicatesWithinWatermark(["id"]).select("id", "line_no", "received_at"))
+    return accepted.dropDuplicatesWithinWatermark(["id"]).select("id", "line_no", "received_at")
 
 
 ARCHIVE_STATE = StructType([
