@@ -319,3 +319,29 @@ def first_alerts(spark: SparkSession, recipe_records: DataFrame, folder: str, th
 
     runner.run_to_end(recipe_records, f"{folder}/checkpoint", output_mode="append", batch_fn=merge)
     return table
+
+
+HOURLY_COUNTS = StructType([
+    StructField("window_start", TimestampType()), StructField("hashtag", StringType()), StructField("n", LongType()),
+])
+
+
+def _latest_window_counts(df: DataFrame) -> DataFrame:
+    """Window counts only grow, so the largest emitted count is the latest."""
+    return df.groupBy("window_start", "hashtag").agg(F.max("n").alias("n"))
+
+
+def hourly_counts_table(spark: SparkSession, feed: DataFrame, folder: str, delay: str = "12 hours",
+                        dedup_delay: str | None = None) -> MergeTable:
+    """Hashtag occurrences per hour of post creation from a stream of feed
+    lines, with a watermark on creation time (state for an hour is dropped
+    once the watermark passes it by ``delay``). Update mode emits every
+    changed window count, merged into a table keyed by (hour, hashtag), so the
+    final table counts every line that arrived within the delay."""
+    created = posts.accepted(distinct_lines(feed, dedup_delay), ["created", "text"]) \
+        .where(F.col("created").isNotNull())
+    counts_ = hourly_hashtag_counts(created, delay)
+    table = MergeTable(spark, f"{folder}/hourly", HOURLY_COUNTS, _latest_window_counts)
+    runner.run_to_end(counts_, f"{folder}/checkpoint", output_mode="update",
+                      batch_fn=lambda batch, batch_id: table.merge(batch, batch_id, reduced=True))
+    return table
