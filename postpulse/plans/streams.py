@@ -220,3 +220,10 @@ def hashtag_counts_hourly(spark: SparkSession, root: str, delay: str = "12 hours
     folder = run_folder(spark, "hashtag_counts_hourly")
     table = jobs.hourly_counts_table(spark, streams.feed_stream(spark, root), folder, delay)
     return table.read()
+
+
+def dedup_redelivered_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Each post id once, at its first arrival, from the feed as a stream."""
+    folder = run_folder(spark, "dedup_redelivered_posts")
+    table = jobs.first_arrivals(spark, streams.feed_stream(spark, root), folder)
+    return table.read().select("id", "first.line_no", "first.received_at")

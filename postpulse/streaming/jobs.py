@@ -345,3 +345,29 @@ def hourly_counts_table(spark: SparkSession, feed: DataFrame, folder: str, delay
     runner.run_to_end(counts_, f"{folder}/checkpoint", output_mode="update",
                       batch_fn=lambda batch, batch_id: table.merge(batch, batch_id, reduced=True))
     return table
+
+
+FIRST_ARRIVALS = StructType([
+    StructField("id", LongType()),
+    StructField("first", StructType([StructField("line_no", LongType()), StructField("received_at", TimestampType())])),
+])
+
+
+def _first_arrival_reduce(df: DataFrame) -> DataFrame:
+    return df.groupBy("id").agg(F.min("first").alias("first"))
+
+
+def first_arrivals(spark: SparkSession, feed: DataFrame, folder: str) -> MergeTable:
+    """Each post id's first arrival (smallest line_no) from a stream of feed
+    lines, exact whatever the batching: every micro-batch reduces its own
+    copies and merges them into a table keyed by id, so a restart or a late
+    copy never yields an id twice. ``dedup_posts`` is the variant whose state
+    a watermark bounds."""
+    table = MergeTable(spark, f"{folder}/first_arrivals", FIRST_ARRIVALS, _first_arrival_reduce)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        found = posts.accepted(batch, ["id"], keep=["line_no", "received_at"]).where(F.col("id").isNotNull())
+        table.merge(found.select("id", F.struct("line_no", "received_at").alias("first")), batch_id)
+
+    runner.run_to_end(feed, f"{folder}/checkpoint", output_mode="append", batch_fn=merge)
+    return table

@@ -124,6 +124,7 @@ def test_id_keyed_counts(spark, root):
           ["cell_lon", "cell_lat", "n_posts"])
     dedup = [(i, r[0], r[1]) for i, r in first.items()]
     check(feed.dedup_redelivered_posts(spark, root), dedup, ["id", "line_no", "received_at"])
+    check(streams.dedup_redelivered_posts(spark, root), dedup, ["id", "line_no", "received_at"])
 
 
 def test_hashtag_post_ids_and_users(spark, root):
