@@ -103,3 +103,15 @@ def running_top_k_snapshots(per_bucket: DataFrame, buckets: DataFrame, bucket: s
                 .select(key, "C", F.explode(F.sequence(F.col("bi"), last)).alias("bi")))
     ranked = top_k_per_group(expanded, ["bi"], [F.col("C").desc(), F.col(key).asc()], k)
     return ranked.join(idx, "bi").select(bucket, "rank", key, F.col("C").cast("bigint").alias(count_col))
+
+
+TOP_FROM_VIEW_SQL = ("SELECT hashtag, hashtag_count FROM {view} "
+                     "ORDER BY hashtag_count DESC, hashtag ASC LIMIT {k}")
+
+
+def top_from_view(totals: DataFrame, k: int = 10, view: str = "hashtags") -> DataFrame:
+    """Expose hashtag totals to SQL as the temporary view ``view`` (columns
+    hashtag, hashtag_count) and take the top ``k`` with a SQL statement, for
+    callers that query the leaderboard in SQL."""
+    totals.select("hashtag", "hashtag_count").createOrReplaceTempView(view)
+    return totals.sparkSession.sql(TOP_FROM_VIEW_SQL.format(view=view, k=int(k)))

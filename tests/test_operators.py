@@ -249,3 +249,10 @@ def test_running_top_k_snapshots_match_brute_force(spark):
         top = sorted(tot.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
         want += [(end, i + 1, k, c) for i, (k, c) in enumerate(top)]
     assert got == sorted(want)
+
+
+def test_totals_view_answers_sql(spark):
+    totals = spark.createDataFrame([("#b", 3), ("#a", 3), ("#c", 1)], "hashtag string, hashtag_count long")
+    got = [tuple(r) for r in counts.top_from_view(totals, 2).collect()]
+    assert got == [("#a", 3), ("#b", 3)]
+    assert spark.sql("SELECT count(*) FROM hashtags").first()[0] == 3
