@@ -96,3 +96,24 @@ def test_stream_job_matches_reference_sql(spark, sf001, name):
 def test_odd_rows_match_reference_sql(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), odd, sql)
+
+
+BATCH_FORMS = {
+    "running_word_totals": (lambda s, r: topic.running_word_totals(topic.texts(s, r)),
+                            topic_sql.LINE_WORD_TOTALS_SQL),
+    "running_tag_mention_totals": (lambda s, r: topic.running_tag_mention_totals(topic.texts(s, r)),
+                                   topic_sql.TAG_MENTION_TOTALS_SQL),
+    "line_hashtag_totals": (lambda s, r: topic.line_hashtag_totals(topic.texts(s, r)),
+                            topic_sql.LINES + "SELECT word AS hashtag, count(*) AS hashtag_count FROM line_words "
+                                              "WHERE contains(word, '#') GROUP BY word"),
+    "topic_text_source": (topic.topic_text_source, topic_sql.TOPIC_TEXTS_SQL),
+    "error_counts_running": (logs.error_counts_running, logs_sql.ERROR_COUNTS_SQL),
+    "running_counts_with_ids": (tags.running_counts_with_ids, logs_sql.TAG_WEIGHTS_WITH_IDS_SQL),
+    "calorie_alerts_first": (recipes.calorie_alerts_first, recipes_sql.FIRST_CALORIE_ALERTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(BATCH_FORMS))
+def test_batch_form_matches_reference_sql(spark, sf001, name):
+    job, sql = BATCH_FORMS[name]
+    assert assert_same(job(spark, sf001), sf001, sql) > 0
