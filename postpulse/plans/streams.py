@@ -31,7 +31,7 @@ def hashtag_leaderboard(spark: SparkSession, root: str, k: int = K, sender=print
     folder = run_folder(spark, "hashtag_leaderboard")
     tags = tokens.hashtags(jobs.topic_texts(spark, root), "text")
     _, _, board = jobs.running_totals(spark, tags, "hashtag", "hashtag_count", folder, k=k,
-                                      sender=sender, console=True)
+                                      sender=sender, console=True, keep_table=False)
     return board.latest()
 
 
@@ -40,7 +40,8 @@ def tag_mention_leaderboard(spark: SparkSession, root: str, k: int = K, delimite
     """Running totals of hashtags and mentions with a top ``k`` after each batch."""
     folder = run_folder(spark, "tag_mention_leaderboard")
     toks = tokens.tags_or_mentions(jobs.topic_texts(spark, root), "text", delimiter=delimiter)
-    _, _, board = jobs.running_totals(spark, toks, "token", "token_count", folder, k=k, sender=sender)
+    _, _, board = jobs.running_totals(spark, toks, "token", "token_count", folder, k=k, sender=sender,
+                                      keep_table=False)
     return board.latest()
 
 
@@ -92,7 +93,7 @@ def line_hashtag_leaderboard(spark: SparkSession, root: str, k: int = K) -> Data
     lines = streams.line_stream(spark, f"{folder}/landed")
     tags = tokens.hashtags(lines, "value")
     _, _, board = jobs.running_totals(spark, tags, "hashtag", "hashtag_count", f"{folder}/job", k=k,
-                                      console=True)
+                                      console=True, keep_table=False)
     return board.latest()
 
 

@@ -57,12 +57,14 @@ class TotalsSink:
 
 def running_totals(spark: SparkSession, keyed: DataFrame, key: str, count_col: str, folder: str,
                    k: int | None = None, sender: Sender | None = None, console: bool = False,
-                   trigger: dict | None = None) -> tuple[StreamingQuery, MergeTable, Leaderboard | None]:
+                   trigger: dict | None = None, keep_table: bool = True
+                   ) -> tuple[StreamingQuery, MergeTable | None, Leaderboard | None]:
     """Count ``key`` occurrences of a stream since the start, in checkpointed
-    state; merge each batch's changed totals into a table and, with ``k``,
-    keep a top-``k`` leaderboard after every batch."""
+    state; merge each batch's changed totals into a table (``keep_table``)
+    and, with ``k``, keep a top-``k`` leaderboard after every batch. A
+    leaderboard alone needs no table: the state holds the totals."""
     agg = keyed.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
-    table = totals_table(spark, folder, key, count_col)
+    table = totals_table(spark, folder, key, count_col) if keep_table or k is None else None
     board = None
     if k is not None:
         board = Leaderboard(spark, folder, key, count_col, k, sender, console, totals=table)
