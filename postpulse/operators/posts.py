@@ -182,8 +182,12 @@ def subscribed(rows: DataFrame, langs=("en",), term: str = "#", box=None) -> Dat
 
 
 def post_records(lines: DataFrame) -> DataFrame:
-    """Accepted lines as the full 28-field post record, keyed by line_no."""
-    return accepted(lines, POST_FIELD_NAMES)
+    """Accepted lines as the full 28-field post record, keyed by line_no.
+
+    Every field is kept, so copies are removed from the raw lines first: the
+    shuffle carries about the same bytes, and the aggregate keys one raw value
+    instead of 28 parsed columns."""
+    return accepted(lines.dropDuplicates(["line_no"]), POST_FIELD_NAMES, distinct=False)
 
 
 def first_line_per_id(posts: DataFrame, id_col: str = "id") -> DataFrame:
