@@ -112,3 +112,40 @@ def test_bounded_dedup_matches_exact_totals(spark, sf001, tmp_path):
     _, table, _ = jobs.running_totals(spark, tokens.hashtags(texts, "text"), "hashtag", "hashtag_count",
                                       str(tmp_path / "job"))
     assert assert_same(table.read(), sf001, topic_sql.HASHTAG_TOTALS_SQL) > 0
+
+
+def test_ingest_replay_and_restart_keep_each_line_once(spark, tmp_path):
+    import glob
+    import os
+    import uuid
+
+    from postpulse.sinks import archive
+
+    # Made-up feed lines: two posts, a copy of the first, a notice and junk.
+    vals = ['{"id":1,"text":"a, \\"q\\"\\nb","lang":"en"}', '{"id":2,"text":"#x","lang":"en"}',
+            '{"id":1,"text":"a, \\"q\\"\\nb","lang":"en"}', '{"delete":{"status":{"id":9}}}', "<html>"]
+    landing = str(tmp_path / "landing")
+
+    def land(rows):
+        staging = str(tmp_path / "staging" / uuid.uuid4().hex)
+        spark.createDataFrame(rows, schemas.FEED_LINE).coalesce(1).write.parquet(staging)
+        for f in glob.glob(f"{staging}/*.parquet"):
+            os.rename(f, f"{landing}/part-{uuid.uuid4().hex}.parquet")
+
+    os.makedirs(landing)
+    land([(i, T0 + dt.timedelta(seconds=i), v) for i, v in enumerate(vals[:2])])
+    folder = str(tmp_path / "job")
+    jobs.ingest(spark, streams.parquet_stream(spark, landing, schemas.FEED_LINE), folder)
+    # The same lines land again (a replayed landing) plus new ones; restart.
+    land([(i, T0 + dt.timedelta(seconds=i), v) for i, v in enumerate(vals)])
+    jobs.ingest(spark, streams.parquet_stream(spark, landing, schemas.FEED_LINE), folder)
+    # Replaying a processed micro-batch changes nothing.
+    handler = jobs.Ingest(folder, None)
+    first = spark.createDataFrame([(0, T0, vals[0])], schemas.FEED_LINE)
+    handler(first, 0)
+    got = sorted((r["line_no"], r["text"]) for r in archive.read_archive(spark, f"{folder}/archive").collect())
+    # Line 2 redelivers post 1 on a new line, which is kept once per line;
+    # the re-landed copies of lines 0 and 1 are not archived again.
+    assert got == [(0, 'a, "q"\nb'), (1, "#x"), (2, 'a, "q"\nb')]
+    rejects = sorted(r["reason"] for r in spark.read.parquet(f"{folder}/rejects").collect())
+    assert rejects == ["malformed", "no_text"]
