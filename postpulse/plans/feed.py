@@ -270,3 +270,15 @@ def mention_edges(spark: SparkSession, root: str) -> DataFrame:
     first = posts.first_line_per_id(p)
     m = tokens.mentions(first, "text", keep=["id", "user_id"]).dropDuplicates(["id", "mention"])
     return m.groupBy(F.col("user_id").alias("src_user"), "mention").agg(F.count(F.lit(1)).alias("n_posts"))
+
+
+def retweet_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Who retweets whom: per retweeting user and retweeted handle (the text
+    between a leading 'RT @' and the first ':' after it, as is), the distinct
+    retweet posts; each post id counts once (smallest line_no)."""
+    p = posts.accepted(_lines(spark, root), ["id", "user_id", "text"]) \
+        .where(F.col("id").isNotNull() & F.col("user_id").isNotNull() & F.col("text").startswith("RT @"))
+    first = posts.first_line_per_id(p)
+    rest = F.col("text").substr(F.lit(5), F.length("text"))
+    rt = first.where(F.instr(rest, ":") > 0).select("user_id", F.substring_index(rest, ":", 1).alias("handle"))
+    return rt.groupBy(F.col("user_id").alias("src_user"), "handle").agg(F.count(F.lit(1)).alias("n_retweets"))

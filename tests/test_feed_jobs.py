@@ -308,6 +308,20 @@ def test_mention_edges(spark, root):
           ["src_user", "mention", "n_posts"])
 
 
+def test_retweet_edges(spark, root):
+    acc = [r for r in R.accepted(root) if R.is_int(r[3].get("id")) and isinstance(r[3].get("user"), dict)
+           and R.is_int(r[3]["user"].get("id")) and r[3]["text"].startswith("RT @")]
+    first = R.first_per_id(acc, lambda r: r[3]["id"])
+    edges = collections.Counter()
+    for r in first.values():
+        rest = r[3]["text"][4:]
+        if ":" in rest:
+            edges[(r[3]["user"]["id"], rest.split(":", 1)[0])] += 1
+    n = check(feed.retweet_edges(spark, root), [(a, b, c) for (a, b), c in edges.items()],
+              ["src_user", "handle", "n_retweets"])
+    assert n > 0
+
+
 def test_post_feed_source_keeps_every_line_once(spark, root):
     lines = R.lines(root)
     check(streams.post_feed_source(spark, root), [(n, rec, v) for n, (rec, v) in lines.items()],
