@@ -94,11 +94,18 @@ def object_text(parsed: Column, path: str) -> Column:
     return F.when(n.isNotNull() & ~F.is_variant_null(n), F.to_json(n))
 
 
+# JSON text of a non-empty array whose elements are all numbers.
+_NUMBERS_ONLY = r"^\[-?[0-9][0-9.eE+-]*(,-?[0-9][0-9.eE+-]*)*\]$"
+
+
 def number_array(parsed: Column, path: str) -> Column:
-    """A JSON array at ``path`` as ARRAY<DOUBLE>; non-numeric elements are null."""
+    """A JSON array at ``path`` as ARRAY<DOUBLE>; non-numeric elements are null.
+
+    An array of numbers only (the usual case) is cast directly; other arrays
+    check each element's type."""
     items = F.try_variant_get(parsed, path, "array<variant>")
-    return F.when(
-        is_array(parsed, path),
-        F.transform(items, lambda x: F.when(
-            is_number_kind(F.schema_of_variant(x)), F.try_variant_get(x, "$", "double"))),
-    )
+    per_element = F.transform(items, lambda x: F.when(
+        is_number_kind(F.schema_of_variant(x)), F.try_variant_get(x, "$", "double")))
+    return (F.when(F.to_json(node(parsed, path)).rlike(_NUMBERS_ONLY),
+                   F.try_variant_get(parsed, path, "array<double>"))
+            .when(is_array(parsed, path), per_element))

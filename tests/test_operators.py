@@ -256,3 +256,12 @@ def test_totals_view_answers_sql(spark):
     got = [tuple(r) for r in counts.top_from_view(totals, 2).collect()]
     assert got == [("#a", 3), ("#b", 3)]
     assert spark.sql("SELECT count(*) FROM hashtags").first()[0] == 3
+
+
+def test_number_arrays_keep_only_json_numbers(spark):
+    from postpulse.functions import json as J
+    docs = ['{"c":[1,2.5]}', '{"c":["1",2]}', '{"c":[]}', '{"c":[1.5e2,-3]}', '{"c":"x"}', '{"c":null}', "{}",
+            '{"c":[true,null,7]}']
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "i int, d string")
+    got = [r[0] for r in df.orderBy("i").select(J.number_array(F.try_parse_json("d"), "$.c")).collect()]
+    assert got == [[1.0, 2.5], [None, 2.0], [], [150.0, -3.0], None, None, None, [None, None, 7.0]]
