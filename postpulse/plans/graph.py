@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.operators import graph, posts
+from postpulse.operators import graph, posts, tokens
 from postpulse.plans import feed
+from postpulse.session import materialize
 from postpulse.sources import tables
 
 
@@ -31,3 +32,24 @@ def reply_user_rank(spark: SparkSession, root: str, damping: float = 0.85) -> Da
     """PageRank of users over the reply graph, weighted by distinct replies."""
     edges = feed.reply_graph_edges(spark, root)
     return graph.pagerank(edges, "src_user", "dst_user", "n_replies", damping=damping)
+
+
+def reply_hashtag_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per hashtag: how many reply threads carry it (a thread carries it when
+    any of its posts does) and the size of the largest such thread.
+
+    Hashtags are joined to thread roots on the post id (unique per post, so a
+    hot hashtag does not skew the join); threads are counted from distinct
+    (hashtag, root) pairs, and sizes joined on the root."""
+    p = posts.accepted(tables.feed_lines(spark, root), ["id", "in_reply_to_status_id", "text"]) \
+        .where(F.col("id").isNotNull())
+    first = materialize(posts.first_line_per_id(p))
+    roots = graph.thread_roots(first.select("id", F.col("in_reply_to_status_id").alias("parent"))) \
+        .where(F.col("root_id").isNotNull())
+    sizes = graph.thread_sizes(roots)
+    tags = tokens.hashtags(first, "text", keep=["id"])
+    carried = tags.join(roots.select("id", "root_id"), "id").select("hashtag", "root_id") \
+        .dropDuplicates(["hashtag", "root_id"])
+    return (carried.join(sizes.select("root_id", "n_posts"), "root_id")
+            .groupBy("hashtag").agg(F.count(F.lit(1)).alias("n_threads"),
+                                    F.max("n_posts").alias("largest_thread")))

@@ -231,6 +231,30 @@ def test_reply_graph(spark, root):
           ["root_id", "n_posts", "max_depth"])
 
 
+def test_reply_hashtag_spread(spark, root):
+    acc = [r for r in R.accepted(root) if R.is_int(r[3].get("id"))]
+    first = R.first_per_id(acc, lambda r: r[3]["id"])
+    parent = {i: R.as_int(r[3].get("in_reply_to_status_id")) for i, r in first.items()}
+    root_of = {}
+    for i in parent:
+        seen, cur = {i}, i
+        while parent.get(cur) is not None and parent[cur] in parent:
+            cur = parent[cur]
+            if cur in seen:
+                cur = None
+                break
+            seen.add(cur)
+        root_of[i] = cur
+    size = collections.Counter(r for r in root_of.values() if r is not None)
+    threads = collections.defaultdict(set)
+    for i, r in first.items():
+        if root_of[i] is not None:
+            for t in R.hashtags(r[3]["text"]):
+                threads[t].add(root_of[i])
+    want = [(t, len(rs), max(size[x] for x in rs)) for t, rs in threads.items()]
+    assert check(graph.reply_hashtag_spread(spark, root), want, ["hashtag", "n_threads", "largest_thread"]) > 0
+
+
 def test_archive_jobs(spark, root):
     acc = R.accepted(root)
 
