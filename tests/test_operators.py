@@ -265,3 +265,17 @@ def test_number_arrays_keep_only_json_numbers(spark):
     df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "i int, d string")
     got = [r[0] for r in df.orderBy("i").select(J.number_array(F.try_parse_json("d"), "$.c")).collect()]
     assert got == [[1.0, 2.5], [None, 2.0], [], [150.0, -3.0], None, None, None, [None, None, 7.0]]
+
+
+def test_operators_on_empty_input(spark):
+    no_tags = spark.createDataFrame([], "hashtag string")
+    assert sketches.heavy_hitters(no_tags, "hashtag", 0.01, 1000).count() == 0
+    no_edges = spark.createDataFrame([], "src long, dst long, w long")
+    assert graph.pagerank(no_edges).count() == 0
+    lone = spark.createDataFrame([(1, None), (2, None)], "id long, parent long")
+    assert sorted(tuple(r) for r in graph.thread_roots(lone).collect()) == [(1, 1, 0), (2, 2, 0)]
+    no_posts = spark.createDataFrame([], "user_id long, id long, created timestamp")
+    assert sessions.sessions(no_posts).count() == 0
+    hours = spark.createDataFrame([], "bucket timestamp")
+    per = spark.createDataFrame([], "bucket timestamp, hashtag string, n long")
+    assert counts.running_top_k_snapshots(per, hours, "bucket", "hashtag", "n", 3, "c").count() == 0
