@@ -149,3 +149,22 @@ def test_ingest_replay_and_restart_keep_each_line_once(spark, tmp_path):
     assert got == [(0, 'a, "q"\nb'), (1, "#x"), (2, 'a, "q"\nb')]
     rejects = sorted(r["reason"] for r in spark.read.parquet(f"{folder}/rejects").collect())
     assert rejects == ["malformed", "no_text"]
+
+
+def test_relayed_lines_read_back_as_a_line_stream(spark, odd, tmp_path):
+    import collections
+    import re
+
+    from tests import feed_reference as R
+
+    folder = str(tmp_path / "relay")
+    jobs.ingest(spark, streams.feed_stream(spark, odd), folder, relay_lines=True)
+    back = streams.line_stream(spark, f"{folder}/lines/*")
+    out = str(tmp_path / "back")
+    jobs.to_files(back, out)
+    got = collections.Counter(r["value"] for r in spark.read.parquet(f"{out}/out").collect())
+    # Each text is written followed by a newline; a line reader ends a line at
+    # CR LF, CR or LF, so a text ending in CR reads back without an extra line.
+    want = collections.Counter(piece for _, _, _, o in R.accepted(odd)
+                               for piece in re.split(r"\r\n|\r|\n", o["text"] + "\n")[:-1])
+    assert got == want
