@@ -4,10 +4,7 @@ Two hashtags are linked when they appear together in at least ``min_pairs``
 messages and their lift n_ab * N / (n_a * n_b) (co-occurrence relative to
 chance, N messages with hashtags) is at least ``min_lift``; the association
 test keeps a hub hashtag that appears next to everything from gluing all
-topics into one. Components are found by min-label
-propagation: every hashtag starts with its own label and repeatedly takes the
-smallest label among itself and its neighbours, with lineage cut after every
-round, until no label changes. Each round is one join and one aggregation.
+topics into one.
 """
 
 from __future__ import annotations
@@ -15,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.session import checkpoint_root
+from postpulse.operators.components import connected_components
 
 
 def strong_edges(pairs: DataFrame, tag_counts: DataFrame, n_messages: DataFrame, min_pairs: int = 5,
@@ -34,23 +31,5 @@ def strong_edges(pairs: DataFrame, tag_counts: DataFrame, n_messages: DataFrame,
 
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected edge list (tag_a, tag_b):
-    rows (hashtag, topic) with topic the smallest hashtag of the component.
-
-    Labels only decrease, so the rounds stop once no label changes (after at
-    most the component diameter plus one rounds)."""
-    checkpoint_root(edges.sparkSession)
-    both = edges.select(F.col("tag_a").alias("v"), F.col("tag_b").alias("u")) \
-        .union(edges.select(F.col("tag_b").alias("v"), F.col("tag_a").alias("u")))
-    both = both.checkpoint(eager=True)
-    labels = both.select("v").distinct().withColumn("label", F.col("v")).checkpoint(eager=True)
-    while True:
-        offers = both.join(labels.withColumnRenamed("v", "u"), "u").select("v", F.col("label").alias("offer"))
-        nxt = labels.join(offers.groupBy("v").agg(F.min("offer").alias("offer")), "v", "left") \
-            .select("v", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    (F.coalesce("offer", "label") < F.col("label")).alias("changed"))
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.where("changed").count()
-        labels = nxt.drop("changed")
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias("hashtag"), F.col("label").alias("topic"))
+    rows (hashtag, topic) with topic the smallest hashtag of the component."""
+    return connected_components(edges.select("tag_a", "tag_b")).toDF("hashtag", "topic")

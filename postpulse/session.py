@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC instants, adaptive execution (runtime
 # broadcast of small join sides, skew-join splitting, partition coalescing),
@@ -70,14 +70,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/postpulse/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
+def materialize(df: DataFrame, job: str = "step") -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
-    Used where one intermediate feeds several branches of a plan: Spark reuses
-    a shuffle only when the branches are identical, and column pruning usually
-    makes them differ, so each branch would otherwise re-read and re-parse the
-    raw input. The checkpoint is reliable (it survives lost executors) and cuts
-    the lineage.
+    Used where one intermediate feeds several branches of a plan, and between
+    the rounds of an iterative job. The written table survives lost executors,
+    cuts the lineage, and carries its real size, so size estimates do not
+    compound from round to round as they do over checkpointed frames. The
+    folder is removed when the session's JVM ends.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
