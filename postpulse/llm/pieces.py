@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import heapq
 import re
+from array import array
 
 import numpy as np
 import xxhash
@@ -27,8 +28,15 @@ from postpulse.llm.arrow import map_columns
 from postpulse.llm.memo import Memo
 
 SPACE = "▁"
-# A word with the marked spaces before it; no piece has a space after a letter.
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Ways to cut a text into words with the marked spaces before them. The finer one
+# also cuts after letters; it serves if no piece of the vocabulary is cut by it.
+LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+FINE = re.compile(f"{SPACE}*[^{SPACE}{LETTER}]*[{LETTER}]+|{SPACE}*[^{SPACE}{LETTER}]+|{SPACE}+")
+COARSE = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+
+LONG = 100
+NEVER = float("inf")
+MASK = 2**64 - 1
 
 
 class PieceCoder:
@@ -42,6 +50,7 @@ class PieceCoder:
         plain = [i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.ranks = {model.id_to_piece(i): -model.get_score(i) for i in plain}
+        self.word = COARSE if any(len(FINE.findall(piece)) > 1 for piece in self.ids) else FINE
         self.byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self.texts = [b""] * len(every)
         for piece, i in self.ids.items():
@@ -49,6 +58,7 @@ class PieceCoder:
         for byte, i in enumerate(self.byte_ids):
             self.texts[i] = bytes([byte])
         self.limit, self.seed = int(dropout * 2**64), seed
+        self.keys = [xxhash.xxh64_intdigest(str(i), seed) for i in every]
         self.memos = [Memo(functools.partial(self._words, variant), 150_000)
                       for variant in range(variants if dropout else 1)]
         self.literal_space = self._bytes(SPACE)
@@ -59,40 +69,74 @@ class PieceCoder:
     def _words(self, variant: int, words: list[str]) -> list[bytes]:
         return [self._merge(word, variant) for word in words]
 
+    def _skipped(self, merged: str, start: int, variant: int) -> bool:
+        """Keyed hash of a merge at a place in a word, against the dropout."""
+        mixed = (self.keys[self.ids[merged]] ^ (start * 64 + variant + 1) * 0x9E3779B97F4A7C15) & MASK
+        mixed = (mixed ^ mixed >> 31) * 0xBF58476D1CE4E5B9 & MASK
+        return mixed ^ mixed >> 29 < self.limit
+
     def _merge(self, word: str, variant: int) -> bytes:
-        """The ids of one word: an agenda of merges, best rank and leftmost first."""
-        symbols, size = list(word), len(word)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        ranks, agenda = self.ranks, []
+        """The ids of one word: an agenda of merges, best rank and leftmost first.
+
+        ``agenda[i]`` is the rank of merging part i with the next one. Long
+        words go in the same order through a heap.
+        """
+        if len(word) > LONG:
+            return self._spell(self._merge_long(word, variant))
+        parts, rank = list(word), self.ranks.get
+        agenda = [rank(first + second, NEVER) for first, second in zip(parts, parts[1:])]
+        starts = list(range(len(parts)))
+        while agenda and (best := min(agenda)) < NEVER:
+            at = agenda.index(best)
+            merged = parts[at] + parts[at + 1]
+            if self.limit and self._skipped(merged, starts[at], variant):
+                agenda[at] = NEVER
+                continue
+            parts[at] = merged
+            del parts[at + 1], starts[at + 1], agenda[at]
+            if at < len(agenda):
+                agenda[at] = rank(merged + parts[at + 1], NEVER)
+            if at:
+                agenda[at - 1] = rank(parts[at - 1] + merged, NEVER)
+        return self._spell(parts)
+
+    def _merge_long(self, word: str, variant: int) -> list[str]:
+        parts, size = list(word), len(word)
+        after, before, agenda = list(range(1, size + 1)), list(range(-1, size - 1)), []
 
         def propose(left: int, right: int) -> None:
-            merged = symbols[left] + symbols[right]
-            if (rank := ranks.get(merged)) is not None:
-                heapq.heappush(agenda, (rank, left, right, merged))
+            merged = parts[left] + parts[right]
+            if merged in self.ranks:
+                heapq.heappush(agenda, (self.ranks[merged], left, right, merged))
 
         for left in range(size - 1):
             propose(left, left + 1)
         while agenda:
             _, left, right, merged = heapq.heappop(agenda)
-            if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != merged:
-                continue  # one of the two has become part of another piece
-            if self.limit and xxhash.xxh64_intdigest(f"{variant} {left} {right} {merged}", self.seed) < self.limit:
+            # One of the two may have become part of another piece meanwhile.
+            if not parts[left] or not parts[right] or parts[left] + parts[right] != merged:
                 continue
-            symbols[left], symbols[right] = merged, ""
+            if self.limit and self._skipped(merged, left, variant):
+                continue
+            parts[left], parts[right] = merged, ""
             after[left] = after[right]
             if after[left] < size:
                 before[after[left]] = left
                 propose(left, after[left])
             if before[left] >= 0:
                 propose(before[left], left)
-        ids = []
-        for symbol in filter(None, symbols):
-            known = self.ids.get(symbol)
-            ids.extend([known] if known is not None else (self.byte_ids[byte] for byte in symbol.encode()))
-        return np.array(ids, "<u4").tobytes()
+        return list(filter(None, parts))
+
+    def _spell(self, parts: list[str]) -> bytes:
+        """Ids of finished parts; a character without a piece is spelled in bytes."""
+        try:
+            return array("I", map(self.ids.__getitem__, parts)).tobytes()
+        except KeyError:
+            return b"".join(array("I", [self.ids[part]]).tobytes() if part in self.ids else self._bytes(part)
+                            for part in parts)
 
     def _part(self, text: str) -> bytes:
-        words = WORD.findall(text)
+        words = self.word.findall(text)
         if len(self.memos) == 1:
             return self.memos[0].join(words)
         count, first = len(self.memos), xxhash.xxh64_intdigest(text, self.seed)

@@ -76,7 +76,9 @@ def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must be from 0 to 4 bits")
     lower, upper = max_distance // 2, (max_distance + 1) // 2
-    sent = (prints.select("fingerprint").distinct().withColumn("mask", F.explode(_ball(upper)))
+    # Dealt out again, as adaptive execution sizes partitions before each value becomes many.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = (prints.select("fingerprint").distinct().repartition(tasks).withColumn("mask", F.explode(_ball(upper)))
             .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("meeting")))
     distance = lambda x, y: F.bit_count(F.col(x).bitwiseXOR(F.col(y)))
     near = F.when(distance("fingerprint", "meeting") <= lower, F.col("fingerprint"))

@@ -1,8 +1,8 @@
 """Token ids of whole texts with a ``tokenizers`` vocabulary, at word speed.
 
-Cutting a text before white space that follows a visible character never cuts
-one of the tokenizer's own pieces, so the ids of a text are the ids of its
-parts in a row, and each distinct part is encoded once per worker. Texts with
+Cutting a text after its words never cuts one of the tokenizer's own pieces, so
+the ids of a text are the ids of its parts in a row, and each distinct part is
+encoded once per worker. Texts with
 white space other than the six ASCII characters are encoded in one piece.
 """
 
@@ -16,20 +16,13 @@ import numpy as np
 
 from postpulse.llm.memo import Memo
 
-PART = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+# White space, then signs, then letters up to the next sign; or, where a letter
+# may belong together with what follows it, everything up to white space.
+SPACE, LETTER = " \t-\r", "A-Za-zÀ-ÖØ-öø-ÿ"
+PART = re.compile(f"[{SPACE}]*+[^{LETTER}{SPACE}]*+[{LETTER}]++(?=[\0-\x7f]|\\Z)|[{SPACE}]*+[^{SPACE}]++|[{SPACE}]++")
 # White space by Unicode or by Python other than the six ASCII characters.
 OTHER_SPACE = tuple(map(chr, (*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F,
                               0x205F, 0x3000)))
-# What rules out the quick split: runs of white space, and its own mark.
-RUNS = ("  ", " \n", "\n ", "\n\n", "\t", "\r", "\v", "\f", "\0")
-
-
-def parts(text: str) -> list[str]:
-    """``text`` cut before the white space between its words."""
-    if any(run in text for run in RUNS):
-        return PART.findall(text)
-    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-
 
 class TextEncoder:
     """``encode(text)`` gives the ids as little-endian unsigned 32-bit bytes."""
@@ -67,7 +60,7 @@ class TextEncoder:
             return b""
         if any(space in text for space in OTHER_SPACE):
             return self.whole(text)
-        return self.memo.join(parts(text))
+        return self.memo.join(PART.findall(text))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids from one ``encode``, for lossless vocabularies."""
