@@ -17,6 +17,7 @@ from collections import Counter, defaultdict
 from math import log2
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,9 +110,13 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     whole texts of at most ``docs_per_language`` documents, the first by a hash
     of the id. Rows without text or language are not used."""
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = (rows.select(id_col, lang_col).withColumn("__place", F.row_number().over(order))
-              .where(F.col("__place") <= docs_per_language).select(id_col).distinct())
+    chosen = rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("hash"),
+                         F.pmod(F.xxhash64(id_col, F.lit(1)), F.lit(64)).alias("part"))
+    # The first of each part, then the first of those: no task reads a whole language.
+    for group in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("hash", "id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= docs_per_language).drop("place")
+    chosen = chosen.select(F.col("id").alias(id_col)).distinct()
 
     def count_words(batches):
         for languages, texts in batches:
@@ -168,10 +173,11 @@ def with_known_language(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     shared = docs.sparkSession.sparkContext.broadcast(trees)
     kind = docs.schema[lang_col].dataType
 
-    @F.pandas_udf("string")
-    def language(texts):
+    def language(texts: pd.Series) -> pd.Series:
         found = map(shared.value.predict, texts)
-        return texts.__class__([name if name != UNKNOWN and score >= min_score else None for name, score in found],
-                               dtype=object)
+        return pd.Series([name if name != UNKNOWN and score >= min_score else None for name, score in found],
+                         dtype=object)
 
-    return docs.withColumn(lang_col, language(F.col(text_col)).cast(kind)).where(F.col(lang_col).isNotNull())
+    # Declared nondeterministic so that the filter uses the column instead of a second evaluation.
+    clear = F.pandas_udf(language, "string").asNondeterministic()
+    return docs.withColumn(lang_col, clear(F.col(text_col)).cast(kind)).where(F.col(lang_col).isNotNull())
