@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,12 +52,13 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Spans to remove: (id, start, end, words, first_id), in code points of
     the original text; ``first_id`` is the document that keeps the passage.
 
-    The digests of a unit that half of all documents share are reduced before
-    they are shuffled, and adaptive execution splits them in the join.
+    A unit that half of all documents hold is reduced before the shuffle. The
+    first occurrences are written before the join, so both its sides are plain
+    shuffles, which adaptive execution can split where a unit is very common.
     """
     found = materialize(units(docs, id_col, text_col), "passages")
-    first = (found.groupBy("digest").agg(F.min(F.struct("id", "position")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("digest", "first"))
+    first = found.groupBy("digest").agg(F.min(F.struct("id", "position")).alias("first"), F.count("*").alias("n"))
+    first = materialize(first.where("n > 1").select("digest", "first"), "passages")
     repeats = (found.join(first, "digest")
                .where((F.col("id") != F.col("first.id")) | (F.col("position") != F.col("first.position"))))
     # Neighbouring positions less their rank in the document are one run.
@@ -109,10 +111,11 @@ def cut_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spans = (repeated_spans(docs, id_col, text_col, min_words).groupBy(F.col("id").alias(id_col))
              .agg(F.collect_list(F.struct("start", "end")).alias("__removed")))
 
-    @F.pandas_udf("string")
-    def cut(texts, removed):
-        return texts.__class__(_cut(None, texts, removed)[1], index=texts.index, dtype=object)
+    def cut_series(texts: pd.Series, removed: pd.Series) -> pd.Series:
+        return pd.Series(_cut(None, texts, removed)[1], dtype=object)
 
+    # Declared nondeterministic so that the filter uses the column instead of a second evaluation.
+    cut = F.pandas_udf(cut_series, "string").asNondeterministic()
     changed = F.col("__removed").isNotNull()
     out = (docs.join(spans, id_col, "left")
            .withColumn("__text", F.when(changed, cut(text_col, "__removed")).otherwise(F.col(text_col)))
