@@ -52,14 +52,20 @@ class PieceCoder:
         self.ranks = {model.id_to_piece(i): -model.get_score(i) for i in plain}
         self.word = COARSE if any(len(FINE.findall(piece)) > 1 for piece in self.ids) else FINE
         self.byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self.texts = [b""] * len(every)
+        texts = [b""] * len(every)
         for piece, i in self.ids.items():
-            self.texts[i] = piece.replace(SPACE, " ").encode()
+            texts[i] = piece.replace(SPACE, " ").encode()
         for byte, i in enumerate(self.byte_ids):
-            self.texts[i] = bytes([byte])
+            texts[i] = bytes([byte])
+        self.table = np.frombuffer(b"".join(texts), np.uint8)
+        self.sizes = np.array(list(map(len, texts)))
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.limit, self.seed = int(dropout * 2**64), seed
-        self.keys = [xxhash.xxh64_intdigest(str(i), seed) for i in every]
-        self.memos = [Memo(functools.partial(self._words, variant), 150_000)
+        # Odd 64-bit numbers: the product of two spreads over the whole range.
+        key = lambda *names: xxhash.xxh64_intdigest(repr(names), seed) | 1
+        self.keys = {piece: key(piece) for piece in self.ids}
+        self.places = [[key(variant, start) for start in range(LONG)] for variant in range(variants)]
+        self.memos = [Memo(functools.partial(self._words, variant), 250_000)
                       for variant in range(variants if dropout else 1)]
         self.literal_space = self._bytes(SPACE)
 
@@ -71,9 +77,7 @@ class PieceCoder:
 
     def _skipped(self, merged: str, start: int, variant: int) -> bool:
         """Keyed hash of a merge at a place in a word, against the dropout."""
-        mixed = (self.keys[self.ids[merged]] ^ (start * 64 + variant + 1) * 0x9E3779B97F4A7C15) & MASK
-        mixed = (mixed ^ mixed >> 31) * 0xBF58476D1CE4E5B9 & MASK
-        return mixed ^ mixed >> 29 < self.limit
+        return self.keys[merged] * self.places[variant][start % LONG] & MASK < self.limit
 
     def _merge(self, word: str, variant: int) -> bytes:
         """The ids of one word: an agenda of merges, best rank and leftmost first.
@@ -157,7 +161,12 @@ class PieceCoder:
 
     def decode(self, ids: bytes) -> str:
         """The text of ``encode``'s ids."""
-        return b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))[1:].decode()
+        ids = np.frombuffer(ids, "<u4")
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        # Each byte's place in the table of all pieces' bytes.
+        places = np.repeat(self.starts[ids] - (ends - sizes), sizes) + np.arange(sizes.sum())
+        return self.table[places].tobytes()[1:].decode()
 
 
 @functools.lru_cache(maxsize=2)

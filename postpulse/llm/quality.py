@@ -169,8 +169,9 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                          "quality")
     passed = F.forall(F.arrays_zip(_steps().alias("step"), F.col("cutoffs").alias("cutoff")),
                       lambda rule: rule["step"] <= F.coalesce(rule["cutoff"], F.lit(STEPS)))
+    # A stratum without labels has no cutoffs and rejects by the base rule alone.
     return (measured.join(chosen, "stratum", "left")
-            .withColumn("kept", ~F.col("base_failed") & passed).select("id", *COUNTS, "base_failed", "kept"))
+            .withColumn("kept", ~F.col("base_failed") & F.coalesce(passed, F.lit(True))).select("id", *COUNTS, "base_failed", "kept"))
 
 
 def without_rejected(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

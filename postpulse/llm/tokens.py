@@ -2,8 +2,8 @@
 
 Cutting a text after its words never cuts one of the tokenizer's own pieces, so
 the ids of a text are the ids of its parts in a row, and each distinct part is
-encoded once per worker. Texts with
-white space other than the six ASCII characters are encoded in one piece.
+encoded once per worker. Texts with white space other than the six ASCII
+characters are encoded in one piece.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ PART = re.compile(f"[{SPACE}]*+[^{LETTER}{SPACE}]*+[{LETTER}]++(?=[\0-\x7f]|\\Z)
 OTHER_SPACE = tuple(map(chr, (*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F,
                               0x205F, 0x3000)))
 
+
 class TextEncoder:
     """``encode(text)`` gives the ids as little-endian unsigned 32-bit bytes."""
 

@@ -96,8 +96,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
     # Slices are numbered by their first id, and every group is sent to every number.
     number = F.row_number().over(Window.orderBy("first", "ids"))
     numbered = slices.withColumn("number", number)
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sent = groups.select(F.col("ids").alias("query_ids"), F.col("data").alias("queries"),
-                         F.explode(F.sequence(F.lit(1), F.lit(max(1, slices.count())))).alias("number"))
+                         F.explode(F.sequence(F.lit(1), F.lit(max(1, slices.count())))).alias("number")).repartition(tasks)
 
     def run(*columns):
         out = [], [], []
