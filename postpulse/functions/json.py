@@ -25,16 +25,18 @@ def parse_single_object(raw: Column) -> Column:
     JSON white space allowed, no repeated keys), else null.
 
     The parser stops after the first complete value, so ``{..} {..}`` would
-    parse as its first object. The document is therefore parsed once inside
-    brackets: two concatenated objects are then invalid, and a second array
-    element (``{..},{..}``) is rejected by the element check.
+    parse as its first object. The document is therefore parsed once as the
+    first of two array elements, the second being a hash of the document: it is
+    found in its place only if the parser read the document to its end.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    mark = F.xxhash64(raw)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(","), mark.cast("string"), F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     trimmed = F.trim(raw, F.lit(JSON_SPACE))
     # A valid first element whose text starts with a brace is an object; this
     # avoids building the schema of every post just to learn its type.
-    single = (F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    single = ((F.try_variant_get(wrapped, "$[1]", "bigint") == mark)
+              & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
               & trimmed.startswith("{") & trimmed.endswith("}"))
     return F.when(single, first)
 
@@ -94,8 +96,9 @@ def object_text(parsed: Column, path: str) -> Column:
     return F.when(n.isNotNull() & ~F.is_variant_null(n), F.to_json(n))
 
 
-# JSON text of a non-empty array whose elements are all numbers.
-_NUMBERS_ONLY = r"^\[-?[0-9][0-9.eE+-]*(,-?[0-9][0-9.eE+-]*)*\]$"
+# JSON text of a non-empty array whose elements are all numbers. One character
+# class without groups, which takes no stack however long the array is.
+_NUMBERS_ONLY = r"^\[[0-9.,eE+-]+\]$"
 
 
 def number_array(parsed: Column, path: str) -> Column:

@@ -60,7 +60,7 @@ def dashboard_payload(top: DataFrame, key: str, count_col: str, rank_col: str =
 
 
 def running_top_k_snapshots(per_bucket: DataFrame, buckets: DataFrame, bucket: str, key: str, n_col: str,
-                            k: int, count_col: str, max_buckets: int = 1_000_000) -> DataFrame:
+                            k: int, count_col: str) -> DataFrame:
     """The top ``k`` of running totals at the end of every bucket.
 
     ``per_bucket`` holds occurrences per (bucket, key); ``buckets`` lists every
@@ -72,12 +72,9 @@ def running_top_k_snapshots(per_bucket: DataFrame, buckets: DataFrame, bucket: s
     and its running maximum over buckets <= b is still a lower bound (totals
     never shrink). An entry with C below the bound can never be in a later
     top k, so each entry is expanded only over the buckets where C reaches
-    the bound. The per-bucket bounds are one row per bucket; the bucket list
-    is checked against ``max_buckets`` before it is inlined into the plan.
+    the bound. The per-bucket bounds are one row per bucket.
     """
     n_buckets = buckets.count()
-    if n_buckets > max_buckets:
-        raise ValueError(f"{n_buckets} snapshot buckets exceed the bound of {max_buckets}")
     idx = buckets.select(bucket).distinct() \
         .withColumn("bi", F.row_number().over(Window.orderBy(bucket)) - 1)
     by_key = Window.partitionBy(key).orderBy(bucket)

@@ -34,7 +34,7 @@ def thread_roots(posts: DataFrame, id_col: str = "id", parent_col: str = "parent
     nodes = _cut(posts.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent")))
     ids = nodes.select(F.col("id").alias("parent"))
     linked = nodes.where(F.col("parent").isNotNull()).join(ids, "parent", "left_semi") \
-        .select("id", F.col("parent").alias("anc"), F.lit(1).alias("d"))
+        .select("id", F.col("parent").alias("anc"), F.lit(1).cast("long").alias("d"))
     state = _cut(linked)
     n_linked = state.count()
     rounds = max(1, math.ceil(math.log2(n_linked + 1)) + 1)
@@ -114,4 +114,6 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                 r = nxt
                 break
         r = nxt
+    else:
+        raise RuntimeError(f"PageRank did not converge within {max_iter} steps")
     return r.select(F.col("id").alias("user_id"), "rank")

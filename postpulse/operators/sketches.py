@@ -1,70 +1,24 @@
-"""Bounded-memory summaries: heavy hitters.
-
-Heavy hitters use mergeable Misra-Gries summaries. Each task keeps at most
-``counters`` (key, count) pairs over its share of the stream: an Arrow batch is
-counted with pandas, added to the summary, and when the summary grows past
-``counters`` keys the (counters+1)-th largest count is subtracted from every
-key and non-positive keys are dropped. Each subtraction removes at least
-(counters+1) times its amount, so a key's count is under-estimated by at most
-n/(counters+1) for a task that saw n items. Summaries are merged by summing per
-key (the errors add up to at most N/(counters+1) over all N items), so only
-about ``counters`` rows per task are shuffled, however skewed the keys are.
-"""
+"""Bounded-memory summaries: heavy hitters."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _summarize(key: str, counters: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            keys = batch[key].dropna()
-            seen += len(keys)
-            if keys.empty:
-                continue
-            summary = summary.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        out = pd.DataFrame({key: summary.index.astype(object), "est": summary.values.astype("int64"),
-                            "seen": 0})
-        total = pd.DataFrame({key: [None], "est": [0], "seen": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-    return run
-
-
-def misra_gries(df: DataFrame, key: str, counters: int) -> DataFrame:
-    """Per-task summaries: rows (key, est, seen); one row per task has a null
-    key and ``seen`` = items it read."""
-    schema = f"`{key}` string, est long, seen long"
-    return df.select(key).mapInPandas(_summarize(key, counters), schema)
-
-
 def heavy_hitters(df: DataFrame, key: str, support: float, counters: int) -> DataFrame:
-    """Keys whose share of all items is at least ``support``.
+    """Keys whose share of all items is at least ``support``: (key, est).
 
-    With per-key under-estimate at most N/(counters+1), a key is reported when
-    its merged estimate is at least ``support - 1/(counters+1)`` of N (and the
-    estimate is kept); with ``counters`` >= 4/support every key at ``support``
-    is reported and none below ``support/2``.
+    Spark's ``approx_top_k`` tracks up to ``counters`` keys per task and merges
+    the summaries, so only those are shuffled, however skewed the keys are.
+    With ``counters`` >= 4/support no key at ``support`` is missed.
     """
     if counters < 4 / support:
         raise ValueError("counters must be at least 4/support")
-    merged = misra_gries(df, key, counters).groupBy(key) \
-        .agg(F.sum("est").alias("est"), F.sum("seen").alias("seen"))
-    candidates = merged.where(F.col(key).isNotNull())
-    # The null key holds the item total: exactly one row, so broadcasting it is
-    # bounded; both branches read the same shuffle, which Spark reuses.
-    total = merged.where(F.col(key).isNull()).select(F.col("seen").alias("n"), F.lit(1).alias("_one"))
-    slack = 1.0 / (counters + 1)
-    return (candidates.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-            .where(F.col("est") >= (support - slack) * F.col("n"))
-            .select(key, F.col("est").cast("bigint").alias("est")))
+    items = df.where(F.col(key).isNotNull())
+    found = items.agg(F.expr(f"approx_top_k(`{key}`, {ceil(1 / support) + 1}, {counters})").alias("top"),
+                      F.count("*").alias("n"))
+    return (found.select("n", F.explode("top").alias("hit")).where(F.col("hit.count") >= support * F.col("n"))
+            .select(F.col("hit.item").alias(key), F.col("hit.count").cast("bigint").alias("est")))

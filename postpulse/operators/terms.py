@@ -16,6 +16,15 @@ from postpulse.functions.text import strip_white
 
 MAX_TERMS = 10_000
 
+# Capitals whose full lower-case form depends on the neighbours or has two
+# characters, with their simple lower-case form: sigma, and i with a dot.
+SIMPLE = str.maketrans("\u03a3\u0130", "\u03c3i")
+
+
+def lower(text: Column) -> Column:
+    """``text`` in lower case, character by character."""
+    return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))
+
 
 def tracked(terms: DataFrame, term_col: str = "term", max_terms: int = MAX_TERMS) -> list[str]:
     """Distinct tracked terms, trimmed of surrounding white space, empty ones
@@ -30,13 +39,13 @@ def tracked(terms: DataFrame, term_col: str = "term", max_terms: int = MAX_TERMS
 def matching(text: Column, terms: list[str]) -> Column:
     """The terms (as given) whose lower-case form occurs in the lower-cased text."""
     arr = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
-    low = F.lower(text)
-    return F.filter(arr, lambda t: F.instr(low, F.lower(t)) > 0)
+    low = lower(text)
+    return F.filter(arr, lambda t: F.instr(low, lower(t)) > 0)
 
 
 def distinct_lower_matches(text: Column, terms: list[str]) -> Column:
     """How many distinct lower-cased terms occur in the lower-cased text."""
-    lowered = sorted({t.lower() for t in terms})
+    lowered = sorted({t.translate(SIMPLE).lower() for t in terms})
     arr = F.array(*[F.lit(t) for t in lowered]) if lowered else F.array().cast("array<string>")
-    low = F.lower(text)
+    low = lower(text)
     return F.size(F.filter(arr, lambda t: F.instr(low, t) > 0))

@@ -214,12 +214,11 @@ def calorie_alerts_first(spark: SparkSession, root: str, threshold: int = 200) -
     return table.read().select("title", "first.partition", "first.offset", "first.calories", "first.message")
 
 
-def hashtag_counts_hourly(spark: SparkSession, root: str, delay: str = "12 hours") -> DataFrame:
+def hashtag_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hashtag occurrences per hour of post creation, from the feed as a
-    stream with a watermark on creation time (``delay`` is the lateness
-    allowed)."""
+    stream; late posts count too."""
     folder = run_folder(spark, "hashtag_counts_hourly")
-    table = jobs.hourly_counts_table(spark, streams.feed_stream(spark, root), folder, delay)
+    table = jobs.hourly_counts_table(spark, streams.feed_stream(spark, root), folder)
     return table.read()
 
 

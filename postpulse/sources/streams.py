@@ -2,17 +2,27 @@
 
 A landing folder is read as a file stream with a declared schema, so progress
 is checkpointed per file and a restart resumes after the last committed batch
-without repeating a file. ``max_files`` bounds each micro-batch.
+without repeating a file. A micro-batch takes at most ``max_files`` files or,
+if that is not given, about ``BATCH_BYTES`` of them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from postpulse import schemas
 from postpulse.sinks import files
 
+BATCH_BYTES = 8 << 30
+
+
+def _bounded(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
+    if max_files:
+        return reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
+
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType, name_glob: str | None = None,
                    max_files: int | None = None) -> DataFrame:
@@ -21,9 +31,7 @@ def parquet_stream(spark: SparkSession, folder: str, schema: StructType, name_gl
     reader = spark.readStream.schema(schema)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return _bounded(reader, max_files).parquet(folder)
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema: StructType,
@@ -57,7 +65,4 @@ def tag_hits_stream(spark: SparkSession, root: str, max_files: int | None = None
 
 def line_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Text lines landed in ``folder``; one record per line (LF, CR LF or CR)."""
-    reader = spark.readStream.format("text")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.load(folder)
+    return _bounded(spark.readStream.format("text"), max_files).load(folder)

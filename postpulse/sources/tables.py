@@ -19,44 +19,31 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None,
-               key: list[str] | None = None) -> DataFrame:
-    """Read a landed table.
-
-    With ``key`` (the columns that identify a record), a scan that yields
-    fewer splits than the session's parallelism is hash-partitioned by that
-    key, so the CPU-heavy parsing that follows uses every core, and the
-    de-duplication by that key needs no second shuffle. A large table already
-    scans as many splits and is left as it is.
-    """
+def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read a landed table; ``spark.sql.files.maxPartitionBytes`` sets its splits."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(table_path(root, name))
-    if key:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target, *key)
-    return df
+    return reader.parquet(table_path(root, name))
 
 
 def feed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw feed lines: line_no, received_at, value (copies not yet removed)."""
-    return read_table(spark, root, "feed_lines", schemas.FEED_LINE, key=["line_no"])
+    return read_table(spark, root, "feed_lines", schemas.FEED_LINE)
 
 
 def text_messages(spark: SparkSession, root: str) -> DataFrame:
     """Landed records of the post-text topic, Kafka-shaped."""
-    return read_table(spark, root, "text_messages", schemas.KAFKA_RECORD, key=RECORD_KEY)
+    return read_table(spark, root, "text_messages", schemas.KAFKA_RECORD)
 
 
 def recipe_messages(spark: SparkSession, root: str) -> DataFrame:
     """Landed records of the recipe topic, Kafka-shaped."""
-    return read_table(spark, root, "recipe_messages", schemas.KAFKA_RECORD, key=RECORD_KEY)
+    return read_table(spark, root, "recipe_messages", schemas.KAFKA_RECORD)
 
 
 def log_records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "log_records", schemas.LOG_RECORD, key=["seq"])
+    return read_table(spark, root, "log_records", schemas.LOG_RECORD)
 
 
 def tag_hits(spark: SparkSession, root: str) -> DataFrame:

@@ -231,11 +231,9 @@ def ingest(spark: SparkSession, feed: DataFrame, folder: str, subscribe=None, bo
                              batch_fn=Ingest(folder, subscribe, bootstrap_servers, relay_lines=relay_lines))
 
 
-def hourly_hashtag_counts(created_posts: DataFrame, delay: str = "12 hours") -> DataFrame:
-    """Hashtags per hour of creation with a watermark on creation time: a
-    window is final once the watermark passes its end plus ``delay``."""
-    tags = tokens.hashtags(created_posts.withWatermark("created", delay), "text", keep=["created"],
-                           prefilter=False)
+def hourly_hashtag_counts(created_posts: DataFrame) -> DataFrame:
+    """Hashtag occurrences per hour of creation."""
+    tags = tokens.hashtags(created_posts, "text", keep=["created"], prefilter=False)
     return (tags.groupBy(F.window("created", "1 hour"), "hashtag").agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("window.start").alias("window_start"), "hashtag", "n"))
 
@@ -328,24 +326,23 @@ HOURLY_COUNTS = StructType([
 ])
 
 
-def _latest_window_counts(df: DataFrame) -> DataFrame:
-    """Window counts only grow, so the largest emitted count is the latest."""
-    return df.groupBy("window_start", "hashtag").agg(F.max("n").alias("n"))
+def _summed_window_counts(df: DataFrame) -> DataFrame:
+    return df.groupBy("window_start", "hashtag").agg(F.sum("n").alias("n"))
 
 
-def hourly_counts_table(spark: SparkSession, feed: DataFrame, folder: str, delay: str = "12 hours",
+def hourly_counts_table(spark: SparkSession, feed: DataFrame, folder: str,
                         dedup_delay: str | None = None) -> MergeTable:
     """Hashtag occurrences per hour of post creation from a stream of feed
-    lines, with a watermark on creation time (state for an hour is dropped
-    once the watermark passes it by ``delay``). Update mode emits every
-    changed window count, merged into a table keyed by (hour, hashtag), so the
-    final table counts every line that arrived within the delay."""
-    created = posts.accepted(distinct_lines(feed, dedup_delay), ["created", "text"]) \
-        .where(F.col("created").isNotNull())
-    counts_ = hourly_hashtag_counts(created, delay)
-    table = MergeTable(spark, f"{folder}/hourly", HOURLY_COUNTS, _latest_window_counts)
-    runner.run_to_end(counts_, f"{folder}/checkpoint", output_mode="update",
-                      batch_fn=lambda batch, batch_id: table.merge(batch, batch_id, reduced=True))
+    lines. Every micro-batch adds its own counts to a table keyed by (hour,
+    hashtag), so a line counts however late it arrives and however the input
+    is cut into batches."""
+    table = MergeTable(spark, f"{folder}/hourly", HOURLY_COUNTS, _summed_window_counts)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        created = posts.accepted(batch, ["created", "text"], distinct=False).where(F.col("created").isNotNull())
+        table.merge(hourly_hashtag_counts(created), batch_id, reduced=True)
+
+    runner.run_to_end(distinct_lines(feed, dedup_delay), f"{folder}/checkpoint", output_mode="append", batch_fn=add)
     return table
 
 
