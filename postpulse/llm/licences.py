@@ -108,15 +108,16 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = 4000, max_false
     number = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(len(notices))).cast("int")
     notice = F.element_at(F.array(*(F.struct(F.lit(a).alias("family"), F.lit(b).alias("text")) for a, b in notices)),
                           number + 1)
-    lines = (docs.select(line.alias("text")).where(F.length("text") > 0).distinct()
-             .orderBy(F.xxhash64("text"), "text").limit(sample))
+    keyed = docs.select(line.alias("text")).where(F.length("text") > 0).withColumn("key", F.xxhash64("text"))
+    # The sample is found by its hashes, so that only its own lines are shuffled.
+    last = keyed.select("key").distinct().orderBy("key").limit(sample).agg(F.max("key")).first()[0]
+    lines = materialize(keyed.where(F.col("key") <= last).distinct(), "licences")
     opening = F.array_join(F.slice(F.split("text", " "), 1, F.pmod(F.xxhash64("text", F.lit(2)), F.lit(12)).cast("int")),
                            " ")
-    ordinary = lines.select(F.lit(NONE).alias("family"), "text", F.xxhash64("text").alias("key"))
+    ordinary = lines.select(F.lit(NONE).alias("family"), "text", "key")
     ordinary = ordinary.where(~F.lower("text").rlike(r"licen[sc]|copyright|spdx"))
     noted = lines.select(
-        notice["family"].alias("family"), F.concat_ws(" ", opening, notice["text"]).alias("text"),
-        F.xxhash64("text").alias("key"))
+        notice["family"].alias("family"), F.concat_ws(" ", opening, notice["text"]).alias("text"), "key")
     label = F.array_position(F.array(*map(F.lit, CLASSES)), F.col("family")).cast("double") - 1
     examples = materialize(ordinary.union(noted).select(label.alias("label"), terms(F.col("text")).alias("terms"),
                                                         (F.pmod("key", F.lit(5)) == 0).alias("kept")), "licences")
