@@ -118,8 +118,12 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = 4000, max_false
     ordinary = ordinary.where(~F.lower("text").rlike(r"licen[sc]|copyright|spdx"))
     noted = lines.select(
         notice["family"].alias("family"), F.concat_ws(" ", opening, notice["text"]).alias("text"), "key")
+    # Every notice by itself, so that there is something to learn from without any line.
+    alone = docs.sparkSession.range(len(notices)).select(
+        F.element_at(F.array(*(F.struct(F.lit(a).alias("family"), F.lit(b).alias("text")) for a, b in notices)),
+                     F.col("id").cast("int") + 1).alias("n")).select("n.family", "n.text", F.lit(1).cast("long").alias("key"))
     label = F.array_position(F.array(*map(F.lit, CLASSES)), F.col("family")).cast("double") - 1
-    examples = materialize(ordinary.union(noted).select(label.alias("label"), terms(F.col("text")).alias("terms"),
+    examples = materialize(ordinary.union(noted).union(alone).select(label.alias("label"), terms(F.col("text")).alias("terms"),
                                                         (F.pmod("key", F.lit(5)) == 0).alias("kept")), "licences")
     features = _vectors(examples)
     model = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=1e-4, maxIter=60,

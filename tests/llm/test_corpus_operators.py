@@ -118,6 +118,7 @@ def test_licence_notices(spark):
                                      "All rights reserved.", None, ""])
     found = {(r.id, r.paragraph): r.family for r in licences.scan(docs).collect()}
     assert found == {(400, 1): "MIT", (401, 0): "CC-BY-NC", (402, 0): "unknown"}
+    assert licences.scan(docs.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
