@@ -314,7 +314,7 @@ def test_hourly_counts_and_relay(spark, root):
     want = [(a, b, n) for (a, b), n in c.items()]
     check(feed.hashtag_counts_hourly(spark, root), want, ["window_start", "hashtag", "n"])
     # The stream allows a week of lateness, so every line counts.
-    check(streams.hashtag_counts_hourly(spark, root, delay="7 days"), want, ["window_start", "hashtag", "n"])
+    check(streams.hashtag_counts_hourly(spark, root), want, ["window_start", "hashtag", "n"])
     import re
     relay = [(n, i, piece) for n, _, _, o in acc for i, piece in enumerate(re.split(r"\r\n|\r|\n", o["text"]))]
     check(streams.relay_ingest_lines(spark, root), relay, ["line_no", "piece", "value"])
