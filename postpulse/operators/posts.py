@@ -108,6 +108,7 @@ def _derived(p: Column) -> dict[str, Callable[[], Column]]:
     return {
         "user_id": lambda: J.long(p, "$.user.id"),
         "screen_name": lambda: J.string(p, "$.user.screen_name"),
+        "followers": lambda: J.long(p, "$.user.followers_count"),
         "country": lambda: J.string(p, "$.place.country_code"),
         "lon": lambda: J.number(p, "$.coordinates.coordinates[0]"),
         "lat": lambda: J.number(p, "$.coordinates.coordinates[1]"),

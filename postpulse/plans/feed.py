@@ -6,11 +6,12 @@ returns a DataFrame; nothing is collected. Every job reads whole tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.time import floor_to
 from postpulse.operators import counts, posts, sessions, terms, tokens
+from postpulse.session import materialize, run_folder
 from postpulse.sinks import kafka
 from postpulse.sources import tables
 
@@ -245,7 +246,6 @@ def language_identification(spark: SparkSession, root: str, model_path: str | No
     """Train a text-only language model on the non-held-out posts and predict
     the language of the held-out ones; the fitted model is saved."""
     from postpulse.operators import langid
-    from postpulse.session import run_folder
     data = labelled_posts(spark, root)
     model = langid.fit(data.where(~F.col("held_out")).select("text", "lang"),
                        model_path or run_folder(spark, "language_model"))
@@ -253,12 +253,14 @@ def language_identification(spark: SparkSession, root: str, model_path: str | No
     return langid.predict(model, held).select("id", "lang_pred")
 
 
-def publish_text(spark: SparkSession, root: str, topic: str = "tweetData", key: str = "raw") -> DataFrame:
-    """Every accepted post's text as a Kafka record for ``topic``: key
-    ``raw`` (UTF-8), value the text in UTF-8. Write it with
-    ``sinks.kafka.write_batch``; pass a key column there to spread partitions."""
-    texts = posts.accepted(_lines(spark, root), ["text"])
-    return kafka.records(texts, "line_no", "text", topic, key)
+def publish_text(spark: SparkSession, root: str, topic: str = "tweetData", key: str = "raw",
+                 key_field: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
+    """Publish every accepted post's text to ``topic``: key ``raw`` and value the
+    text, both in UTF-8; returns the published records. A post field such as
+    ``user_id`` as ``key_field`` spreads the records over the topic's partitions."""
+    texts = posts.accepted(_lines(spark, root), ["text", *([key_field] if key_field else [])])
+    return kafka.publish(kafka.records(texts, "line_no", "text", topic, key, key_field),
+                         f"{run_folder(spark, 'publish_text')}/outbox", bootstrap_servers)
 
 
 def mention_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -282,3 +284,66 @@ def retweet_edges(spark: SparkSession, root: str) -> DataFrame:
     rest = F.col("text").substr(F.lit(5), F.length("text"))
     rt = first.where(F.instr(rest, ":") > 0).select("user_id", F.substring_index(rest, ":", 1).alias("handle"))
     return rt.groupBy(F.col("user_id").alias("src_user"), "handle").agg(F.count(F.lit(1)).alias("n_retweets"))
+
+
+def _distinct_tags() -> Column:
+    return F.array_distinct(tokens.hashtag_array(F.col("text"))).alias("tags")
+
+
+def hashtag_top_voices(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per hashtag, the ``k`` users whose posts with it were retweeted most, each
+    post with the retweets of its latest delivery (ties: smaller user id)."""
+    p = posts.accepted(_lines(spark, root), ["id", "user_id", "retweet_count", "text"]) \
+        .where(F.col("id").isNotNull() & F.col("user_id").isNotNull())
+    latest = posts.last_line_per_id(p.select("line_no", "id", "user_id", "retweet_count", _distinct_tags()))
+    retweets = F.coalesce("retweet_count", F.lit(0)).cast("decimal(20,0)")
+    users = (latest.select("user_id", retweets.alias("retweets"), F.explode("tags").alias("hashtag"))
+             .groupBy("hashtag", "user_id")
+             .agg(F.count(F.lit(1)).alias("n_posts"), F.sum("retweets").cast("decimal(38,0)").alias("retweets")))
+    ranked = counts.top_k_per_group(users, ["hashtag"], [F.col("retweets").desc(), F.col("user_id").asc()], k)
+    return ranked.select("hashtag", "rank", "user_id", "n_posts", "retweets")
+
+
+def hashtag_reach_by_followers(spark: SparkSession, root: str) -> DataFrame:
+    """Per hashtag, its distinct posting users and the sum of their latest known
+    follower counts: how many people a topic may reach."""
+    p = posts.accepted(_lines(spark, root), ["user_id", "followers", "text"]).where(F.col("user_id").isNotNull())
+    p = materialize(p.select("line_no", "user_id", "followers", _distinct_tags()), "reach")
+    followers = (p.where(F.col("followers").isNotNull()).groupBy("user_id")
+                 .agg(F.max_by("followers", "line_no").cast("decimal(20,0)").alias("followers")))
+    users = p.select("user_id", F.explode("tags").alias("hashtag")).distinct()
+    return (users.join(followers, "user_id", "left").groupBy("hashtag")
+            .agg(F.count(F.lit(1)).alias("n_users"),
+                 F.coalesce(F.sum("followers"), F.lit(0)).cast("decimal(38,0)").alias("reach")))
+
+
+def daily_feed_report(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, active users and hashtag occurrences per UTC day and language, with
+    a subtotal for each day and each language and a grand total (``level``)."""
+    p = posts.accepted(_lines(spark, root), ["id", "user_id", "created", "lang", "text"]).where(F.col("id").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created") / 86_400).cast("int"))
+    first = posts.first_line_per_id(p.select("line_no", "id", "user_id", "lang", day.alias("day"),
+                                             F.size(tokens.hashtag_array(F.col("text"))).alias("n_tags")))
+    # One row per user, day and language, so that the levels multiply few rows.
+    users = first.groupBy("day", "lang", "user_id").agg(F.count(F.lit(1)).alias("posts"), F.sum("n_tags").alias("tags"))
+    levels = F.array(*map(F.lit, ("day_lang", "day", "lang", "total")))
+    report = users.cube("day", "lang").agg(
+        F.grouping_id().cast("int").alias("grouping"), F.sum("posts").alias("n_posts"),
+        F.count_distinct("user_id").alias("n_users"), F.sum("tags").alias("n_hashtags"))
+    return report.select(F.element_at(levels, F.col("grouping") + 1).alias("level"), "day", "lang", "n_posts",
+                         "n_users", "n_hashtags")
+
+
+def reply_response_times(spark: SparkSession, root: str) -> DataFrame:
+    """For every answered post, its replies and how long the first one took.
+    Replies dated before the post don't count."""
+    p = posts.accepted(_lines(spark, root), ["id", "created", "in_reply_to_status_id"]) \
+        .where(F.col("id").isNotNull() & F.col("created").isNotNull())
+    first = materialize(posts.first_line_per_id(p), "responses")
+    replies = first.where(F.col("in_reply_to_status_id") != F.col("id")) \
+        .select(F.col("in_reply_to_status_id").alias("post_id"), F.struct(F.col("created").alias("at"), "id").alias("reply"))
+    asked = first.select(F.col("id").alias("post_id"), F.col("created").alias("asked"))
+    return (replies.join(asked, "post_id").where(F.col("reply.at") >= F.col("asked"))
+            .groupBy("post_id", "asked").agg(F.count(F.lit(1)).alias("n_replies"), F.min("reply").alias("first"))
+            .select("post_id", "n_replies", F.col("first.id").alias("first_reply_id"),
+                    (F.unix_seconds("first.at") - F.unix_seconds("asked")).alias("response_seconds")))

@@ -22,6 +22,66 @@ WITH l AS (SELECT DISTINCT line_no, received_at, value FROM feed_lines),
               FROM a)
 """
 
+def integer(path: str) -> str:
+    return (f"CASE WHEN json_type(value, '{path}') IN ('UBIGINT', 'BIGINT') "
+            f"THEN TRY_CAST(value ->> '{path}' AS BIGINT) END")
+
+
+# Accepted lines with the fields that reports about posts and users need.
+POSTS = CLASSIFIED + f""",
+     p AS (SELECT line_no, received_at, text, {integer('$.id')} AS id, {integer('$.user.id')} AS user_id,
+                  {integer('$.favorite_count')} AS favorites, {integer('$.retweet_count')} AS retweets, {integer('$.user.followers_count')} AS followers,
+                  {integer('$.in_reply_to_status_id')} AS reply_to,
+                  CASE WHEN json_type(value, '$.lang') = 'VARCHAR' THEN value ->> '$.lang' END AS lang,
+                  epoch(try_strptime(value ->> '$.created_at', '%a %b %d %H:%M:%S %z %Y'))::BIGINT AS created
+           FROM a)
+"""
+
+TOP_VOICES_SQL = POSTS + """,
+     latest AS (SELECT * FROM p WHERE id IS NOT NULL AND user_id IS NOT NULL
+                QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_no DESC) = 1),
+     u AS (SELECT hashtag, user_id, count(*) AS n_posts, sum(coalesce(retweets, 0)) AS retweets
+           FROM latest JOIN (SELECT DISTINCT * FROM tags) USING (line_no) GROUP BY ALL)
+SELECT hashtag, row_number() OVER (PARTITION BY hashtag ORDER BY retweets DESC, user_id)::INTEGER AS rank, user_id,
+       n_posts, retweets::DECIMAL(38, 0) AS retweets FROM u QUALIFY rank <= 10"""
+
+HASHTAG_REACH_SQL = POSTS + """,
+     f AS (SELECT user_id, arg_max(followers, line_no) FILTER (WHERE followers IS NOT NULL) AS followers
+           FROM p WHERE user_id IS NOT NULL GROUP BY 1),
+     u AS (SELECT DISTINCT hashtag, user_id FROM p JOIN tags USING (line_no) WHERE user_id IS NOT NULL)
+SELECT hashtag, count(*) AS n_users, sum(coalesce(followers, 0))::DECIMAL(38, 0) AS reach
+FROM u JOIN f USING (user_id) GROUP BY 1"""
+
+DAILY_REPORT_SQL = POSTS + """,
+     posts AS (SELECT *, (to_timestamp(created) AT TIME ZONE 'UTC')::DATE AS day,
+                      len(list_filter(string_split(text, ' '), lambda x: contains(x, '#'))) AS n_tags
+               FROM p WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_no) = 1)
+SELECT ['day_lang', 'day', 'lang', 'total'][1 + grouping(day, lang)] AS level, day, lang, count(*) AS n_posts,
+       count(DISTINCT user_id) AS n_users, sum(n_tags)::BIGINT AS n_hashtags
+FROM posts GROUP BY CUBE (day, lang) HAVING count(*) > 0"""
+
+RESPONSE_TIMES_SQL = POSTS + """,
+     posts AS (SELECT * FROM p WHERE id IS NOT NULL AND created IS NOT NULL
+               QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_no) = 1)
+SELECT q.id AS post_id, count(*) AS n_replies, first(r.id ORDER BY r.created, r.id) AS first_reply_id,
+       min(r.created) - q.created AS response_seconds
+FROM posts q JOIN posts r ON r.reply_to = q.id AND r.id <> q.id AND r.created >= q.created GROUP BY q.id, q.created"""
+
+ENGAGEMENT_HISTORY_SQL = POSTS + """,
+     d AS (SELECT *, lag(line_no) OVER w AS earlier, lag(favorites) OVER w AS f0, lag(retweets) OVER w AS r0
+           FROM p WHERE id IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY line_no)),
+     s AS (SELECT * FROM d WHERE earlier IS NULL OR favorites IS DISTINCT FROM f0 OR retweets IS DISTINCT FROM r0)
+SELECT id, row_number() OVER w::INTEGER AS version, favorites AS favorite_count, retweets AS retweet_count,
+       received_at AS valid_from, lead(received_at) OVER w AS valid_to
+FROM s WINDOW w AS (PARTITION BY id ORDER BY line_no)"""
+
+SUBSCRIBED_TOP10_SQL = POSTS + """,
+     s AS (SELECT p.line_no FROM p JOIN a USING (line_no) WHERE p.lang = 'en' AND (contains(p.text, '#') OR (
+               TRY_CAST(a.value ->> '$.coordinates.coordinates[0]' AS DOUBLE) BETWEEN -130 AND 100
+               AND TRY_CAST(a.value ->> '$.coordinates.coordinates[1]' AS DOUBLE) BETWEEN -20 AND 50)))
+SELECT row_number() OVER (ORDER BY count(*) DESC, hashtag)::INTEGER AS rank, hashtag, count(*) AS hashtag_count
+FROM tags JOIN s USING (line_no) GROUP BY hashtag ORDER BY rank LIMIT 10"""
+
 LINE_STATUS_SQL = CLASSIFIED + """SELECT line_no, status FROM c"""
 
 FEED_TOP10_HASHTAGS_SQL = CLASSIFIED + """

@@ -39,8 +39,11 @@ def error_field_counts(logs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def error_counts_per_batch(spark: SparkSession, root: str, batch_seconds: int = 10) -> DataFrame:
     """Error-field occurrences per epoch-aligned arrival batch; nothing carries
     over from one batch to the next."""
-    logs = _logs(spark, root).withColumn("batch_start", floor_to(F.col("arrived_at"), batch_seconds))
-    return error_field_counts(logs, ("batch_start",))
+    return error_counts_by_interval(_logs(spark, root), batch_seconds)
+
+
+def error_counts_by_interval(logs: DataFrame, seconds: int) -> DataFrame:
+    return error_field_counts(logs.withColumn("batch_start", floor_to(F.col("arrived_at"), seconds)), ("batch_start",))
 
 
 def error_counts_running(spark: SparkSession, root: str) -> DataFrame:

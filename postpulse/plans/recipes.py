@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import alerts
+from postpulse.session import run_folder
 from postpulse.sinks import kafka
 from postpulse.sources import tables
 from postpulse.sources.topics import decode_records
@@ -48,8 +49,10 @@ def approx_calorie_quantiles(spark: SparkSession, root: str, qs=(0.5, 0.9, 0.99)
                 F.col("calories").cast("bigint").alias("calories"))
 
 
-def recipe_publisher(spark: SparkSession, root: str, topic: str = "raw_recipes", key: str = "raw") -> DataFrame:
-    """Drafts stripped of surrounding white space as Kafka records."""
-    drafts = tables.recipe_drafts(spark, root)
-    return kafka.records(alerts.strip_drafts(drafts), "draft_id", "body", topic, key) \
-        .select("draft_id", "topic", "key", "value")
+def recipe_publisher(spark: SparkSession, root: str, topic: str = "raw_recipes", key: str = "raw",
+                     bootstrap_servers: str | None = None) -> DataFrame:
+    """Publish drafts, stripped of surrounding white space, to ``topic`` in one
+    batch; returns the published records."""
+    drafts = alerts.strip_drafts(tables.recipe_drafts(spark, root))
+    return kafka.publish(kafka.records(drafts, "draft_id", "body", topic, key),
+                         f"{run_folder(spark, 'recipe_publisher')}/outbox", bootstrap_servers)

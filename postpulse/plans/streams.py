@@ -9,15 +9,17 @@ code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from postpulse.operators import posts, tokens
+from postpulse.operators import counts, posts, tokens
+from postpulse.plans import logs, topic
 from postpulse.session import run_folder
 from postpulse.sinks import archive, files
 from postpulse.sinks import lines as line_sink
 from postpulse.sources import streams, tables
-from postpulse.sources.topics import decode_records
+from postpulse.sources.topics import decode_records, utf8_text
 from postpulse.streaming import jobs, replay, runner
 from postpulse.streaming.leaderboard import print_payload
 
@@ -172,10 +174,11 @@ def relay_ingest_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_sink_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The topic's texts as the line records a line sink writes."""
+    """Write the topic's texts as lines to a text folder; returns the lines read
+    back from it, each with its record and its place in the text."""
     texts = decode_records(tables.text_messages(spark, root)).where(F.col("text").isNotNull())
-    return tokens.line_pieces(texts, "text", keep=["partition", "offset"], out="value", pos="piece") \
-        .select("partition", "offset", "piece", "value")
+    return line_sink.write_and_read(texts.select("partition", "offset", "text"), ["partition", "offset"],
+                                    f"{run_folder(spark, 'line_sink')}/lines")
 
 
 def console_preview(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:
@@ -227,3 +230,56 @@ def dedup_redelivered_posts(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "dedup_redelivered_posts")
     table = jobs.first_arrivals(spark, streams.feed_stream(spark, root), folder)
     return table.read().select("id", "first.line_no", "first.received_at")
+
+
+def error_counts_per_batch(spark: SparkSession, root: str, batch_seconds: int = 10) -> DataFrame:
+    """Error-field occurrences per arrival interval from the log stream, printed
+    after each micro-batch; nothing carries over between intervals."""
+    table = jobs.summed_counts(
+        spark, streams.log_stream(spark, root), lambda batch: logs.error_counts_by_interval(batch, batch_seconds),
+        "batch_start timestamp, field string, field_count bigint", run_folder(spark, "error_counts_per_batch"), console=True)
+    return table.read()
+
+
+def sliding_record_counts(spark: SparkSession, root: str, length_seconds: int = 10, slide_seconds: int = 2,
+                          delay: str | None = None) -> DataFrame:
+    """Records per sliding window of record time, from the topic as a stream.
+    ``delay`` bounds the memory for redeliveries by a watermark; by default no
+    record is too late to count."""
+    records = jobs.distinct_records(streams.topic_records_stream(spark, root, "text_messages"), delay)
+    table = jobs.summed_counts(spark, records, lambda batch: topic.records_per_bucket(batch, slide_seconds),
+                               "b timestamp, c bigint", run_folder(spark, "sliding_record_counts"))
+    return topic.sliding_sums(table.read(), length_seconds, slide_seconds)
+
+
+def hashtags_sql_view(spark: SparkSession, root: str,
+                      statement: str = counts.TOP_FROM_VIEW_SQL.format(view="hashtags", k=K)) -> DataFrame:
+    """Keep the running hashtag totals as the SQL table ``hashtags`` (hashtag,
+    hashtag_count), current after every micro-batch, and answer ``statement``."""
+    tags = tokens.hashtags(jobs.topic_texts(spark, root), "text")
+    jobs.running_totals(spark, tags, "hashtag", "hashtag_count", run_folder(spark, "hashtags_sql_view"), view="hashtags")
+    return spark.sql(statement)
+
+
+def feed_to_dashboard(spark: SparkSession, root: str, k: int = K, sender=print_payload) -> DataFrame:
+    """The whole workflow: ingest the raw feed (quarantine, archive, publish the
+    texts of subscribed posts), count hashtags over the published records and
+    push the top ``k`` after each micro-batch; returns the final leaderboard."""
+    folder = run_folder(spark, "feed_to_dashboard")
+    jobs.ingest(spark, streams.feed_stream(spark, root), f"{folder}/ingest", subscribe=posts.subscribed)
+    published = streams.parquet_stream(spark, f"{folder}/ingest/outbox", StructType.fromDDL("value binary"))
+    tags = tokens.hashtags(published.select(utf8_text(F.col("value")).alias("text")), "text")
+    _, _, board = jobs.running_totals(spark, tags, "hashtag", "hashtag_count", f"{folder}/totals", k=k, sender=sender,
+                                      keep_table=False)
+    return board.latest()
+
+
+def post_engagement_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of each post's favourite and retweet counts as redeliveries
+    changed them, with the time from which and until which each was valid."""
+    table = jobs.engagement_table(spark, streams.feed_stream(spark, root), run_folder(spark, "post_engagement_history"))
+    in_order = Window.partitionBy("id").orderBy("line_no")
+    pair = F.struct("favorite_count", "retweet_count")
+    starts = table.read().withColumn("before", F.lag(pair).over(in_order)).where(~pair.eqNullSafe(F.col("before")))
+    return starts.select("id", F.row_number().over(in_order).alias("version"), "favorite_count", "retweet_count",
+                         F.col("received_at").alias("valid_from"), F.lead("received_at").over(in_order).alias("valid_to"))

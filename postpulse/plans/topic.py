@@ -16,6 +16,7 @@ from postpulse.operators import clusters, counts, sketches, tokens
 from postpulse.sources import tables
 from postpulse.session import materialize
 from postpulse.sources.topics import decode_records
+from postpulse.streaming.leaderboard import Sender, print_payload, push
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
@@ -87,9 +88,13 @@ def hashtag_top(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return counts.top_k(hashtag_totals(texts(spark, root)), "hashtag", "hashtag_count", k)
 
 
-def dashboard_payload(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """The hashtag top ``k`` as one ``label, data`` payload row."""
-    return counts.dashboard_payload(hashtag_top(spark, root, k), "hashtag", "hashtag_count")
+def dashboard_payload(spark: SparkSession, root: str, k: int = 10, sender: Sender = print_payload) -> DataFrame:
+    """The hashtag top ``k`` as one ``label, data`` payload row, handed to
+    ``sender`` as well."""
+    rows = counts.dashboard_payload(hashtag_top(spark, root, k), "hashtag", "hashtag_count").collect()
+    for row in rows:
+        push(sender, row.label, row.data)
+    return spark.createDataFrame(rows, "label string, data string")
 
 
 def peek_totals(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -153,19 +158,22 @@ def trending_hashtags(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return ranked.select("hour", "rank", "hashtag", "n_now", "n_prev")
 
 
+def records_per_bucket(records: DataFrame, seconds: int) -> DataFrame:
+    """Records (c) per epoch-aligned bucket (b) of ``seconds``."""
+    return records.groupBy(floor_to(F.col("timestamp"), seconds).alias("b")).agg(F.count(F.lit(1)).alias("c"))
+
+
 def sliding_record_counts(spark: SparkSession, root: str, length_seconds: int = 10,
                           slide_seconds: int = 2) -> DataFrame:
-    """Records per sliding window of ``length_seconds`` every ``slide_seconds``.
+    """Records per sliding window of ``length_seconds`` every ``slide_seconds``."""
+    return sliding_sums(records_per_bucket(messages(spark, root), slide_seconds), length_seconds, slide_seconds)
 
-    Records are first counted per slide-sized bucket (one row per bucket),
-    then each bucket adds its count to the windows that cover it, so the
-    expansion is over buckets, not over records.
-    """
+
+def sliding_sums(per_bucket: DataFrame, length_seconds: int, slide_seconds: int) -> DataFrame:
+    """Each slide-sized bucket (b) adds its count (c) to the windows that cover
+    it, so the expansion is over buckets, not over records."""
     if length_seconds % slide_seconds:
         raise ValueError("the window length must be a multiple of the slide")
-    recs = messages(spark, root)
-    per_bucket = recs.groupBy(floor_to(F.col("timestamp"), slide_seconds).alias("b")) \
-        .agg(F.count(F.lit(1)).alias("c"))
     n = length_seconds // slide_seconds
     starts = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
                          lambda j: F.col("b") - F.make_dt_interval(secs=j * slide_seconds))

@@ -75,10 +75,15 @@ FROM (SELECT word AS hashtag, count(*) AS c FROM line_words WHERE contains(word,
 ORDER BY c DESC, hashtag LIMIT 10"""
 
 TEXT_LINE_PIECES_SQL = DECODED + """,
-     l AS (SELECT "partition", "offset", regexp_split_to_array(text, '\\r\\n|\\r|\\n') AS p FROM t)
+     b AS (SELECT "partition", "offset", text, regexp_split_to_array(text, '\\r\\n|\\r|\\n') AS p0 FROM t),
+     l AS (SELECT "partition", "offset", p0[1:len(p0) - ends_with(text, chr(13))::INTEGER] AS p FROM b)
 SELECT "partition", "offset", CAST(unnest(generate_series(0, len(p) - 1)) AS INTEGER) AS piece,
        unnest(p) AS value FROM l"""
 
+HASHTAG_VIEW_TOP10_SQL = DECODED + """
+SELECT unnest(list_filter(string_split(text, ' '), lambda x: contains(x, '#'))) AS hashtag, count(*) AS hashtag_count
+FROM t GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"""
+
 NEWLINE_PIECES_SQL = DECODED + """,
      s AS (SELECT "partition", "offset", string_split(text, chr(10)) AS p0 FROM t),
      d AS (SELECT "partition", "offset",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import utf8
+from postpulse.sinks import files
 
 
 def records(df: DataFrame, id_col: str | None, text_col: str, topic: str | Column,
@@ -36,6 +37,17 @@ def write_batch(records_df: DataFrame, bootstrap_servers: str) -> None:
      .option("kafka.bootstrap.servers", bootstrap_servers).save())
 
 
+def publish(records_df: DataFrame, outbox: str, bootstrap_servers: str | None = None) -> DataFrame:
+    """Write records to the ``outbox`` folder and from there, if brokers are
+    given, to Kafka in one batch; returns what was published. A retry sends the
+    records that the first attempt computed."""
+    files.write_batch(records_df, outbox)
+    published = records_df.sparkSession.read.schema(records_df.schema).parquet(outbox)
+    if bootstrap_servers:
+        write_batch(published, bootstrap_servers)
+    return published
+
+
 def write_stream(records_df: DataFrame, bootstrap_servers: str, checkpoint: str):
     """Start a stream writing records (with a ``topic`` column) to Kafka."""
     return (records_df.select("topic", "key", "value").writeStream.format("kafka")

@@ -46,18 +46,25 @@ def totals_table(spark: SparkSession, folder: str, key: str, count_col: str) ->
 
 
 class TotalsSink:
-    """foreachBatch handler merging a batch's changed totals into a table."""
+    """foreachBatch handler merging a batch's changed totals into a table,
+    which SQL then sees as the temporary view ``view``, if one is named."""
 
-    def __init__(self, table: MergeTable):
-        self.table = table
+    def __init__(self, table: MergeTable, view: str | None = None):
+        self.table, self.view = table, view
+        self._show()
+
+    def _show(self) -> None:
+        if self.view:
+            self.table.read().createOrReplaceTempView(self.view)
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         self.table.merge(changed, batch_id)
+        self._show()
 
 
 def running_totals(spark: SparkSession, keyed: DataFrame, key: str, count_col: str, folder: str,
                    k: int | None = None, sender: Sender | None = None, console: bool = False,
-                   trigger: dict | None = None, keep_table: bool = True
+                   trigger: dict | None = None, keep_table: bool = True, view: str | None = None
                    ) -> tuple[StreamingQuery, MergeTable | None, Leaderboard | None]:
     """Count ``key`` occurrences of a stream since the start, in checkpointed
     state; merge each batch's changed totals into a table (``keep_table``)
@@ -70,7 +77,7 @@ def running_totals(spark: SparkSession, keyed: DataFrame, key: str, count_col: s
         board = Leaderboard(spark, folder, key, count_col, k, sender, console, totals=table)
         handler = board
     else:
-        handler = TotalsSink(table)
+        handler = TotalsSink(table, view)
     q = runner.start(agg, f"{folder}/checkpoint", "update", batch_fn=handler, trigger=trigger)
     if trigger is None:
         q.awaitTermination()
@@ -321,29 +328,66 @@ def first_alerts(spark: SparkSession, recipe_records: DataFrame, folder: str, th
     return table
 
 
-HOURLY_COUNTS = StructType([
-    StructField("window_start", TimestampType()), StructField("hashtag", StringType()), StructField("n", LongType()),
-])
+def summed_counts(spark: SparkSession, stream: DataFrame, counted: Callable[[DataFrame], DataFrame], schema: str,
+                  folder: str, console: bool = False) -> MergeTable:
+    """Counts over a stream, exact however late a row arrives and however the
+    input is cut: every micro-batch adds its own counts to a keyed table.
+
+    ``counted`` counts one batch; the last column of ``schema`` is the count,
+    the others are its keys. ``console`` prints each batch's first counts."""
+    fields = StructType.fromDDL(schema)
+    *keys, count = fields.names
+    table = MergeTable(spark, f"{folder}/counts", fields, lambda df: df.groupBy(*keys).agg(F.sum(count).alias(count)))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        found = counted(batch).persist()
+        table.merge(found, batch_id, reduced=True)
+        if console:
+            found.orderBy(*keys).show(10, truncate=False)
+        found.unpersist()
+
+    runner.run_to_end(stream, f"{folder}/checkpoint", output_mode="append", batch_fn=add)
+    return table
+
+
+def distinct_records(records: DataFrame, delay: str | None = None) -> DataFrame:
+    """A topic's record keys and times, each record once. With ``delay`` the
+    state forgets keys that the watermark has passed by it, and records later
+    than that are dropped; without, every record counts."""
+    keys = ["topic", "partition", "offset"]
+    records = records.select(*keys, "timestamp")
+    if delay is None:
+        return records.dropDuplicates(keys)
+    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(keys)
 
 
-def _summed_window_counts(df: DataFrame) -> DataFrame:
-    return df.groupBy("window_start", "hashtag").agg(F.sum("n").alias("n"))
+ENGAGEMENT = "id bigint, line_no bigint, favorite_count bigint, retweet_count bigint, received_at timestamp"
+
+
+def engagement_table(spark: SparkSession, feed: DataFrame, folder: str) -> MergeTable:
+    """The counts that every delivery of a post carried, from a stream of feed
+    lines; a line that comes again, or a replayed batch, changes nothing."""
+    table = MergeTable(spark, f"{folder}/engagement", StructType.fromDDL(ENGAGEMENT),
+                       lambda df: df.dropDuplicates(["id", "line_no"]))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        found = posts.accepted(batch, ["id", "favorite_count", "retweet_count"], keep=["line_no", "received_at"])
+        table.merge(found.where(F.col("id").isNotNull()), batch_id, reduced=True)
+
+    runner.run_to_end(feed, f"{folder}/checkpoint", output_mode="append", batch_fn=merge)
+    return table
 
 
 def hourly_counts_table(spark: SparkSession, feed: DataFrame, folder: str,
                         dedup_delay: str | None = None) -> MergeTable:
     """Hashtag occurrences per hour of post creation from a stream of feed
-    lines. Every micro-batch adds its own counts to a table keyed by (hour,
-    hashtag), so a line counts however late it arrives and however the input
-    is cut into batches."""
-    table = MergeTable(spark, f"{folder}/hourly", HOURLY_COUNTS, _summed_window_counts)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
+    lines; a line counts however late it arrives."""
+    def counted(batch: DataFrame) -> DataFrame:
         created = posts.accepted(batch, ["created", "text"], distinct=False).where(F.col("created").isNotNull())
-        table.merge(hourly_hashtag_counts(created), batch_id, reduced=True)
+        return hourly_hashtag_counts(created)
 
-    runner.run_to_end(distinct_lines(feed, dedup_delay), f"{folder}/checkpoint", output_mode="append", batch_fn=add)
-    return table
+    return summed_counts(spark, distinct_lines(feed, dedup_delay), counted,
+                         "window_start timestamp, hashtag string, n bigint", folder)
 
 
 FIRST_ARRIVALS = StructType([

@@ -90,11 +90,7 @@ class Leaderboard:
                 for i, (key, n) in enumerate(top):
                     print(f"{i + 1:>3}  {n:>8}  {key}")
             if self.sender is not None:
-                label, data = payload(top)
-                try:
-                    self.sender(label, data)
-                except Exception as exc:  # the next snapshot replaces a lost one
-                    log.warning("dashboard push failed for batch %s: %s", batch_id, exc)
+                push(self.sender, *payload(top))  # the next snapshot replaces a lost one
         finally:
             changed.unpersist()
 
@@ -118,6 +114,14 @@ def payload(top: list[tuple[str, int]]) -> tuple[str, str]:
             json.dumps([n for _, n in top], separators=(",", ":")))
 
 
+def push(sender: Sender, label: str, data: str) -> None:
+    """Hand a payload to ``sender``; a failed send is logged, not fatal."""
+    try:
+        sender(label, data)
+    except Exception as exc:
+        log.warning("dashboard push failed: %s", exc)
+
+
 def print_payload(label: str, data: str) -> None:
     """A sender that prints the payload (stands in for an HTTP push)."""
     print(f"dashboard label={label} data={data}")

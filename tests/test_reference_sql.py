@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from postpulse.plans import feed, feed_sql, logs, logs_sql, recipes, recipes_sql, streams, tags, topic, topic_sql
+from postpulse.sources import streams as sources
 from tests.helpers import assert_same
 
 CASES = {
@@ -49,6 +50,10 @@ CASES = {
     "posts_per_minute": (feed.posts_per_minute, feed_sql.ACCEPTED_PER_MINUTE_SQL),
     "source_app_counts": (feed.source_app_counts, feed_sql.SOURCE_APPS_SQL),
     "hashtag_counts_by_lang": (feed.hashtag_counts_by_lang, feed_sql.HASHTAGS_BY_LANG_SQL),
+    "hashtag_top_voices": (feed.hashtag_top_voices, feed_sql.TOP_VOICES_SQL),
+    "hashtag_reach_by_followers": (feed.hashtag_reach_by_followers, feed_sql.HASHTAG_REACH_SQL),
+    "daily_feed_report": (feed.daily_feed_report, feed_sql.DAILY_REPORT_SQL),
+    "reply_response_times": (feed.reply_response_times, feed_sql.RESPONSE_TIMES_SQL),
 }
 
 STREAM_CASES = {
@@ -61,11 +66,34 @@ STREAM_CASES = {
     "error_counts_running": (streams.error_counts_running, logs_sql.ERROR_COUNTS_SQL),
     "line_stream_source": (streams.line_stream_source, logs_sql.LOG_LINES_SQL),
     "topic_text_source": (streams.topic_text_source, topic_sql.TOPIC_TEXTS_SQL),
+    "error_counts_per_batch": (streams.error_counts_per_batch, logs_sql.ERROR_COUNTS_PER_BATCH_SQL),
+    "sliding_record_counts": (streams.sliding_record_counts, topic_sql.SLIDING_RECORD_COUNTS_SQL),
+    "hashtags_sql_view": (streams.hashtags_sql_view, topic_sql.HASHTAG_VIEW_TOP10_SQL),
+    "feed_to_dashboard": (streams.feed_to_dashboard, feed_sql.SUBSCRIBED_TOP10_SQL),
+    "post_engagement_history": (streams.post_engagement_history, feed_sql.ENGAGEMENT_HISTORY_SQL),
     "running_counts_with_ids": (streams.running_counts_with_ids, logs_sql.TAG_WEIGHTS_WITH_IDS_SQL),
     "calorie_alerts_first": (streams.calorie_alerts_first, recipes_sql.FIRST_CALORIE_ALERTS_SQL),
 }
 
 
+@pytest.fixture(scope="module")
+def many_files(spark, data_dir, tmp_path_factory) -> str:
+    """The smallest tables, each as a folder of four files."""
+    folder = tmp_path_factory.mktemp("many_files")
+    for name, order in {"feed_lines": "line_no", "text_messages": "offset", "log_records": "seq", "tag_hits": "seq",
+                        "recipe_messages": "offset"}.items():
+        table = spark.read.parquet(str(data_dir / "sf0.001" / f"{name}.parquet"))
+        table.repartitionByRange(4, order).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_stream_job_is_the_same_in_many_batches(spark, data_dir, many_files, monkeypatch, name):
+    monkeypatch.setattr(sources, "BATCH_BYTES", 1)  # one file in each micro-batch
+    job, sql = STREAM_CASES[name]
+    assert_same(job(spark, many_files), data_dir / "sf0.001", sql)
+
+
 # Too sparse at sf0.01 to return rows; checked at sf0.1 below.
 SPARSE = {"hashtag_spike_alerts"}
 
@@ -91,7 +119,8 @@ def test_stream_job_matches_reference_sql(spark, sf001, name):
     assert n > 0
 
 
-@pytest.mark.parametrize("name", ["parse_posts", "top_hashtags", "calorie_alerts", "error_counts_per_batch",
+@pytest.mark.parametrize("name", ["hashtag_top_voices", "hashtag_reach_by_followers", "daily_feed_report",
+                                  "reply_response_times", "line_sink", "parse_posts", "top_hashtags", "calorie_alerts", "error_counts_per_batch",
                                   "split_words", "running_counts_with_ids"])
 def test_odd_rows_match_reference_sql(spark, odd, name):
     job, sql = CASES[name]
