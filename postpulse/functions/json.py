@@ -1,14 +1,13 @@
 """Typed reads from parsed JSON held as VARIANT.
 
-A value is parsed once with ``try_parse_json`` (null for invalid JSON and for
-objects that repeat a key) and every field is then read with a check of its
-JSON type, so a string where an integer is expected, a fraction, or an integer
+A value is parsed once with ``try_parse_json`` (null for invalid JSON) and every
+field is then read with a check of its JSON type, so a string where an integer is expected, a fraction, or an integer
 beyond 64 bits gives null instead of a silent cast. All of it runs in the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON white space: the only characters allowed around a document.
@@ -20,25 +19,31 @@ def parse(raw: Column) -> Column:
     return F.try_parse_json(raw)
 
 
-def parse_single_object(raw: Column) -> Column:
-    """The object of a document that is exactly one JSON object (surrounding
-    JSON white space allowed, no repeated keys), else null.
+def with_single_object(rows: DataFrame, raw: str, out: str) -> DataFrame:
+    """Add ``out``: the object of a document that is exactly one JSON object
+    (surrounding JSON white space allowed, no repeated top-level key), else null.
 
     The parser stops after the first complete value, so ``{..} {..}`` would
     parse as its first object. The document is therefore parsed once as the
     first of two array elements, the second being a hash of the document: it is
     found in its place only if the parser read the document to its end.
+
+    Objects inside the document may repeat a key; the last value counts. Spark
+    allows that by a session setting alone, which is switched on here.
     """
-    mark = F.xxhash64(raw)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(","), mark.cast("string"), F.lit("]")))
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    document, keys = F.col(raw), F.json_object_keys(raw)
+    mark = F.xxhash64(document)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), document, F.lit(","), mark.cast("string"), F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    trimmed = F.trim(raw, F.lit(JSON_SPACE))
+    trimmed = F.trim(document, F.lit(JSON_SPACE))
     # A valid first element whose text starts with a brace is an object; this
     # avoids building the schema of every post just to learn its type.
     single = ((F.try_variant_get(wrapped, "$[1]", "bigint") == mark)
               & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-              & trimmed.startswith("{") & trimmed.endswith("}"))
-    return F.when(single, first)
+              & trimmed.startswith("{") & trimmed.endswith("}")
+              & (F.size(F.array_distinct(keys)) == F.size(keys)))
+    return rows.withColumn(out, F.when(single, first))
 
 
 def node(parsed: Column, path: str) -> Column:

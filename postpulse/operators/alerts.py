@@ -19,7 +19,7 @@ from postpulse.functions.text import strip_white
 def parse_recipes(records: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``title`` (JSON string, else null) and ``calories`` (usable
     integer, else null) to decoded records."""
-    parsed = records.withColumn("_r", J.parse_single_object(F.col(text_col)))
+    parsed = J.with_single_object(records, text_col, "_r")
     r = F.col("_r")
     k = J.kind(r, "$.calories")
     as_string = strip_white(F.try_variant_get(r, "$.calories", "string"))

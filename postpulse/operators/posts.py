@@ -30,7 +30,7 @@ PARSED = "_post"
 def classify(lines: DataFrame) -> DataFrame:
     """Add ``_post`` (the parsed object as VARIANT, null unless the line is
     exactly one object) and ``status`` to raw feed lines."""
-    parsed = lines.withColumn(PARSED, J.parse_single_object(F.col("value")))
+    parsed = J.with_single_object(lines, "value", PARSED)
     p = F.col(PARSED)
     status = (F.when(p.isNull(), F.lit(MALFORMED))
               .when(J.kind(p, "$.text") == "STRING", F.lit(ACCEPTED))

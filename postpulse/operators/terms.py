@@ -1,21 +1,19 @@
 """Tracked keywords: case-insensitive substring matching of post texts.
 
-The tracked list of a subscription is small by nature (a feed subscription
-takes at most a few hundred terms), so it is read once, checked against
-``max_terms``, and inlined into the plan as an array literal; matching then
-runs inside whole-stage code generation with no join and no shuffle. Lists
-beyond the bound are refused rather than broadcast unchecked.
+The tracked list belongs to a subscription and doesn't grow with the feed. It is
+read once and put into the plan as one constant, so matching needs no join and
+no shuffle.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import strip_white
 
-MAX_TERMS = 10_000
-
 # Capitals whose full lower-case form depends on the neighbours or has two
 # characters, with their simple lower-case form: sigma, and i with a dot.
 SIMPLE = str.maketrans("\u03a3\u0130", "\u03c3i")
@@ -26,26 +24,26 @@ def lower(text: Column) -> Column:
     return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))
 
 
-def tracked(terms: DataFrame, term_col: str = "term", max_terms: int = MAX_TERMS) -> list[str]:
+def tracked(terms: DataFrame, term_col: str = "term") -> list[str]:
     """Distinct tracked terms, trimmed of surrounding white space, empty ones
     dropped; terms that differ only in case stay apart."""
     cleaned = terms.select(strip_white(F.col(term_col)).alias("t")).where(F.length("t") > 0).distinct()
-    rows = cleaned.limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"more than {max_terms} tracked terms")
-    return sorted(r["t"] for r in rows)
+    return sorted(r["t"] for r in cleaned.collect())
+
+
+def _found(text: Column, terms: list[str]) -> Column:
+    """The terms in a text, each with its lower-case form ``low``."""
+    listed = json.dumps([{"term": t, "low": t.translate(SIMPLE).lower()} for t in terms])
+    known = F.from_json(F.lit(listed), "array<struct<term string, low string>>")
+    # The text becomes an array of one, so that it is lower-cased once, not per term.
+    return F.flatten(F.transform(F.array(lower(text)), lambda low: F.filter(known, lambda t: F.instr(low, t["low"]) > 0)))
 
 
 def matching(text: Column, terms: list[str]) -> Column:
     """The terms (as given) whose lower-case form occurs in the lower-cased text."""
-    arr = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
-    low = lower(text)
-    return F.filter(arr, lambda t: F.instr(low, lower(t)) > 0)
+    return _found(text, terms)["term"]
 
 
 def distinct_lower_matches(text: Column, terms: list[str]) -> Column:
     """How many distinct lower-cased terms occur in the lower-cased text."""
-    lowered = sorted({t.translate(SIMPLE).lower() for t in terms})
-    arr = F.array(*[F.lit(t) for t in lowered]) if lowered else F.array().cast("array<string>")
-    low = lower(text)
-    return F.size(F.filter(arr, lambda t: F.instr(low, t) > 0))
+    return F.size(F.array_distinct(_found(text, terms)["low"]))

@@ -199,7 +199,7 @@ def keyword_filter(spark: SparkSession, root: str) -> DataFrame:
     words = terms.tracked(tables.track_terms(spark, root))
     p = posts.accepted(_lines(spark, root), ["text"])
     n = terms.distinct_lower_matches(F.col("text"), words)
-    return p.select("line_no", n.alias("n_terms")).where(F.col("n_terms") > 0)
+    return p.select("line_no", n.cast("bigint").alias("n_terms")).where(F.col("n_terms") > 0)
 
 
 def keyword_topic_router(spark: SparkSession, root: str) -> DataFrame:

@@ -164,13 +164,14 @@ def csv_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def relay_ingest_lines(spark: SparkSession, root: str) -> DataFrame:
     """The relay: accepted posts are archived to CSV, rejects quarantined, and
-    every text written as lines to a text folder (n breaks give n+1 lines);
-    returns the line records, keyed by their source line."""
+    every archived text written as lines to a text folder (n breaks give n+1
+    lines); returns the lines read back from it, keyed by their source line."""
     folder = run_folder(spark, "relay_ingest_lines")
-    jobs.ingest(spark, streams.feed_stream(spark, root), folder, relay_lines=True)
-    texts = posts.accepted(tables.feed_lines(spark, root), ["text"])
-    return tokens.line_pieces(texts, "text", keep=["line_no"], out="value", pos="piece") \
-        .select("line_no", "piece", "value")
+    jobs.ingest(spark, streams.feed_stream(spark, root), folder)
+    pieces = tokens.line_pieces(archive.read_archive(spark, f"{folder}/archive"), "text", keep=["line_no"], out="text",
+                                pos="place")
+    lines = line_sink.write_and_read(pieces, ["line_no", "place"], f"{folder}/lines")
+    return lines.select("line_no", F.col("place").alias("piece"), "value")
 
 
 def line_sink_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -252,6 +253,18 @@ def sliding_record_counts(spark: SparkSession, root: str, length_seconds: int =
     return topic.sliding_sums(table.read(), length_seconds, slide_seconds)
 
 
+def hashtag_spike_alerts(spark: SparkSession, root: str, threshold: int = 10, window_seconds: int = 600,
+                         delay_seconds: int = 43_200) -> DataFrame:
+    """Hashtags that occur at least ``threshold`` times in a tumbling window of
+    message time, from the topic as a stream. Each alert is raised once, when its
+    window has been over for ``delay_seconds``; returns all spikes with their final
+    counts, those of windows still open at the end of the input included."""
+    counted, _ = jobs.spike_alerts(
+        spark, jobs.topic_texts(spark, root), lambda batch: topic.hashtag_counts_per_window(batch, window_seconds, "window_start"),
+        run_folder(spark, "hashtag_spike_alerts"), threshold, window_seconds + delay_seconds)
+    return counted.read().where(F.col("n") >= threshold)
+
+
 def hashtags_sql_view(spark: SparkSession, root: str,
                       statement: str = counts.TOP_FROM_VIEW_SQL.format(view="hashtags", k=K)) -> DataFrame:
     """Keep the running hashtag totals as the SQL table ``hashtags`` (hashtag,

@@ -139,12 +139,6 @@ def hashtag_counts_per_window(msgs: DataFrame, seconds: int, start_col: str) ->
         .agg(F.count(F.lit(1)).alias("n"))
 
 
-def hashtag_spike_alerts(spark: SparkSession, root: str, threshold: int = 10, window_seconds: int = 600) -> DataFrame:
-    """Hashtags occurring at least ``threshold`` times in a tumbling window."""
-    c = hashtag_counts_per_window(texts(spark, root), window_seconds, "window_start")
-    return c.where(F.col("n") >= threshold)
-
-
 def trending_hashtags(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Per hour, the ``k`` hashtags whose occurrences grew most over the
     previous hour (ties: more occurrences, then hashtag)."""
@@ -243,16 +237,16 @@ def leaderboard_snapshots(spark: SparkSession, root: str, k: int = 10, bucket_se
                         "rank", "hashtag", "hashtag_count")
 
 
-def hashtag_topic_clusters(spark: SparkSession, root: str, min_pairs: int = 5, min_lift: float = 5.0) -> DataFrame:
+def hashtag_topic_clusters(spark: SparkSession, root: str, min_lift: float = 5.0) -> DataFrame:
     """Topics of hashtags for the dashboard: connected components of the
     graph linking hashtags that co-occur in messages well beyond chance. One
     row per clustered hashtag: hashtag, topic (the smallest hashtag of its
     topic), topic_size, n_records (messages carrying the hashtag)."""
     sets = materialize(hashtag_sets(texts(spark, root)))
-    per_tag = sets.select(F.explode("tags").alias("hashtag")).groupBy("hashtag") \
-        .agg(F.count(F.lit(1)).alias("n_records"))
+    per_tag = materialize(sets.select(F.explode("tags").alias("hashtag")).groupBy("hashtag")
+                          .agg(F.count(F.lit(1)).alias("n_records")))
     n_messages = sets.agg(F.count(F.lit(1)).alias("n"))
-    edges = clusters.strong_edges(pairs_of_sets(sets), per_tag, n_messages, min_pairs, min_lift)
+    edges = clusters.strong_edges(pairs_of_sets(sets), per_tag, n_messages, min_lift)
     comp = clusters.components(edges)
     sizes = comp.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_size"))
     return comp.join(sizes, "topic").join(per_tag, "hashtag").select("hashtag", "topic", "topic_size", "n_records")

@@ -86,27 +86,6 @@ def running_totals(spark: SparkSession, keyed: DataFrame, key: str, count_col: s
     return q, table, board
 
 
-def per_batch_error_counts(spark: SparkSession, logs: DataFrame, folder: str, batch_seconds: int = 10,
-                           delay: str = "1 minute", console: bool = True) -> StreamingQuery:
-    """Error-field counts per arrival batch interval, emitted once the
-    watermark passes the interval; nothing carries over between intervals."""
-    fields = tokens.error_fields(logs.withWatermark("arrived_at", delay), keep=["arrived_at"], out="field",
-                                 prefilter=False)
-    agg = (fields.groupBy(F.window("arrived_at", f"{batch_seconds} seconds"), "field")
-           .agg(F.count(F.lit(1)).alias("field_count"))
-           .select(F.col("window.start").alias("batch_start"), "field", "field_count"))
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.count()
-        files.write_batch(batch, f"{folder}/counts/batch_id={batch_id}")
-        if console:
-            batch.orderBy("batch_start", F.col("field_count").desc(), "field").show(10, truncate=False)
-        batch.unpersist()
-
-    return runner.run_to_end(agg, f"{folder}/checkpoint", output_mode="append", batch_fn=emit)
-
-
 def to_files(df: DataFrame, folder: str, fmt: str = "parquet") -> StreamingQuery:
     """Append a stream to a file sink (exactly-once through the sink's log)."""
     return runner.run_to_end(df, f"{folder}/checkpoint", output_mode="append", sink=fmt, path=f"{folder}/out")
@@ -245,25 +224,6 @@ def hourly_hashtag_counts(created_posts: DataFrame) -> DataFrame:
             .select(F.col("window.start").alias("window_start"), "hashtag", "n"))
 
 
-def spike_alerts(texts: DataFrame, threshold: int = 10, delay: str = "12 hours",
-                 window_seconds: int = 600) -> DataFrame:
-    """Each (window, hashtag) alert once, when its window closes under the
-    watermark (append mode)."""
-    tags = tokens.hashtags(texts.withWatermark("timestamp", delay), "text", keep=["timestamp"], prefilter=False)
-    return (tags.groupBy(F.window("timestamp", f"{window_seconds} seconds"), "hashtag")
-            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= threshold)
-            .select(F.col("window.start").alias("window_start"), "hashtag", "n"))
-
-
-def sliding_counts(records: DataFrame, delay: str = "12 hours", length: int = 10, slide: int = 2) -> DataFrame:
-    return (records.withWatermark("timestamp", delay)
-            .groupBy(F.window("timestamp", f"{length} seconds", f"{slide} seconds"))
-            .agg(F.count(F.lit(1)).alias("n_records"))
-            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "n_records"))
-
-
-
 WEIGHTED_IDS = StructType([
     StructField("key", StringType()),
     StructField("total_weight", LongType()),
@@ -329,12 +289,14 @@ def first_alerts(spark: SparkSession, recipe_records: DataFrame, folder: str, th
 
 
 def summed_counts(spark: SparkSession, stream: DataFrame, counted: Callable[[DataFrame], DataFrame], schema: str,
-                  folder: str, console: bool = False) -> MergeTable:
+                  folder: str, console: bool = False,
+                  after: Callable[[DataFrame, int], None] | None = None) -> MergeTable:
     """Counts over a stream, exact however late a row arrives and however the
     input is cut: every micro-batch adds its own counts to a keyed table.
 
     ``counted`` counts one batch; the last column of ``schema`` is the count,
-    the others are its keys. ``console`` prints each batch's first counts."""
+    the others are its keys. ``console`` prints each batch's first counts;
+    ``after`` is called with the counts so far and the batch's number."""
     fields = StructType.fromDDL(schema)
     *keys, count = fields.names
     table = MergeTable(spark, f"{folder}/counts", fields, lambda df: df.groupBy(*keys).agg(F.sum(count).alias(count)))
@@ -345,11 +307,34 @@ def summed_counts(spark: SparkSession, stream: DataFrame, counted: Callable[[Dat
         if console:
             found.orderBy(*keys).show(10, truncate=False)
         found.unpersist()
+        if after:
+            after(table.read(), batch_id)
 
     runner.run_to_end(stream, f"{folder}/checkpoint", output_mode="append", batch_fn=add)
     return table
 
 
+def spike_alerts(spark: SparkSession, texts: DataFrame, counted: Callable[[DataFrame], DataFrame], folder: str,
+                 threshold: int, closes_after: int) -> tuple[MergeTable, MergeTable]:
+    """Counts per window (window_start, hashtag, n) and the alerts raised from them.
+
+    An alert is raised once, in the first batch after which its count has reached
+    ``threshold`` and a window has begun that starts ``closes_after`` seconds after
+    its own. Later rows still count, and may raise an alert that was not due before."""
+    schema = "window_start timestamp, hashtag string, n bigint"
+    keys = ["window_start", "hashtag"]
+    raised = MergeTable(spark, f"{folder}/alerts", StructType.fromDDL(schema),
+                        lambda df: df.groupBy(*keys).agg(F.min("n").alias("n")))
+
+    def alert(counts: DataFrame, batch_id: int) -> None:
+        newest = counts.agg(F.max("window_start")).first()[0]
+        closed = F.col("window_start") + F.make_dt_interval(secs=F.lit(closes_after)) <= F.lit(newest)
+        due = counts.where((F.col("n") >= threshold) & closed)
+        raised.merge(due.join(raised.read().select(*keys), keys, "left_anti"), batch_id, reduced=True)
+
+    return summed_counts(spark, texts, counted, schema, folder, after=alert), raised
+
+
 def distinct_records(records: DataFrame, delay: str | None = None) -> DataFrame:
     """A topic's record keys and times, each record once. With ``delay`` the
     state forgets keys that the watermark has passed by it, and records later

@@ -4,10 +4,12 @@ answers or held-out accuracy."""
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
 
+from postpulse import schemas
 from postpulse.operators import clusters
 from postpulse.plans import feed, recipes, topic
 from tests.helpers import duck
@@ -80,3 +82,16 @@ def test_topic_clusters_are_components_of_strong_edges(spark, data_dir):
     assert rows
     sizes = collections.Counter(r["topic"] for r in rows)
     assert all(r["topic_size"] == sizes[r["topic"]] and r["topic"] <= r["hashtag"] for r in rows)
+
+
+def test_topics_of_made_up_messages(spark, tmp_path):
+    # #sun, #sea and #sand go together, #rust and #spark too; #hub is everywhere,
+    # and the last two tags met once by chance.
+    texts = (["#sun #sea #hub"] * 20 + ["#sea #sand #hub"] * 20 + ["#rust #spark #hub"] * 20
+             + [f"#hub #t{i}" for i in range(300)] + ["#once #only"])
+    when = dt.datetime(2026, 3, 2)
+    rows = [(None, text.encode(), "tweetData", 0, i, when, 0) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, schemas.KAFKA_RECORD).write.parquet(f"{tmp_path}/text_messages.parquet")
+    got = sorted(map(tuple, topic.hashtag_topic_clusters(spark, str(tmp_path)).collect()))
+    assert got == [("#rust", "#rust", 2, 20), ("#sand", "#sand", 3, 20), ("#sea", "#sand", 3, 40),
+                   ("#spark", "#rust", 2, 20), ("#sun", "#sand", 3, 20)]

@@ -26,9 +26,10 @@ def test_hourly_counts_do_not_depend_on_batches(spark, sf001, tmp_path):
 
 def test_only_a_whole_document_is_one_object(spark):
     cases = {'{"a":1}': True, ' {"a":1}\n': True, '{"a":1}]{}': False, '{"a":1}],[{}': False, '{"a":1},{}': False,
-             '{"a":1},0],[{}': False, '{"a":1} {}': False, '[{}]': False}
+             '{"a":1},0],[{}': False, '{"a":1} {}': False, '[{}]': False, '{}': True, '': False,
+             '{"t":"x","a":{"b":1,"b":2}}': True, '{"a":1,"a":2}': False, '{"a":1,"\\u0061":2}': False}
     rows = spark.createDataFrame([(x,) for x in cases], "raw string")
-    got = rows.select("raw", J.parse_single_object(F.col("raw")).isNotNull().alias("ok")).collect()
+    got = J.with_single_object(rows, "raw", "object").select("raw", F.col("object").isNotNull().alias("ok")).collect()
     assert {r.raw: r.ok for r in got} == cases
 
 

@@ -19,7 +19,7 @@ CASES = {
     "peek_totals": (topic.peek_totals, topic_sql.FIRST_HASHTAGS_SQL),
     "hashtag_first_seen": (topic.hashtag_first_seen, topic_sql.HASHTAG_FIRST_SEEN_SQL),
     "hashtag_cooccurrence": (topic.hashtag_cooccurrence, topic_sql.HASHTAG_PAIRS_SQL),
-    "hashtag_spike_alerts": (topic.hashtag_spike_alerts, topic_sql.HASHTAG_SPIKES_SQL),
+    "hashtag_spike_alerts": (streams.hashtag_spike_alerts, topic_sql.HASHTAG_SPIKES_SQL),
     "trending_hashtags": (topic.trending_hashtags, topic_sql.TRENDING_HASHTAGS_SQL),
     "sliding_record_counts": (topic.sliding_record_counts, topic_sql.SLIDING_RECORD_COUNTS_SQL),
     "retweeted_handles": (topic.retweeted_handles, topic_sql.RETWEETED_HANDLES_SQL),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.operators import tokens
+from postpulse.plans import streams as plans
+from postpulse.plans import topic
 from postpulse.sources import streams
 from postpulse.sources.topics import decode_records
 from postpulse.streaming import jobs
@@ -55,16 +57,11 @@ def test_leaderboard_after_each_batch_and_restart(spark, tmp_path):
 
 
 def test_error_counts_reset_per_batch(spark, tmp_path):
-    landing = tmp_path / "logs"
     rows = [(1, T0 + dt.timedelta(seconds=1), "ERROR,ok, ERROR,error,ERROR"),
             (2, T0 + dt.timedelta(seconds=12), "ERROR"),
             (3, T0 + dt.timedelta(minutes=5), "late,INFO")]
-    spark.createDataFrame(rows, schemas.LOG_RECORD).coalesce(1).write.parquet(str(landing))
-    folder = str(tmp_path / "job")
-    jobs.per_batch_error_counts(spark, streams.parquet_stream(spark, str(landing), schemas.LOG_RECORD), folder,
-                                delay="0 seconds", console=False)
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/counts").select(
-        "batch_start", "field", "field_count").collect())
+    spark.createDataFrame(rows, schemas.LOG_RECORD).write.parquet(f"{tmp_path}/log_records.parquet")
+    got = sorted(map(tuple, plans.error_counts_per_batch(spark, str(tmp_path)).collect()))
     assert got == [(T0, " ERROR", 1), (T0, "ERROR", 2), (T0 + dt.timedelta(seconds=10), "ERROR", 1)]
 
 
@@ -79,28 +76,28 @@ def test_dedup_stream_keeps_every_id_once(spark, tmp_path):
     assert got == [1, 2]
 
 
-def _texts_stream(spark, tmp_path, rows):
-    folder = str(tmp_path / "texts")
-    spark.createDataFrame(rows, "timestamp timestamp, text string").coalesce(1).write.parquet(folder)
-    return streams.parquet_stream(spark, folder, spark.read.parquet(folder).schema)
-
-
-def test_spike_alerts_emit_closed_windows_once(spark, tmp_path):
-    s = dt.timedelta(seconds=1)
-    rows = [(T0 + i * s, "#x go") for i in range(10)] + [(T0 + i * s, "#y") for i in range(3)] \
-        + [(T0 + 20 * 60 * s, "no tags here")]
-    folder = str(tmp_path / "job")
-    jobs.to_files(jobs.spike_alerts(_texts_stream(spark, tmp_path, rows), threshold=10, delay="0 seconds"), folder)
-    got = [tuple(r) for r in spark.read.parquet(f"{folder}/out").select("window_start", "hashtag", "n").collect()]
-    assert got == [(T0, "#x", 10)]
+def test_spike_alerts_are_raised_once_as_windows_close(spark, tmp_path):
+    minute = dt.timedelta(minutes=1)
+    # Made-up messages, one file a batch. The last batch brings a late one for
+    # each tag: #x has been announced, #y only now reaches the threshold.
+    batches = [[(T0, "#x #y #x #y #x")], [(T0 + 9 * minute, "#z #z #z")], [(T0 + 10 * minute, "none #n")],
+               [(T0 + minute, "#x #y")]]
+    folder = tmp_path / "texts"
+    for batch in batches:
+        spark.createDataFrame(batch, "timestamp timestamp, text string").coalesce(1).write.mode("append").parquet(str(folder))
+    texts = streams.parquet_stream(spark, str(folder), spark.read.parquet(str(folder)).schema, max_files=1)
+    counted, raised = jobs.spike_alerts(spark, texts, lambda b: topic.hashtag_counts_per_window(b, 600, "window_start"),
+                                        str(tmp_path / "job"), 3, 600)
+    rows = lambda table: sorted((r.hashtag, r.window_start, r.n) for r in table.read().collect())
+    assert rows(raised) == [("#x", T0, 3), ("#y", T0, 3), ("#z", T0, 3)]
+    assert rows(counted) == [("#n", T0 + 10 * minute, 1), ("#x", T0, 4), ("#y", T0, 3), ("#z", T0, 3)]
 
 
 def test_sliding_counts_cover_five_windows(spark, tmp_path):
     s = dt.timedelta(seconds=1)
-    rows = [(T0 + 11 * s, "a"), (T0 + 13 * s, "b"), (T0 + 100 * s, "c")]
-    folder = str(tmp_path / "job")
-    jobs.to_files(jobs.sliding_counts(_texts_stream(spark, tmp_path, rows), delay="0 seconds"), folder)
-    got = sorted((r["window_start"], r["n_records"]) for r in spark.read.parquet(f"{folder}/out").collect()
+    rows = [(None, b"a", "tweetData", 0, i, T0 + after * s, 0) for i, after in enumerate([11, 13, 100])]
+    spark.createDataFrame(rows, schemas.KAFKA_RECORD).write.parquet(f"{tmp_path}/text_messages.parquet")
+    got = sorted((r["window_start"], r["n_records"]) for r in plans.sliding_record_counts(spark, str(tmp_path)).collect()
                  if r["window_start"] < T0 + 50 * s)
     assert got == [(T0 + k * s, n) for k, n in [(2, 1), (4, 2), (6, 2), (8, 2), (10, 2), (12, 1)]]
 
