@@ -104,6 +104,8 @@ def test_keyword_jobs(spark, root):
     check(feed.keyword_filter(spark, root), [r for r in kf if r[1] > 0], ["line_no", "n_terms"])
     routed = [(n, t, v) for n, _, v, o in acc for t in terms if t.lower() in o["text"].lower()]
     check(feed.keyword_topic_router(spark, root), routed, ["line_no", "topic", "value"])
+    check(feed.keyword_topic_records(spark, root), [(n, t, None, v.encode()) for n, t, v in routed],
+          ["line_no", "topic", "key", "value"])
 
 
 def test_id_keyed_counts(spark, root):

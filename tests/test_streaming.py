@@ -102,6 +102,13 @@ def test_sliding_counts_cover_five_windows(spark, tmp_path):
     assert got == [(T0 + k * s, n) for k, n in [(2, 1), (4, 2), (6, 2), (8, 2), (10, 2), (12, 1)]]
 
 
+def test_preview_shows_the_first_records(spark, tmp_path):
+    rows = [(None, b"text %d" % i, "tweetData", i % 2, i, T0, 0) for i in range(8)]
+    spark.createDataFrame(rows + rows[:3], schemas.KAFKA_RECORD).write.parquet(f"{tmp_path}/text_messages.parquet")
+    got = sorted((r.partition, r.offset, r.text) for r in plans.console_preview(spark, str(tmp_path), rows=5).collect())
+    assert got == [(0, 0, "text 0"), (0, 2, "text 2"), (0, 4, "text 4"), (0, 6, "text 6"), (1, 1, "text 1")]
+
+
 def test_bounded_dedup_matches_exact_totals(spark, sf001, tmp_path):
     from postpulse.plans import topic_sql
     from tests.helpers import assert_same
