@@ -14,6 +14,7 @@ each slice in a task of its own, and only the k best per meeting go on.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,25 +56,26 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
 
 def _grouped(vectors: DataFrame, scale: int, size: int) -> DataFrame:
     """Rows (part, ids, data): up to ``size`` neighbouring vectors each, their
-    components times ``scale`` rounded down, shorter ones padded with zeros."""
-    def pack(ids, data):
+    components times ``scale`` rounded down, shorter ones padded with zeros.
+    ``part`` is unique: the task's number and the row's place in the task."""
+    def pack(part, ids, data):
         wide = np.zeros((len(data), max(map(len, data))), np.int64)
         for row, values in enumerate(data):
             wide[row, :len(values)] = np.floor(scale * np.array(values, np.float64))
-        return [[ids[0]], [np.array(ids, np.int64).tobytes()], [wide.tobytes()]]
+        return [[part], [np.array(ids, np.int64).tobytes()], [wide.tobytes()]]
 
     def run(batches):
-        ids, data = [], []
+        ids, data, part = [], [], TaskContext.get().partitionId() << 32
         for more_ids, more_data in batches:
             ids, data = ids + more_ids, data + more_data
             while len(ids) >= size:
-                yield pack(ids[:size], data[:size])
-                ids, data = ids[size:], data[size:]
+                yield pack(part, ids[:size], data[:size])
+                ids, data, part = ids[size:], data[size:], part + 1
         if ids:
-            yield pack(ids, data)
+            yield pack(part, ids, data)
 
     return map_batches(vectors.repartitionByRange("id").sortWithinPartitions("id"), run,
-                       "first long, ids binary, data binary")
+                       "part long, ids binary, data binary")
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id_col: str = "vec_id",
@@ -93,12 +95,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
     pick = lambda rows: rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     slices = materialize(_grouped(pick(usable), scale, slice_size), "topk")
     groups = materialize(_grouped(pick(usable.where(is_query)), scale, group_size), "topk")
-    # Slices are numbered by their first id, and every group is sent to every number.
-    number = F.row_number().over(Window.orderBy("first", "ids"))
-    numbered = slices.withColumn("number", number)
+    # Every group is sent to every slice. Only the slices' numbers are gathered, never their vectors.
+    parts = slices.agg(F.collect_list("part").alias("parts"))
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = groups.select(F.col("ids").alias("query_ids"), F.col("data").alias("queries"),
-                         F.explode(F.sequence(F.lit(1), F.lit(max(1, slices.count())))).alias("number")).repartition(tasks)
+    sent = (groups.select(F.col("ids").alias("query_ids"), F.col("data").alias("queries")).crossJoin(F.broadcast(parts))
+            .select("query_ids", "queries", F.explode("parts").alias("part")).repartition(tasks))
 
     def run(*columns):
         out = [], [], []
@@ -113,7 +114,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
                 column.extend(values.tolist())
         return list(out)
 
-    met = numbered.join(sent, "number").select("ids", "data", "query_ids", "queries")
+    met = slices.join(sent, "part").select("ids", "data", "query_ids", "queries")
     best = map_columns(met, run, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

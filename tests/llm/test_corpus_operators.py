@@ -159,6 +159,15 @@ def test_top_k_equals_brute_force(spark):
     assert len(got) == 14 * 5
 
 
+def test_top_k_gathers_no_vectors_in_one_task(spark):
+    frame = spark.createDataFrame([(i, [float(i)]) for i in range(40)], "vec_id long, embedding array<double>")
+    found = topk.top_k(frame, F.col("vec_id") == 0, slice_size=10)
+    plan = found._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    single = [node for node in plan.split("\n\n") if "SinglePartition" in node]
+    assert single and not any("data#" in node for node in single)
+
+
 def test_language_of_held_out_texts(spark):
     docs = documents(spark, [prose(i, 30, "abcde") for i in range(60)], "x").union(
         documents(spark, [prose(i, 30, "defgh") for i in range(60)], "y").withColumn("doc_id", F.col("doc_id") + 100))
