@@ -88,6 +88,17 @@ def test_passage_in_the_middle_of_a_line_is_removed_once(spark):
     assert cut.columns == docs.columns and sorted(r.doc_id for r in cut.collect()) == [0, 1, 2, 3, 4]
 
 
+def test_passage_that_starts_and_ends_inside_sentences_is_removed_whole(spark):
+    # Only the sentence in the middle is whole in both texts, and the short one before it is known from elsewhere.
+    passage = "b1 b2 b3 b4 b5 b6 b7 b8. Oh yes. C1 c2 c3 c4 c5. d1 d2 d3 d4 d5 d6 d7 d8"
+    texts = ["Oh yes.", f"x1 x2 {passage} x3 x4.", f"y1 y2 {passage} y3 y4.", "z1. C1 c2 c3 c4 c5. z2 z3."]
+    docs = documents(spark, texts)
+    rows = {r.id: r for r in passages.without_repeats(docs).collect()}
+    assert [rows[i].text for i in range(4)] == [*texts[:2], "y1 y2 y3 y4.", texts[3]]
+    assert [(span.words, span.first_id) for span in rows[2].removed] == [(23, 1)]
+    assert {r.doc_id: r.text for r in passages.cut_documents(docs).collect()} == {i: rows[i].text for i in range(4)}
+
+
 def test_text_counts():
     assert quality.text_counts(None)[:5] == (0, 0, 0, 0, 0)
     text = "a b c d e\na b c d e\né# |x\n\n"
