@@ -9,7 +9,7 @@ of that sentence, so repeats are extended word by word into the units around
 them, as far as the text around the first occurrence agrees. Repeats next to
 each other then form a span, and a span goes when it has at least ``min_words``
 words: shorter ones, such as greetings or one-word sentences, recur in
-unrelated texts.
+unrelated texts. In scripts without spaces two letters count as a word.
 """
 
 from __future__ import annotations
@@ -25,23 +25,29 @@ from pyspark.sql import functions as F
 from postpulse.llm.arrow import map_columns
 from postpulse.session import materialize
 
-# A unit ends at a line end, or after closing punctuation before white space.
-UNIT = re.compile(r"[^\n]*?(?:[.!?。！？]+(?=\s)|(?=\n)|\Z)[^\S\n]*\n?")
-WORD = re.compile(r"\S+")
+# Letters of scripts without spaces between words: Chinese and Japanese; Thai, Lao, Burmese and Khmer.
+IDEOGRAPHS = "\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+PHRASED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+SOLID = re.compile(f"[{IDEOGRAPHS}{PHRASED}]")
+# A unit ends at a line end, after closing punctuation before white space, after full-width punctuation with the
+# quotes and brackets it closes, or at a space after a Thai, Lao, Burmese or Khmer letter, which ends a phrase.
+UNIT = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)|[。！？｡]+[」』）】》”’]*|(?=\n)|\Z|(?=\s)(?<=[" + PHRASED + r"]))[^\S\n]*\n?")
+# A word, or a letter of a script without spaces, with the marks after it.
+WORD = re.compile(rf"[{IDEOGRAPHS}{PHRASED}][^\s\w{IDEOGRAPHS}]*|[^\s{IDEOGRAPHS}{PHRASED}]+")
 SPACE_AFTER = re.compile(r"[^\S\n]*\n?")
 
 
 def units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per unit with a word: (id, position, start, end, words, digest);
+    """One row per unit with a word: (id, position, start, end, digest);
     start and end are offsets in code points, white space after it included."""
     def run(ids, texts):
-        out = [], [], [], [], [], []
+        out = [], [], [], [], []
         for id_, text in zip(ids, texts):
             position = 0
             for found in UNIT.finditer(text or ""):
                 words = found[0].lower().split()
                 if words:
-                    row = (id_, position, found.start(), found.end(), len(words),
+                    row = (id_, position, found.start(), found.end(),
                            xxhash.xxh128_digest(" ".join(words).encode()))
                     for column, value in zip(out, row):
                         column.append(value)
@@ -50,7 +56,7 @@ def units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = source.schema["id"].dataType.simpleString()
-    return map_columns(source, run, f"id {kind}, position int, start int, end int, words int, digest binary")
+    return map_columns(source, run, f"id {kind}, position int, start int, end int, digest binary")
 
 
 def _surroundings(ids, texts, places):
@@ -146,7 +152,8 @@ def spans(text: str, found: list[dict], min_words: int) -> list[dict]:
         out[-1]["longest"] = min(out[-1]["longest"], (start - end, first_id))
     for span in out:
         span["first_id"] = span.pop("longest")[1]
-        span["words"] = bisect_left(starts, span["end"]) - bisect_left(starts, span["start"])
+        words = WORD.findall(text, span["start"], span["end"])
+        span["words"] = len(words) - sum(map(bool, map(SOLID.match, words))) // 2
     return [span for span in out if span["words"] >= min_words]
 
 

@@ -99,6 +99,17 @@ def test_passage_that_starts_and_ends_inside_sentences_is_removed_whole(spark):
     assert {r.doc_id: r.text for r in passages.cut_documents(docs).collect()} == {i: rows[i].text for i in range(4)}
 
 
+@pytest.mark.parametrize("letters, stop", [("天地玄黄宇宙洪荒日月盈昃", "。"), ("กขคงจฉชซณดตถ", " ")])
+def test_passage_in_a_script_without_spaces_is_removed(spark, letters, stop):
+    rng = random.Random(5)
+    made = lambda ends="": ends + "".join(rng.choices(letters, k=30 - 2 * len(ends))) + ends + stop
+    shared = made() + made() + made()
+    texts = [made(letters[i]) + shared + made(letters[i]) for i in range(2)] + [made()]
+    rows = {r.id: r for r in passages.without_repeats(documents(spark, texts)).collect()}
+    assert [rows[i].text for i in range(3)] == [texts[0], texts[1].replace(shared, ""), texts[2]]
+    assert rows[1].removed[0].words == 45
+
+
 def test_text_counts():
     assert quality.text_counts(None)[:5] == (0, 0, 0, 0, 0)
     text = "a b c d e\na b c d e\né# |x\n\n"
