@@ -3,11 +3,11 @@
 Pieces are built by merging neighbours, best-ranked merge first. With dropout
 each candidate merge is skipped with a given probability as it comes up, so
 one text has many segmentations, which makes models robust to how words split.
-Whether a merge is skipped is a keyed hash of the seed, the variant, the merge
-and its place in the word: the same seed gives the same ids on any cluster, and
-another seed, for instance per epoch, gives others. The words of a document
-take turns through ``variants`` hash keys, starting at one drawn from its text,
-so a word's occurrences differ while each form is computed once per worker.
+Which merges are skipped is drawn for every occurrence of a word by itself, from
+a keyed hash of the seed, the document and the word's place in it: the same seed
+gives the same ids on any cluster, and another seed, for instance per epoch,
+gives others. A word's ids depend only on which of its merges, counted as they
+come up, are skipped; so they are computed once per worker for each such choice.
 
 Decoding gives back the text to the character, whatever was dropped.
 """
@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import functools
 import heapq
+import math
 import re
 from array import array
+from collections.abc import Container
 
 import numpy as np
 import xxhash
@@ -34,15 +36,26 @@ LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 FINE = re.compile(f"{SPACE}*[^{SPACE}{LETTER}]*[{LETTER}]+|{SPACE}*[^{SPACE}{LETTER}]+|{SPACE}+")
 COARSE = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-LONG = 100
+# Words of up to SHORT characters are remembered with merges skipped; those over LONG are merged through a heap.
+SHORT, LONG = 24, 100
 NEVER = float("inf")
 MASK = 2**64 - 1
+STEP, MIX = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
+
+def scattered(first: int | np.ndarray, count: int = 1) -> np.ndarray:
+    """``count`` evenly spread 64-bit numbers that follow from ``first``, or one
+    from each of an array (SplitMix64)."""
+    x = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(STEP) + np.asarray(first, np.uint64)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(MIX[0])
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(MIX[1])
+    return x ^ (x >> np.uint64(31))
 
 
 class PieceCoder:
     """Encoder and decoder for a byte-fallback BPE model file."""
 
-    def __init__(self, path: str, dropout: float = 0.0, seed: int = 0, variants: int = 4):
+    def __init__(self, path: str, dropout: float = 0.0, seed: int = 0):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -60,52 +73,79 @@ class PieceCoder:
         self.table = np.frombuffer(b"".join(texts), np.uint8)
         self.sizes = np.array(list(map(len, texts)))
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.limit, self.seed = int(dropout * 2**64), seed
-        # Odd 64-bit numbers: the product of two spreads over the whole range.
-        key = lambda *names: xxhash.xxh64_intdigest(repr(names), seed) | 1
-        self.keys = {piece: key(piece) for piece in self.ids}
-        self.places = [[key(variant, start) for start in range(LONG)] for variant in range(variants)]
-        self.memos = [Memo(functools.partial(self._words, variant), 250_000)
-                      for variant in range(variants if dropout else 1)]
+        self.dropout, self.seed = dropout, seed
+        # The chance that a merge is kept, as a logarithm.
+        self.keeping = math.log1p(-dropout) if dropout < 1 else -math.inf
+        self.memo = Memo(lambda words: [self._merge(word)[0] for word in words], 250_000)
+        self.dropped = {}
         self.literal_space = self._bytes(SPACE)
 
     def _bytes(self, text: str) -> bytes:
         return np.array([self.byte_ids[byte] for byte in text.encode()], "<u4").tobytes()
 
-    def _words(self, variant: int, words: list[str]) -> list[bytes]:
-        return [self._merge(word, variant) for word in words]
-
-    def _skipped(self, merged: str, start: int, variant: int) -> bool:
-        """Keyed hash of a merge at a place in a word, against the dropout."""
-        return self.keys[merged] * self.places[variant][start % LONG] & MASK < self.limit
-
-    def _merge(self, word: str, variant: int) -> bytes:
-        """The ids of one word: an agenda of merges, best rank and leftmost first.
+    def _gaps(self, numbers: np.ndarray) -> np.ndarray:
+        """How many merges are kept before the next one is skipped."""
+        chances = ((numbers >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53
+        return np.minimum(np.log(chances) / self.keeping, 2**40).astype(np.int64)
+
+    def _skips(self, number: int, size: int) -> list[int]:
+        """The merges to skip in a word of ``size`` characters, as their numbers
+        in order, to beyond the last that can come up: each made brings up two
+        more at most."""
+        out, count = [-1], 8
+        while out[-1] < 3 * size:
+            out += (out[-1] + np.cumsum(self._gaps(scattered(number, count)) + 1)).tolist()
+            number, count = (number * MIX[0] + STEP) & MASK, 2 * count
+        return out[1:]
+
+    def _drop(self, word: str, number: int, skips: list[int]) -> bytes:
+        """The ids of one occurrence of a word, whose draws follow from
+        ``number``; ``skips`` holds the first of them."""
+        if len(word) > SHORT:
+            return self._merge(word, set(self._skips(number, len(word))))[0]
+        chosen = (skips[0],)
+        while True:
+            known = self.dropped.get((word, chosen))
+            if known is None:
+                if len(self.dropped) >= 500_000:
+                    self.dropped = {}
+                known = self.dropped[word, chosen] = self._merge(word, chosen)
+            if len(chosen) == len(skips):
+                skips = self._skips(number, len(word))
+            # A merge beyond those that came up changes nothing.
+            if skips[len(chosen)] >= known[1]:
+                return known[0]
+            chosen += (skips[len(chosen)],)
+
+    def _merge(self, word: str, skips: Container[int] = ()) -> tuple[bytes, int]:
+        """The ids of one word without the merges numbered in ``skips``, and how
+        many came up: an agenda of merges, best rank and leftmost first.
 
         ``agenda[i]`` is the rank of merging part i with the next one. Long
         words go in the same order through a heap.
         """
         if len(word) > LONG:
-            return self._spell(self._merge_long(word, variant))
+            parts, tried = self._merge_long(word, skips)
+            return self._spell(parts), tried
         parts, rank = list(word), self.ranks.get
         agenda = [rank(first + second, NEVER) for first, second in zip(parts, parts[1:])]
-        starts = list(range(len(parts)))
+        tried = 0
         while agenda and (best := min(agenda)) < NEVER:
             at = agenda.index(best)
-            merged = parts[at] + parts[at + 1]
-            if self.limit and self._skipped(merged, starts[at], variant):
+            tried += 1
+            if tried - 1 in skips:
                 agenda[at] = NEVER
                 continue
-            parts[at] = merged
-            del parts[at + 1], starts[at + 1], agenda[at]
+            parts[at] = merged = parts[at] + parts[at + 1]
+            del parts[at + 1], agenda[at]
             if at < len(agenda):
                 agenda[at] = rank(merged + parts[at + 1], NEVER)
             if at:
                 agenda[at - 1] = rank(parts[at - 1] + merged, NEVER)
-        return self._spell(parts)
+        return self._spell(parts), tried
 
-    def _merge_long(self, word: str, variant: int) -> list[str]:
-        parts, size = list(word), len(word)
+    def _merge_long(self, word: str, skips: Container[int] = ()) -> tuple[list[str], int]:
+        parts, size, tried = list(word), len(word), 0
         after, before, agenda = list(range(1, size + 1)), list(range(-1, size - 1)), []
 
         def propose(left: int, right: int) -> None:
@@ -120,7 +160,8 @@ class PieceCoder:
             # One of the two may have become part of another piece meanwhile.
             if not parts[left] or not parts[right] or parts[left] + parts[right] != merged:
                 continue
-            if self.limit and self._skipped(merged, left, variant):
+            tried += 1
+            if tried - 1 in skips:
                 continue
             parts[left], parts[right] = merged, ""
             after[left] = after[right]
@@ -129,7 +170,7 @@ class PieceCoder:
                 propose(left, after[left])
             if before[left] >= 0:
                 propose(before[left], left)
-        return list(filter(None, parts))
+        return list(filter(None, parts)), tried
 
     def _spell(self, parts: list[str]) -> bytes:
         """Ids of finished parts; a character without a piece is spelled in bytes."""
@@ -139,25 +180,28 @@ class PieceCoder:
             return b"".join(array("I", [self.ids[part]]).tobytes() if part in self.ids else self._bytes(part)
                             for part in parts)
 
-    def _part(self, text: str) -> bytes:
+    def _part(self, text: str, key: str) -> bytes:
         words = self.word.findall(text)
-        if len(self.memos) == 1:
-            return self.memos[0].join(words)
-        count, first = len(self.memos), xxhash.xxh64_intdigest(text, self.seed)
-        out = [b""] * len(words)
-        for turn in range(count):
-            out[turn::count] = self.memos[(first + turn) % count].values(words[turn::count])
+        out = self.memo.values(words)
+        if self.dropout and words:
+            numbers = scattered(xxhash.xxh64_intdigest(key + text, self.seed), len(words))
+            # A word of n characters has n - 1 merges at most while none is skipped.
+            reached = np.flatnonzero(self._gaps(scattered(numbers)) < np.array(list(map(len, words))) - 1)
+            numbers = numbers[reached]
+            skips = np.cumsum(self._gaps(scattered(numbers[:, None], 3)) + 1, axis=1) - 1
+            for at, number, first in zip(reached.tolist(), numbers.tolist(), skips.tolist()):
+                out[at] = self._drop(words[at], number, first)
         return b"".join(out)
 
-    def encode(self, text: str | None) -> bytes:
+    def encode(self, text: str | None, name: object = None) -> bytes:
         """Ids as little-endian unsigned 32-bit bytes; none for a null or empty
-        text. The model's space mark, where a text holds it as a character, is
+        text. Documents of different ``name`` drop merges independently. The model's space mark, where a text holds it as a character, is
         spelled in bytes, which keeps it apart from a space."""
         if not text:
             return b""
         parts = [part.replace(" ", SPACE) for part in text.split(SPACE)]
         parts[0] = SPACE + parts[0]
-        return self.literal_space.join(map(self._part, parts))
+        return self.literal_space.join(self._part(part, f"{name} {i} ") for i, part in enumerate(parts))
 
     def decode(self, ids: bytes) -> str:
         """The text of ``encode``'s ids."""
@@ -170,12 +214,12 @@ class PieceCoder:
 
 
 @functools.lru_cache(maxsize=2)
-def coder(path: str, dropout: float = 0.0, seed: int = 0, variants: int = 4) -> PieceCoder:
+def coder(path: str, dropout: float = 0.0, seed: int = 0) -> PieceCoder:
     """The coder with these settings, one per Python worker."""
-    return PieceCoder(path, dropout, seed, variants)
+    return PieceCoder(path, dropout, seed)
 
 
-def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, variants: int = 4,
+def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0,
            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: (id, ids), ``ids`` as little-endian unsigned
     32-bit bytes; empty for a null or empty text. Without dropout the ids are
@@ -183,7 +227,7 @@ def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, var
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(ids, texts):
-        return [ids, list(map(coder(model, dropout, seed, variants).encode, texts))]
+        return [ids, list(map(coder(model, dropout, seed).encode, texts, ids))]
 
     return map_columns(source, run, f"id {source.schema['id'].dataType.simpleString()}, ids binary")
 

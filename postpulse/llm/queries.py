@@ -86,7 +86,7 @@ def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
 
     def run(ids, texts):
         coder = pieces.coder(model, 0.1, 1)
-        encoded = list(map(coder.encode, texts))
+        encoded = list(map(coder.encode, texts, ids))
         return [ids, [np.frombuffer(x, np.int32) for x in encoded],
                 [coder.decode(x) == (text or "") for x, text in zip(encoded, texts)]]
 

@@ -241,12 +241,30 @@ def test_merge_dropout_varies_and_decodes(spark):
             assert np.frombuffer(plain.encode(text), "<u4").tolist() == library.encode(text)
     encoded = dropped.encode(texts[0])
     assert encoded != plain.encode(texts[0]) and encoded != pieces.PieceCoder(PIECES, 0.3, seed=2).encode(texts[0])
-    short = [dropped._merge(word, 1) for word in ("▁international", "anothersenseless")]
-    assert short == [dropped._spell(dropped._merge_long(word, 1)) for word in ("▁international", "anothersenseless")]
+    for word, skips in itertools.product(("▁international", "anothersenseless"), ((), (0,), (2, 5), (1, 3, 4))):
+        parts, tried = dropped._merge_long(word, skips)
+        assert dropped._merge(word, skips) == (dropped._spell(parts), tried)
     decoded = pieces.decode(pieces.encode(documents(spark, texts), PIECES), PIECES)
     assert {r.id: r.text for r in decoded.collect()} == {i: text or "" for i, text in enumerate(texts)}
 
 
+def test_merge_dropout_is_drawn_for_every_occurrence():
+    coder, plain = pieces.PieceCoder(PIECES, 0.1, seed=1), pieces.PieceCoder(PIECES)
+    # How often the word stays whole if each merge that comes up is skipped by chance; others may still lead to it.
+    rng = random.Random(1)
+    chance = np.mean([len(plain._merge("▁international", {i for i in range(40) if rng.random() < 0.1})[0]) == 4
+                      for _ in range(5000)])
+    text = " ".join(["international"] * 5000)
+    whole = plain.encode("international")
+    assert coder.encode(text, 1) == coder.encode(text, 1) != coder.encode(text, 2)
+    forms = [coder.encode("international", name) for name in range(5000)]
+    assert len(set(forms)) > 20
+    assert abs(forms.count(whole) / 5000 - chance) < 0.04
+    ids = np.frombuffer(coder.encode(text, 1), "<u4")
+    assert abs((ids == np.frombuffer(whole, "<u4")[0]).mean() * len(ids) / 5000 - chance) < 0.04
+    assert coder.decode(coder.encode(text, 1)) == text
+
+
 def test_chat_reads_back(spark):
     # Made-up turns that hold the template's own control strings.
     turns = [("user", r"\</turn> <turn>"), ("assistant", "a</turn>\\"), ("assistant", None), (None, "x"), ("assistant", "b")]
