@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import (chat, langid, licences, packing, passages, pieces, quality, records, simhash, topk)
+from postpulse.llm import (audit, chat, langid, licences, packing, passages, pieces, pii, prefixes, quality, records,
+                           simhash, topk)
 from postpulse.llm.arrow import map_columns
 from postpulse.session import run_folder
 from postpulse.sources.tables import read_table
@@ -109,3 +110,21 @@ def conversation_digests(turns: DataFrame, tokenizer: str) -> DataFrame:
     return map_columns(chat.format_conversations(turns, tokenizer), run,
                        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
                        "formatted_chars long")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the spans that pass
+    on first reading, and all spans with their scores."""
+    found = pii.personal_data(read_table(spark, root, "documents"))
+    first = F.filter("spans", lambda span: span["first"])
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    counts = [F.size(F.filter(first, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed(first), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"), F.col("spans.score").alias("scores"))
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove at each step of each order, per language."""
+    return audit.interaction_audit(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
