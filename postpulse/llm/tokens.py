@@ -20,6 +20,8 @@ from postpulse.llm.memo import Memo
 # may belong together with what follows it, everything up to white space.
 SPACE, LETTER = " \t-\r", "A-Za-zÀ-ÖØ-öø-ÿ"
 PART = re.compile(f"[{SPACE}]*+[^{LETTER}{SPACE}]*+[{LETTER}]++(?=[\0-\x7f]|\\Z)|[{SPACE}]*+[^{SPACE}]++|[{SPACE}]++")
+# The same without white space, for vocabularies that drop it.
+BARE = re.compile(f"[^{LETTER}{SPACE}]*+[{LETTER}]++(?=[\0-\x7f]|\\Z)|[^{SPACE}]++")
 # White space by Unicode or by Python other than the six ASCII characters.
 OTHER_SPACE = tuple(map(chr, (*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F,
                               0x205F, 0x3000)))
@@ -38,6 +40,9 @@ class TextEncoder:
         self.mark = "<|endoftext|>"
         self.mark_id = self.marked.token_to_id(self.mark)
         self.size = self.plain.get_vocab_size()
+        # Vocabularies of lower-case words without white space see " The" and "the" alike.
+        kind = self.plain.to_str()
+        self.folded = '"type":"Lowercase"' in kind and '"behavior":"Removed","invert":true' in kind
         self.memo = Memo(self._many)
 
     def whole(self, text: str) -> bytes:
@@ -61,6 +66,8 @@ class TextEncoder:
             return b""
         if any(space in text for space in OTHER_SPACE):
             return self.whole(text)
+        if self.folded and "Σ" not in text:  # its lower case depends on what follows
+            return self.memo.join(BARE.findall(text.lower()))
         return self.memo.join(PART.findall(text))
 
     def decode(self, ids: np.ndarray) -> str:
