@@ -1,8 +1,8 @@
 """Tracked keywords: case-insensitive substring matching of post texts.
 
-The tracked list belongs to a subscription and doesn't grow with the feed. It is
-read once and put into the plan as one constant, so matching needs no join and
-no shuffle.
+A short list of terms, as of one subscription, is put into the plan as a
+constant, so matching needs no join and no shuffle. Longer lists go through
+``term_index``, whose work does not grow with the number of terms.
 """
 
 from __future__ import annotations
@@ -24,11 +24,16 @@ def lower(text: Column) -> Column:
     return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))
 
 
-def tracked(terms: DataFrame, term_col: str = "term") -> list[str]:
+def cleaned(terms: DataFrame, term_col: str = "term") -> DataFrame:
     """Distinct tracked terms, trimmed of surrounding white space, empty ones
     dropped; terms that differ only in case stay apart."""
-    cleaned = terms.select(strip_white(F.col(term_col)).alias("t")).where(F.length("t") > 0).distinct()
-    return sorted(r["t"] for r in cleaned.collect())
+    return terms.select(strip_white(F.col(term_col)).alias("term")).where(F.length("term") > 0).distinct()
+
+
+def tracked(terms: DataFrame, at_most: int, term_col: str = "term") -> list[str] | None:
+    """The ``cleaned`` terms in order, or None if there are more than ``at_most``."""
+    found = cleaned(terms, term_col).limit(at_most + 1).collect()
+    return sorted(r["term"] for r in found) if len(found) <= at_most else None
 
 
 def _found(text: Column, terms: list[str]) -> Column:

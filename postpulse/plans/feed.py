@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.time import floor_to
-from postpulse.operators import counts, posts, sessions, terms, tokens
+from postpulse.operators import counts, posts, sessions, term_index, terms, tokens
 from postpulse.session import materialize, run_folder
 from postpulse.sinks import kafka
 from postpulse.sources import tables
 
 DEFAULT_LANGS = ("en",)
+LISTED = 1000  # tracked terms that a plan may hold as a constant
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -193,28 +194,39 @@ def user_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> Da
     return sessions.sessions(first, "user_id", "created", "id", gap_seconds)
 
 
-def keyword_filter(spark: SparkSession, root: str) -> DataFrame:
+def keyword_filter(spark: SparkSession, root: str, listed: int = LISTED) -> DataFrame:
     """Accepted posts containing any tracked term (case-insensitive), with the
-    number of distinct lower-cased terms that match."""
-    words = terms.tracked(tables.track_terms(spark, root))
-    p = posts.accepted(_lines(spark, root), ["text"])
+    number of distinct lower-cased terms that match. More than ``listed`` terms
+    are matched through an index."""
+    track = tables.track_terms(spark, root)
+    p, words = posts.accepted(_lines(spark, root), ["text"]), terms.tracked(track, listed)
+    if words is None:
+        found = term_index.matches(p, "text", terms.cleaned(track))
+        return found.groupBy("line_no").agg(F.count_distinct(terms.lower(F.col("term"))).alias("n_terms"))
     n = terms.distinct_lower_matches(F.col("text"), words)
     return p.select("line_no", n.cast("bigint").alias("n_terms")).where(F.col("n_terms") > 0)
 
 
-def keyword_topic_router(spark: SparkSession, root: str) -> DataFrame:
-    """Every accepted post matching a tracked term, routed to a topic named
-    after the (trimmed) term, with its raw line untouched and no key."""
-    words = terms.tracked(tables.track_terms(spark, root))
-    p = posts.accepted(_lines(spark, root), ["text"], keep=["line_no", "value"])
-    routed = p.select("line_no", "value", F.explode(terms.matching(F.col("text"), words)).alias("topic"))
-    return routed.select("line_no", "topic", "value")
-
-
-def keyword_topic_records(spark: SparkSession, root: str) -> DataFrame:
-    """The routed posts as Kafka records (topic per term, null key)."""
-    routed = keyword_topic_router(spark, root)
-    return kafka.records(routed, "line_no", "value", F.col("topic"), key=None)
+def keyword_topic_records(spark: SparkSession, root: str, listed: int = LISTED) -> DataFrame:
+    """Every accepted post matching a tracked term as a Kafka record for a topic
+    named after the (trimmed) term: the raw line untouched, and no key."""
+    track = tables.track_terms(spark, root)
+    p, words = posts.accepted(_lines(spark, root), ["text"], keep=["line_no", "value"]), terms.tracked(track, listed)
+    if words is None:
+        p = materialize(p, "routed")
+        routed = term_index.matches(p.select("line_no", "text"), "text", terms.cleaned(track)).join(p, "line_no")
+    else:
+        routed = p.select("line_no", "value", F.explode(terms.matching(F.col("text"), words)).alias("term"))
+    return kafka.records(routed, "line_no", "value", F.col("term"), key=None)
+
+
+def keyword_topic_router(spark: SparkSession, root: str, bootstrap_servers: str | None = None,
+                         listed: int = LISTED) -> DataFrame:
+    """Send every accepted post to the topics named after the tracked terms it
+    holds; returns what was sent, with the raw line as text."""
+    sent = kafka.publish(keyword_topic_records(spark, root, listed), f"{run_folder(spark, 'keyword_router')}/outbox",
+                         bootstrap_servers)
+    return sent.select("line_no", "topic", F.col("value").cast("string").alias("value"))
 
 
 def approx_distinct_users_per_hashtag(spark: SparkSession, root: str) -> DataFrame:

@@ -145,3 +145,17 @@ HOURLY_SNAPSHOTS_SQL = DECODED + """,
      r AS (SELECT *, row_number() OVER (PARTITION BY h ORDER BY c DESC, hashtag) AS rank FROM cum)
 SELECT h + INTERVAL 1 HOUR AS batch_end, CAST(rank AS INTEGER) AS rank, hashtag, CAST(c AS BIGINT) AS hashtag_count
 FROM r WHERE rank <= 10"""
+
+SPAN_TOP10_SQL = DECODED + """, days AS (SELECT TIMESTAMPTZ '2026-03-02 00:00:00+00' + to_days(CAST(d AS INTEGER)) AS at FROM range(8) r(d)),
+     n AS (SELECT a.at AS range_start, b.at AS range_end, token AS hashtag, count(*) AS hashtag_count
+           FROM days a JOIN days b ON a.at < b.at JOIN tags ON "timestamp" >= a.at AND "timestamp" < b.at
+           GROUP BY ALL),
+     r AS (SELECT *, CAST(row_number() OVER (PARTITION BY range_start, range_end ORDER BY hashtag_count DESC, hashtag) AS INTEGER) AS rank
+           FROM n)
+SELECT range_start, range_end, rank, hashtag, hashtag_count FROM r WHERE rank <= 10"""
+
+FADING_TOP10_SQL = DECODED + """, s AS (
+    SELECT token AS hashtag, sum(pow(2, -(SELECT epoch_us(max("timestamp")) FROM t) / 21600e6 + epoch_us("timestamp") / 21600e6)) AS score
+    FROM tags GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, hashtag) AS INTEGER) AS rank, hashtag, round(score, 6) AS score
+FROM s ORDER BY score DESC, hashtag LIMIT 10"""

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from postpulse.operators import alerts, posts, tokens
+from postpulse.operators import alerts, fading, posts, tokens
 from postpulse.sinks import archive, files, kafka
 from postpulse.sinks.merge_table import MergeTable, max_total
 from postpulse.sources import streams
@@ -314,6 +314,20 @@ def summed_counts(spark: SparkSession, stream: DataFrame, counted: Callable[[Dat
     return table
 
 
+def fading_sums(spark: SparkSession, texts: DataFrame, half_life: int, folder: str) -> MergeTable:
+    """Fading weights of hashtags per period from a stream of texts; each
+    micro-batch adds its own, so neither batching nor order matters."""
+    table = MergeTable(spark, f"{folder}/sums", StructType.fromDDL(fading.SUMS.format(key="hashtag")),
+                       lambda sums: fading.merge(sums, "hashtag"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.select("timestamp", tokens.hashtag_array(F.col("text")).alias("tags"))
+        table.merge(fading.weigh(tagged, "tags", "timestamp", "hashtag", half_life), batch_id, reduced=True)
+
+    runner.run_to_end(texts, f"{folder}/checkpoint", output_mode="append", batch_fn=add)
+    return table
+
+
 def spike_alerts(spark: SparkSession, texts: DataFrame, counted: Callable[[DataFrame], DataFrame], folder: str,
                  threshold: int, closes_after: int) -> tuple[MergeTable, MergeTable]:
     """Counts per window (window_start, hashtag, n) and the alerts raised from them.

@@ -96,15 +96,16 @@ def test_filters(spark, root):
     check(feed.subscription_filter(spark, root), sub, ["line_no", "in_box", "has_term"])
 
 
-def test_keyword_jobs(spark, root):
+@pytest.mark.parametrize("listed", [feed.LISTED, 0])  # terms as a constant, and through the index
+def test_keyword_jobs(spark, root, listed):
     terms = R.track_terms(root)
     lowered = sorted({t.lower() for t in terms})
     acc = R.accepted(root)
     kf = [(n, sum(1 for t in lowered if t in o["text"].lower())) for n, _, _, o in acc]
-    check(feed.keyword_filter(spark, root), [r for r in kf if r[1] > 0], ["line_no", "n_terms"])
+    check(feed.keyword_filter(spark, root, listed), [r for r in kf if r[1] > 0], ["line_no", "n_terms"])
     routed = [(n, t, v) for n, _, v, o in acc for t in terms if t.lower() in o["text"].lower()]
-    check(feed.keyword_topic_router(spark, root), routed, ["line_no", "topic", "value"])
-    check(feed.keyword_topic_records(spark, root), [(n, t, None, v.encode()) for n, t, v in routed],
+    check(feed.keyword_topic_router(spark, root, listed=listed), routed, ["line_no", "topic", "value"])
+    check(feed.keyword_topic_records(spark, root, listed), [(n, t, None, v.encode()) for n, t, v in routed],
           ["line_no", "topic", "key", "value"])
 
 
