@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.time import floor_to
-from postpulse.operators import counts, posts, sessions, term_index, terms, tokens
+from postpulse.operators import counts, lookup, posts, sessions, term_index, terms, tokens
 from postpulse.session import materialize, run_folder
 from postpulse.sinks import kafka
 from postpulse.sources import tables
@@ -359,3 +359,14 @@ def reply_response_times(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("post_id", "asked").agg(F.count(F.lit(1)).alias("n_replies"), F.min("reply").alias("first"))
             .select("post_id", "n_replies", F.col("first.id").alias("first_reply_id"),
                     (F.unix_seconds("first.at") - F.unix_seconds("asked")).alias("response_seconds")))
+
+
+def archive_lookup(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
+    """Every archived version of the posts with one of ``ids``; by default of
+    the posts that their authors have deleted."""
+    lines, folder = _lines(spark, root), f"{run_folder(spark, 'archive_lookup')}/posts"
+    rows = posts.accepted(lines, ["id", "created_at", "text", "source"]).where(F.col("id").isNotNull())
+    lookup.write(rows, folder)
+    if ids is None:
+        ids = posts.classify(lines).where(F.col("status") != posts.MALFORMED).select(posts.field("delete_id").alias("id"))
+    return lookup.find(spark, folder, rows.schema, ids).select("id", "line_no", "created_at", "text", "source")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.operators import graph, posts, tokens
+from postpulse.operators import communities, graph, posts, tokens
 from postpulse.plans import feed
 from postpulse.session import materialize
 from postpulse.sources import tables
@@ -53,3 +53,10 @@ def reply_hashtag_spread(spark: SparkSession, root: str) -> DataFrame:
     return (carried.join(sizes.select("root_id", "n_posts"), "root_id")
             .groupBy("hashtag").agg(F.count(F.lit(1)).alias("n_threads"),
                                     F.max("n_posts").alias("largest_thread")))
+
+
+def reply_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of users who mostly reply to each other, each named by its
+    smallest user id; a link weighs as much as there are replies either way."""
+    found = communities.communities(feed.reply_graph_edges(spark, root))
+    return found.select(F.col("node").alias("user_id"), F.col("community").alias("community_id"))
