@@ -191,7 +191,7 @@ def user_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> Da
     p = posts.accepted(_lines(spark, root), ["id", "user_id", "created"]) \
         .where(F.col("id").isNotNull() & F.col("user_id").isNotNull() & F.col("created").isNotNull())
     first = posts.first_line_per_id(p)
-    return sessions.sessions(first, "user_id", "created", "id", gap_seconds)
+    return sessions.sessions(first, "user_id", "created", gap_seconds)
 
 
 def keyword_filter(spark: SparkSession, root: str, listed: int = LISTED) -> DataFrame:
@@ -258,10 +258,12 @@ def language_identification(spark: SparkSession, root: str, model_path: str | No
     """Train a text-only language model on the non-held-out posts and predict
     the language of the held-out ones; the fitted model is saved."""
     from postpulse.operators import langid
-    data = labelled_posts(spark, root)
-    model = langid.fit(data.where(~F.col("held_out")).select("text", "lang"),
-                       model_path or run_folder(spark, "language_model"))
+    data = materialize(labelled_posts(spark, root), "labelled_posts")
+    known = data.where(~F.col("held_out")).select("text", "lang")
     held = data.where(F.col("held_out")).select("id", "text")
+    if known.isEmpty():  # nothing to learn from, so nothing can be said
+        return held.select("id", F.lit(None).cast("string").alias("lang_pred")).limit(0)
+    model = langid.fit(known, model_path or run_folder(spark, "language_model"))
     return langid.predict(model, held).select("id", "lang_pred")
 
 

@@ -109,3 +109,21 @@ HASHTAGS_BY_LANG_SQL = CLASSIFIED + """
 SELECT CASE WHEN json_type(a.value, '$.lang') = 'VARCHAR' THEN a.value ->> '$.lang' END AS lang,
        tags.hashtag, count(*) AS n
 FROM tags JOIN a USING (line_no) GROUP BY 1, 2"""
+
+RETENTION_SQL = POSTS + """,
+     f AS (SELECT id, arg_min(user_id, line_no) AS user_id, arg_min(created, line_no) // 86400 AS day FROM p
+           WHERE id IS NOT NULL AND user_id IS NOT NULL AND created IS NOT NULL GROUP BY id),
+     u AS (SELECT DISTINCT user_id, day, min(day) OVER (PARTITION BY user_id) AS first FROM f)
+SELECT DATE '1970-01-01' + CAST(first AS INTEGER) AS cohort_day, CAST(day - first AS INTEGER) AS day_no, count(*) AS n_users
+FROM u GROUP BY ALL"""
+
+DELIVERY_SQL = POSTS + """,
+     g AS (SELECT line_no, TRY_CAST(value ->> '$.coordinates.coordinates[0]' AS DOUBLE) AS lon,
+                  TRY_CAST(value ->> '$.coordinates.coordinates[1]' AS DOUBLE) AS lat FROM a),
+     e AS (SELECT text, 1 AS n_expected, 0 AS n_published FROM p JOIN g USING (line_no)
+           WHERE lang = 'en' AND (contains(text, '#') OR (lon BETWEEN -130 AND 100 AND lat BETWEEN -20 AND 50))
+           UNION ALL
+           SELECT text, 0, 1 FROM (SELECT DISTINCT topic, "partition", "offset", try(decode(value)) AS text FROM text_messages)
+           WHERE text IS NOT NULL)
+SELECT text, CAST(sum(n_expected) AS BIGINT) AS n_expected, CAST(sum(n_published) AS BIGINT) AS n_published
+FROM e GROUP BY text HAVING sum(n_expected) != sum(n_published)"""

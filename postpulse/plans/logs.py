@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions.text import strip_white
 from postpulse.functions.time import floor_to
 from postpulse.operators import tokens
 from postpulse.sources import tables
@@ -81,3 +82,18 @@ def error_fields_by_host(spark: SparkSession, root: str, window_seconds: int = 6
     return (per_line.groupBy("host", "window_start")
             .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("n").cast("bigint").alias("n_error_fields"),
                  F.count(F.when(F.col("n") > 0, 1)).alias("n_error_lines")))
+
+
+def error_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Error lines by service and shape of their message, numbers aside: how
+    many, on how many hosts, first and last seen."""
+    parts = F.split("value", ",")
+    host, service, message = (strip_white(F.get(parts, F.lit(i))) for i in (1, 2, 4))
+    found = _logs(spark, root).where(F.col("value").contains("ERROR")).select(
+        service.alias("service"), F.regexp_replace(message, "[0-9]+", "#").alias("pattern"), host.alias("host"), "arrived_at")
+    # Hosts first: a service that fails everywhere is reduced before it meets in one task.
+    per_host = found.groupBy("service", "pattern", "host").agg(
+        F.count(F.lit(1)).alias("n"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
+    return per_host.groupBy("service", "pattern").agg(
+        F.sum("n").alias("n_lines"), F.count("host").alias("n_hosts"), F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"))

@@ -38,3 +38,10 @@ SELECT CASE WHEN len(string_split(value, ',')) > 1 THEN string_split(value, ',')
        count(*) FILTER (WHERE len(list_filter(string_split(value, ','), lambda x: contains(x, 'ERROR'))) > 0)
            AS n_error_lines
 FROM log_records GROUP BY 1, 2"""
+
+ERROR_PATTERNS_SQL = r"""
+WITH f AS (SELECT arrived_at, list_transform(string_split(value, ','), lambda x: regexp_replace(x, '^[\s\x1c-\x1f\x85\p{Z}]+|[\s\x1c-\x1f\x85\p{Z}]+$', '', 'g')) AS p
+           FROM log_records WHERE contains(value, 'ERROR'))
+SELECT p[3] AS service, regexp_replace(p[5], '[0-9]+', '#', 'g') AS pattern, count(*) AS n_lines,
+       count(DISTINCT p[2]) AS n_hosts, min(arrived_at) AS first_seen, max(arrived_at) AS last_seen
+FROM f GROUP BY 1, 2"""

@@ -5,6 +5,10 @@ file stream with a declared schema), with its own checkpoint under the
 session's shared checkpoint folder, drains everything landed with an
 ``availableNow`` trigger, and returns the job's output as a DataFrame. The same
 code runs continuously with a processing-time trigger.
+
+A record that lands twice counts once, however late. For that a job remembers
+every record; give it a ``delay`` such as "1 day" to remember only those within
+that time of the newest, and drop what lands later.
 """
 
 from __future__ import annotations
@@ -26,52 +30,52 @@ from postpulse.streaming.leaderboard import print_payload
 K = 10
 
 
-def hashtag_leaderboard(spark: SparkSession, root: str, k: int = K, sender=print_payload) -> DataFrame:
+def hashtag_leaderboard(spark: SparkSession, root: str, k: int = K, sender=print_payload, delay: str | None = None) -> DataFrame:
     """Running hashtag totals of the post-text topic, the top ``k`` after each
     micro-batch printed and pushed as a dashboard payload; returns the final
     leaderboard."""
     folder = run_folder(spark, "hashtag_leaderboard")
-    tags = tokens.hashtags(jobs.topic_texts(spark, root), "text")
+    tags = tokens.hashtags(jobs.topic_texts(spark, root, dedup_delay=delay), "text")
     _, _, board = jobs.running_totals(spark, tags, "hashtag", "hashtag_count", folder, k=k,
                                       sender=sender, console=True, keep_table=False)
     return board.latest()
 
 
 def tag_mention_leaderboard(spark: SparkSession, root: str, k: int = K, delimiter: str = " ",
-                            sender=print_payload) -> DataFrame:
+                            sender=print_payload, delay: str | None = None) -> DataFrame:
     """Running totals of hashtags and mentions with a top ``k`` after each batch."""
     folder = run_folder(spark, "tag_mention_leaderboard")
-    toks = tokens.tags_or_mentions(jobs.topic_texts(spark, root), "text", delimiter=delimiter)
+    toks = tokens.tags_or_mentions(jobs.topic_texts(spark, root, dedup_delay=delay), "text", delimiter=delimiter)
     _, _, board = jobs.running_totals(spark, toks, "token", "token_count", folder, k=k, sender=sender,
                                       keep_table=False)
     return board.latest()
 
 
-def running_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
+def running_hashtag_counts(spark: SparkSession, root: str, delay: str | None = None) -> DataFrame:
     """Every hashtag's running total, merged into a keyed table per batch."""
     folder = run_folder(spark, "running_hashtag_counts")
-    tags = tokens.hashtags(jobs.topic_texts(spark, root), "text")
+    tags = tokens.hashtags(jobs.topic_texts(spark, root, dedup_delay=delay), "text")
     _, table, _ = jobs.running_totals(spark, tags, "hashtag", "hashtag_count", folder)
     return table.read()
 
 
-def hashtag_totals_upsert(spark: SparkSession, root: str) -> DataFrame:
+def hashtag_totals_upsert(spark: SparkSession, root: str, delay: str | None = None) -> DataFrame:
     """The hashtag totals table after merging every micro-batch's changed
     totals (insert or update by hashtag; a replayed batch changes nothing)."""
-    return running_hashtag_counts(spark, root)
+    return running_hashtag_counts(spark, root, delay)
 
 
-def running_tag_mention_counts(spark: SparkSession, root: str, delimiter: str = " ") -> DataFrame:
+def running_tag_mention_counts(spark: SparkSession, root: str, delimiter: str = " ", delay: str | None = None) -> DataFrame:
     folder = run_folder(spark, "running_tag_mention_counts")
-    toks = tokens.tags_or_mentions(jobs.topic_texts(spark, root), "text", delimiter=delimiter)
+    toks = tokens.tags_or_mentions(jobs.topic_texts(spark, root, dedup_delay=delay), "text", delimiter=delimiter)
     _, table, _ = jobs.running_totals(spark, toks, "token", "token_count", folder)
     return table.read()
 
 
-def running_word_counts(spark: SparkSession, root: str) -> DataFrame:
+def running_word_counts(spark: SparkSession, root: str, delay: str | None = None) -> DataFrame:
     """Running count of every word of every line of the topic's texts."""
     folder = run_folder(spark, "running_word_counts")
-    lines = tokens.line_pieces(jobs.topic_texts(spark, root), "text", out="line", pos=None)
+    lines = tokens.line_pieces(jobs.topic_texts(spark, root, dedup_delay=delay), "text", out="line", pos=None)
     words = tokens.pieces(lines, "line", " ", out="word", pos=None)
     _, table, _ = jobs.running_totals(spark, words, "word", "word_count", folder)
     return table.read()
@@ -123,17 +127,17 @@ def line_stream_source(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/out")
 
 
-def post_feed_source(spark: SparkSession, root: str) -> DataFrame:
+def post_feed_source(spark: SparkSession, root: str, delay: str | None = None) -> DataFrame:
     """Raw feed lines as a checkpointed stream, landed copies removed."""
     folder = run_folder(spark, "post_feed_source")
-    jobs.to_files(jobs.distinct_lines(streams.feed_stream(spark, root)), folder)
+    jobs.to_files(jobs.distinct_lines(streams.feed_stream(spark, root), delay), folder)
     return spark.read.parquet(f"{folder}/out").select("line_no", "received_at", "value")
 
 
-def topic_text_source(spark: SparkSession, root: str) -> DataFrame:
+def topic_text_source(spark: SparkSession, root: str, delay: str | None = None) -> DataFrame:
     """The post-text topic as a stream: each record once, value as text."""
     folder = run_folder(spark, "topic_text_source")
-    recs = decode_records(streams.topic_records_stream(spark, root, "text_messages"))
+    recs = jobs.topic_records(spark, root, dedup_delay=delay)
     jobs.to_files(recs.select("partition", "offset", "text"), folder)
     return spark.read.parquet(f"{folder}/out")
 
@@ -145,12 +149,12 @@ def archive_upsert(spark: SparkSession, root: str) -> DataFrame:
     return jobs.archive_view(table)
 
 
-def ingest_posts(spark: SparkSession, root: str, bootstrap_servers: str | None = None) -> DataFrame:
+def ingest_posts(spark: SparkSession, root: str, bootstrap_servers: str | None = None, delay: str | None = None) -> DataFrame:
     """Feed ingest: quarantine rejects, keep subscribed posts, publish their
     text and archive them to CSV; returns the archive read back."""
     folder = run_folder(spark, "ingest_posts")
     jobs.ingest(spark, streams.feed_stream(spark, root), folder, subscribe=posts.subscribed,
-                bootstrap_servers=bootstrap_servers)
+                bootstrap_servers=bootstrap_servers, dedup_delay=delay)
     return archive.read_archive(spark, f"{folder}/archive")
 
 
@@ -162,12 +166,12 @@ def csv_archive(spark: SparkSession, root: str) -> DataFrame:
     return archive.read_archive(spark, f"{folder}/archive")
 
 
-def relay_ingest_lines(spark: SparkSession, root: str) -> DataFrame:
+def relay_ingest_lines(spark: SparkSession, root: str, delay: str | None = None) -> DataFrame:
     """The relay: accepted posts are archived to CSV, rejects quarantined, and
     every archived text written as lines to a text folder (n breaks give n+1
     lines); returns the lines read back from it, keyed by their source line."""
     folder = run_folder(spark, "relay_ingest_lines")
-    jobs.ingest(spark, streams.feed_stream(spark, root), folder)
+    jobs.ingest(spark, streams.feed_stream(spark, root), folder, dedup_delay=delay)
     pieces = tokens.line_pieces(archive.read_archive(spark, f"{folder}/archive"), "text", keep=["line_no"], out="text",
                                 pos="place")
     lines = line_sink.write_and_read(pieces, ["line_no", "place"], f"{folder}/lines")
@@ -182,11 +186,11 @@ def line_sink_lines(spark: SparkSession, root: str) -> DataFrame:
                                     f"{run_folder(spark, 'line_sink')}/lines")
 
 
-def console_preview(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:
+def console_preview(spark: SparkSession, root: str, rows: int = 10, delay: str | None = None) -> DataFrame:
     """Print the first ``rows`` records of each micro-batch of the topic;
     returns the previewed rows tagged with their batch."""
     folder = run_folder(spark, "console_preview")
-    recs = decode_records(streams.topic_records_stream(spark, root, "text_messages"))
+    recs = jobs.topic_records(spark, root, dedup_delay=delay)
 
     def preview(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -218,17 +222,20 @@ def calorie_alerts_first(spark: SparkSession, root: str, threshold: int = 200) -
     return table.read().select("title", "first.partition", "first.offset", "first.calories", "first.message")
 
 
-def hashtag_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+def hashtag_counts_hourly(spark: SparkSession, root: str, delay: str | None = None) -> DataFrame:
     """Hashtag occurrences per hour of post creation, from the feed as a
     stream; late posts count too."""
     folder = run_folder(spark, "hashtag_counts_hourly")
-    table = jobs.hourly_counts_table(spark, streams.feed_stream(spark, root), folder)
+    table = jobs.hourly_counts_table(spark, streams.feed_stream(spark, root), folder, delay)
     return table.read()
 
 
-def dedup_redelivered_posts(spark: SparkSession, root: str) -> DataFrame:
+def dedup_redelivered_posts(spark: SparkSession, root: str, delay: str | None = None) -> DataFrame:
     """Each post id once, at its first arrival, from the feed as a stream."""
     folder = run_folder(spark, "dedup_redelivered_posts")
+    if delay is not None:
+        jobs.to_files(jobs.dedup_posts(streams.feed_stream(spark, root), delay), folder)
+        return spark.read.parquet(f"{folder}/out")
     table = jobs.first_arrivals(spark, streams.feed_stream(spark, root), folder)
     return table.read().select("id", "first.line_no", "first.received_at")
 
@@ -254,32 +261,32 @@ def sliding_record_counts(spark: SparkSession, root: str, length_seconds: int =
 
 
 def hashtag_spike_alerts(spark: SparkSession, root: str, threshold: int = 10, window_seconds: int = 600,
-                         delay_seconds: int = 43_200) -> DataFrame:
+                         delay_seconds: int = 43_200, delay: str | None = None) -> DataFrame:
     """Hashtags that occur at least ``threshold`` times in a tumbling window of
     message time, from the topic as a stream. Each alert is raised once, when its
     window has been over for ``delay_seconds``; returns all spikes with their final
     counts, those of windows still open at the end of the input included."""
     counted, _ = jobs.spike_alerts(
-        spark, jobs.topic_texts(spark, root), lambda batch: topic.hashtag_counts_per_window(batch, window_seconds, "window_start"),
+        spark, jobs.topic_texts(spark, root, dedup_delay=delay), lambda batch: topic.hashtag_counts_per_window(batch, window_seconds, "window_start"),
         run_folder(spark, "hashtag_spike_alerts"), threshold, window_seconds + delay_seconds)
     return counted.read().where(F.col("n") >= threshold)
 
 
 def hashtags_sql_view(spark: SparkSession, root: str,
-                      statement: str = counts.TOP_FROM_VIEW_SQL.format(view="hashtags", k=K)) -> DataFrame:
+                      statement: str = counts.TOP_FROM_VIEW_SQL.format(view="hashtags", k=K), delay: str | None = None) -> DataFrame:
     """Keep the running hashtag totals as the SQL table ``hashtags`` (hashtag,
     hashtag_count), current after every micro-batch, and answer ``statement``."""
-    tags = tokens.hashtags(jobs.topic_texts(spark, root), "text")
+    tags = tokens.hashtags(jobs.topic_texts(spark, root, dedup_delay=delay), "text")
     jobs.running_totals(spark, tags, "hashtag", "hashtag_count", run_folder(spark, "hashtags_sql_view"), view="hashtags")
     return spark.sql(statement)
 
 
-def feed_to_dashboard(spark: SparkSession, root: str, k: int = K, sender=print_payload) -> DataFrame:
+def feed_to_dashboard(spark: SparkSession, root: str, k: int = K, sender=print_payload, delay: str | None = None) -> DataFrame:
     """The whole workflow: ingest the raw feed (quarantine, archive, publish the
     texts of subscribed posts), count hashtags over the published records and
     push the top ``k`` after each micro-batch; returns the final leaderboard."""
     folder = run_folder(spark, "feed_to_dashboard")
-    jobs.ingest(spark, streams.feed_stream(spark, root), f"{folder}/ingest", subscribe=posts.subscribed)
+    jobs.ingest(spark, streams.feed_stream(spark, root), f"{folder}/ingest", subscribe=posts.subscribed, dedup_delay=delay)
     published = streams.parquet_stream(spark, f"{folder}/ingest/outbox", StructType.fromDDL("value binary"))
     tags = tokens.hashtags(published.select(utf8_text(F.col("value")).alias("text")), "text")
     _, _, board = jobs.running_totals(spark, tags, "hashtag", "hashtag_count", f"{folder}/totals", k=k, sender=sender,

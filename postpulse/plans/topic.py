@@ -117,15 +117,13 @@ def hashtag_sets(msgs: DataFrame) -> DataFrame:
 def pairs_of_sets(sets: DataFrame) -> DataFrame:
     """Records per unordered pair of different hashtags in one record.
 
-    Pairs are formed inside one record, never across records, and summed with
-    map-side partial aggregation, so a hashtag that pairs with everything is
-    pre-summed per task.
+    Pairs are formed inside one record, never across records, one after the
+    other, and summed with map-side partial aggregation, so a hashtag that pairs
+    with everything is pre-summed per task.
     """
-    pairs = F.flatten(F.transform(
-        "tags", lambda a, i: F.transform(F.slice("tags", i + 2, F.size("tags")),
-                                         lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
-    exploded = sets.where(F.size("tags") > 1).select(F.explode(pairs).alias("p")).select("p.tag_a", "p.tag_b")
-    return exploded.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_records"))
+    first = sets.where(F.size("tags") > 1).select("tags", F.posexplode("tags").alias("at", "tag_a"))
+    pairs = first.select("tag_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("tag_b"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
@@ -142,10 +140,13 @@ def hashtag_counts_per_window(msgs: DataFrame, seconds: int, start_col: str) ->
 def trending_hashtags(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Per hour, the ``k`` hashtags whose occurrences grew most over the
     previous hour (ties: more occurrences, then hashtag)."""
-    now = materialize(hashtag_counts_per_window(texts(spark, root), 3600, "hour").withColumnRenamed("n", "n_now"))
-    prev = now.select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), "hashtag",
-                      F.col("n_now").alias("n_prev"))
-    joined = now.join(prev, ["hour", "hashtag"], "left").fillna(0, ["n_prev"])
+    per_hour = hashtag_counts_per_window(texts(spark, root), 3600, "hour")
+    # Every count is the present of its own hour and the past of the next.
+    row = lambda hour, now, before: F.struct(hour.alias("hour"), now.alias("n_now"), before.alias("n_prev"))
+    none = F.lit(0).cast("bigint")
+    both = F.array(row(F.col("hour"), F.col("n"), none), row(F.col("hour") + F.expr("INTERVAL 1 HOUR"), none, F.col("n")))
+    joined = (per_hour.select("hashtag", F.inline(both)).groupBy("hour", "hashtag")
+              .agg(F.sum("n_now").alias("n_now"), F.sum("n_prev").alias("n_prev")).where("n_now > 0"))
     ranked = counts.top_k_per_group(
         joined, ["hour"],
         [(F.col("n_now") - F.col("n_prev")).desc(), F.col("n_now").desc(), F.col("hashtag").asc()], k)
@@ -229,9 +230,11 @@ def approx_top_hashtags(spark: SparkSession, root: str, support: float = 0.01, c
 def leaderboard_snapshots(spark: SparkSession, root: str, k: int = 10, bucket_seconds: int = 3600) -> DataFrame:
     """The top ``k`` of running hashtag totals at the end of every hour of
     record time that has at least one record (batch_end = the hour's end)."""
-    msgs = materialize(texts(spark, root).select("timestamp", "text"))
-    per_hour = materialize(hashtag_counts_per_window(msgs, bucket_seconds, "bucket"))
-    hours = msgs.select(floor_to(F.col("timestamp"), bucket_seconds).alias("bucket")).distinct()
+    tagged = texts(spark, root).select(floor_to(F.col("timestamp"), bucket_seconds).alias("bucket"),
+                                       F.explode_outer(tokens.hashtag_array(F.col("text"))).alias("hashtag"))
+    # Hours in which no record has a hashtag still get a snapshot; they have a row without one.
+    counted = materialize(counts.totals(tagged, "hashtag", "n", ["bucket"]))
+    hours, per_hour = counted.select("bucket").distinct(), counted.where(F.col("hashtag").isNotNull())
     snaps = counts.running_top_k_snapshots(per_hour, hours, "bucket", "hashtag", "n", k, "hashtag_count")
     return snaps.select((F.col("bucket") + F.make_dt_interval(secs=F.lit(bucket_seconds))).alias("batch_end"),
                         "rank", "hashtag", "hashtag_count")

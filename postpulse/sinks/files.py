@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make ``path`` and the folders above it, where missing."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty when missing)."""
     fs, p = _fs(spark, path)

@@ -25,19 +25,27 @@ from postpulse.streaming import runner
 from postpulse.streaming.leaderboard import Leaderboard, Sender
 
 
-def topic_texts(spark: SparkSession, root: str, name: str = "text_messages",
-                max_files: int | None = None, dedup_delay: str | None = None) -> DataFrame:
-    """A stream of decoded topic records; a record landed twice counts once.
+def topic_records(spark: SparkSession, root: str, name: str = "text_messages", max_files: int | None = None,
+                  dedup_delay: str | None = None) -> DataFrame:
+    """A stream of topic records with their decoded text; one landed twice
+    counts once.
 
     By default the de-duplication is exact: the state keeps every (topic,
     partition, offset) seen. With ``dedup_delay`` the state is bounded by a
     watermark on the record timestamp: copies landing within the delay are
-    still removed, and keys older than the watermark are forgotten."""
+    still removed, keys older than the watermark are forgotten, and records
+    that land later than that are dropped."""
     recs = streams.topic_records_stream(spark, root, name, max_files)
     if dedup_delay is None:
-        return decode_records(recs).where(F.col("text").isNotNull())
+        return decode_records(recs)
     keyed = decode_records(recs.withWatermark("timestamp", dedup_delay), distinct=False)
-    return keyed.dropDuplicatesWithinWatermark(["topic", "partition", "offset"]).where(F.col("text").isNotNull())
+    return keyed.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+
+
+def topic_texts(spark: SparkSession, root: str, name: str = "text_messages",
+                max_files: int | None = None, dedup_delay: str | None = None) -> DataFrame:
+    """``topic_records`` with a text."""
+    return topic_records(spark, root, name, max_files, dedup_delay).where(F.col("text").isNotNull())
 
 
 def totals_table(spark: SparkSession, folder: str, key: str, count_col: str) -> MergeTable:

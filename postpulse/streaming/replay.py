@@ -37,6 +37,7 @@ def land(spark: SparkSession, slice_folder: str, landing: str) -> int:
     half-written file). Returns the number of files landed."""
     import uuid
     if not files.exists(spark, slice_folder):
+        files.make_folder(spark, landing)
         return 0
     staging = f"{landing.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     spark.read.parquet(slice_folder).write.parquet(staging)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from postpulse.plans import feed, feed_sql, logs, logs_sql, recipes, recipes_sql, streams, tags, topic, topic_sql
+from postpulse.plans import (feed, feed_sql, logs, logs_sql, recipes, recipes_sql, reports, streams, tags, topic,
+                             topic_sql)
 from postpulse.sources import streams as sources
 from tests.helpers import assert_same
 
@@ -54,6 +55,9 @@ CASES = {
     "hashtag_reach_by_followers": (feed.hashtag_reach_by_followers, feed_sql.HASHTAG_REACH_SQL),
     "daily_feed_report": (feed.daily_feed_report, feed_sql.DAILY_REPORT_SQL),
     "reply_response_times": (feed.reply_response_times, feed_sql.RESPONSE_TIMES_SQL),
+    "user_retention": (reports.user_retention, feed_sql.RETENTION_SQL),
+    "delivery_audit": (reports.delivery_audit, feed_sql.DELIVERY_SQL),
+    "error_patterns": (logs.error_patterns, logs_sql.ERROR_PATTERNS_SQL),
 }
 
 STREAM_CASES = {
@@ -121,7 +125,8 @@ def test_stream_job_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["hashtag_top_voices", "hashtag_reach_by_followers", "daily_feed_report",
                                   "reply_response_times", "line_sink", "parse_posts", "top_hashtags", "calorie_alerts", "error_counts_per_batch",
-                                  "split_words", "running_counts_with_ids"])
+                                  "split_words", "running_counts_with_ids", "user_retention", "delivery_audit",
+                                  "error_patterns"])
 def test_odd_rows_match_reference_sql(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), odd, sql)
