@@ -8,6 +8,11 @@ paragraphs. A family counts only if its probability passes a cutoff calibrated
 on examples kept from training, and if the paragraph holds most of one of that
 family's notices word for word; else the paragraph is ``unknown``.
 
+Longer notices are usually wrapped, so that no line holds enough of them. A
+line that may begin one is therefore read once more together with the lines
+after it; if that makes up a known notice, it takes the place of what its
+lines were by themselves.
+
 Everything runs as DataFrame expressions and Spark's own machine learning.
 """
 
@@ -18,7 +23,7 @@ import re
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.session import materialize
@@ -56,6 +61,8 @@ NOTICES = {
                 "Released under the terms of its own license.", "Distributed under a proprietary license."),
 }
 NONE, UNKNOWN = "none", "unknown"
+# Words in the first line of a wrapped notice, and how many lines are read together.
+OPENING, JOINED = "(?i)permission|redistribut|licen[sc]|commons|source code form|free software", 4
 CLASSES = (NONE, *NOTICES)
 WORD = "[a-z0-9]+"
 
@@ -79,8 +86,16 @@ def terms(text: Column) -> Column:
 
 
 def paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (id, paragraph, text, terms) for the lines that hold any term."""
-    return (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "text"))
+    """Rows (id, paragraph, text, joined, terms) for the lines that hold any term,
+    and again with the lines after them (``joined``) where a notice may begin."""
+    def read(line: Column, at: Column) -> Column:
+        row = lambda text, joined: F.struct(at.alias("paragraph"), text.alias("text"), F.lit(joined).alias("joined"))
+        after = F.array_join(F.slice("lines", at + 1, JOINED), "\n")
+        return F.when(line.rlike(OPENING) & (at + 1 < F.size("lines")), F.array(row(line, False), row(after, True))) \
+            .otherwise(F.array(row(line, False)))
+
+    lines = docs.select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("lines"))
+    return (lines.select("id", F.inline(F.flatten(F.transform("lines", read))))
             .withColumn("terms", terms(F.col("text"))).where(F.size("terms") > 0))
 
 
@@ -115,13 +130,15 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = 4000, max_false
     opening = F.array_join(F.slice(F.split("text", " "), 1, F.pmod(F.xxhash64("text", F.lit(2)), F.lit(12)).cast("int")),
                            " ")
     ordinary = lines.select(F.lit(NONE).alias("family"), "text", "key")
-    ordinary = ordinary.where(~F.lower("text").rlike(r"licen[sc]|copyright|spdx"))
+    # Lines of wrapped notices name no licence, but hold several of a notice's word pairs in a row.
+    pairs = F.size(F.filter(terms(F.col("text")), lambda term: term.contains(" ")))
+    ordinary = ordinary.where(~F.lower("text").rlike(r"licen[sc]|copyright|spdx") & (pairs < 5))
     noted = lines.select(
         notice["family"].alias("family"), F.concat_ws(" ", opening, notice["text"]).alias("text"), "key")
-    # Every notice by itself, so that there is something to learn from without any line.
-    alone = docs.sparkSession.range(len(notices)).select(
+    # Every notice by itself, ten times, so that there is enough to learn from however few lines there are.
+    alone = docs.sparkSession.range(10 * len(notices)).select(
         F.element_at(F.array(*(F.struct(F.lit(a).alias("family"), F.lit(b).alias("text")) for a, b in notices)),
-                     F.col("id").cast("int") + 1).alias("n")).select("n.family", "n.text", F.lit(1).cast("long").alias("key"))
+                     (F.col("id") % len(notices)).cast("int") + 1).alias("n")).select("n.family", "n.text", F.lit(1).cast("long").alias("key"))
     label = F.array_position(F.array(*map(F.lit, CLASSES)), F.col("family")).cast("double") - 1
     examples = materialize(ordinary.union(noted).union(alone).select(label.alias("label"), terms(F.col("text")).alias("terms"),
                                                         (F.pmod("key", F.lit(5)) == 0).alias("kept")), "licences")
@@ -143,9 +160,11 @@ def _vectors(rows: DataFrame) -> DataFrame:
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", share: float = 0.8) -> DataFrame:
     """Licence notices: (id, paragraph, text, family, probability), one row per
-    line that is one; ``family`` is ``unknown`` where no known one is confirmed.
+    line that is one, or per wrapped notice with the number of its first line;
+    ``family`` is ``unknown`` where no known one is confirmed.
 
-    Null and empty texts hold none. Repeated rows give repeated notices.
+    Null and empty texts hold none. Repeated rows give repeated notices of one
+    line; a wrapped notice is reported once per id and line.
     """
     model, cutoff = train(docs, text_col)
     scored = (model.transform(_vectors(paragraphs(docs, id_col, text_col)))
@@ -153,5 +172,19 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", share:
               .withColumn("family", F.element_at(F.array(*map(F.lit, CLASSES)), F.col("prediction").cast("int") + 1))
               .where(F.col("family") != NONE).withColumn("probability", F.array_max("chances")))
     confirmed = (F.col("probability") >= cutoff) & _matches(F.col("terms"), F.col("family"), share)
-    return scored.select("id", "paragraph", "text", F.when(confirmed, F.col("family")).otherwise(UNKNOWN)
-                         .alias("family"), "probability")
+    found = scored.select("id", "paragraph", "text", "joined", "probability",
+                          F.when(confirmed, F.col("family")).otherwise(UNKNOWN).alias("family"))
+    # Only notices travel from here on. A wrapped one counts if no line in it names a family by itself, and if no
+    # other began in the lines before it.
+    found = found.where(~F.col("joined") | (F.col("family") != UNKNOWN))
+    near = Window.partitionBy("id").orderBy("paragraph")
+    named = F.max(F.when(~F.col("joined") & (F.col("family") != UNKNOWN), 1))
+    found = (found.withColumn("named", named.over(near.rangeBetween(0, JOINED - 1)))
+             .where(~F.col("joined") | F.col("named").isNull()))
+    wrapped = F.max(F.when(F.col("joined"), 1))
+    found = (found.withColumns({"before": wrapped.over(near.rangeBetween(1 - JOINED, -1)),
+                                "around": wrapped.over(near.rangeBetween(1 - JOINED, 0)),
+                                "copy": F.row_number().over(Window.partitionBy("id", "paragraph", "joined").orderBy("text"))})
+             .where(F.when(F.col("joined"), F.col("before").isNull() & (F.col("copy") == 1))
+                    .otherwise((F.col("family") != UNKNOWN) | F.col("around").isNull())))
+    return found.select("id", "paragraph", "text", "family", "probability")

@@ -143,6 +143,31 @@ def test_licence_notices(spark):
     assert licences.scan(docs.limit(0)).count() == 0
 
 
+WRAPPED = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights""",
+    "BSD": """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+#""",
+    "GPL": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or""",
+    "Apache-2.0": """ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0""",
+}
+
+
+def test_wrapped_licence_notices(spark):
+    texts = [f"{prose(i, 12)}\n{notice}\n{prose(i, 12)}" for i, notice in enumerate(WRAPPED.values())]
+    texts += [" ".join(notice.split()) for notice in WRAPPED.values()]
+    found = [(r.id, r.paragraph, r.family) for r in licences.scan(documents(spark, texts + [prose(i, 12) for i in range(400)])).collect()]
+    assert sorted(found) == [*((i, 1, family) for i, family in enumerate(WRAPPED)),
+                             *((i + 4, 0, family) for i, family in enumerate(WRAPPED))]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_ids_equal_the_library(name):
     tokens = encoder(f"{FOLDER}/{name}")
