@@ -2,16 +2,17 @@
 
 Each rule is a share between 0 and 1 that is high in bad text (symbols,
 capitals, repeated lines and so on). Where to cut is decided per stratum, such
-as a language: one half of the labelled documents proposes the cutoff that
-removes most bad documents for few good ones, and the other half, which had no
-part in that choice, has to show with an exact binomial test that the rule
-rejects at most its share of the allowed good documents. If it can't, the
-cutoff is loosened until it can; a stratum with too few labels keeps all.
-
-The allowed error is divided among all strata and rules, so all limits hold at
-once with the stated confidence. The tests of one rule run from the loosest
-cutoff to the proposed one and stop at the first failure, which needs no
-further correction.
+as a language: one half of the labelled documents proposes, rule by rule, the
+cutoff that removes most bad documents for few good ones. The other half, which
+had no part in that choice, has to show with an exact binomial test that all
+rules together reject at most the allowed share of good documents. If it can't,
+all cutoffs are loosened until it can; a stratum with too few labels keeps all.
+
+The allowed error is divided among the strata, so all limits hold at once with
+the stated confidence. The tests of one stratum run from cutoffs that reject
+nothing to the proposed ones and stop at the first failure, which needs no
+further correction. With four strata and 5% for both, 86 good documents in the
+second half are enough to certify rules that reject none of them.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 MARKS = b"!\"'()+,-./:;=?@[\\]^_`{}~" + SYMBOLS
 STEPS = 200
+LEVELS = 50  # from cutoffs that reject nothing to the proposed ones
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")
 
@@ -102,23 +104,28 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return min(total, 1.0)
 
 
-def choose_cutoff(counts: pd.DataFrame, limit: float, error: float, good_weight: float) -> int:
-    """The cutoff of one rule in one stratum; documents above it are rejected.
-
-    ``counts`` has rows (step, holdout, good, n). ``STEPS`` rejects nothing.
-    """
-    def above(holdout, good):
-        part = counts[(counts.holdout == holdout) & (counts.good == good)]
-        at = part.groupby("step").n.sum().reindex(range(STEPS + 1), fill_value=0)
+def propose(counts: pd.DataFrame, good_weight: float) -> int:
+    """The cutoff of one rule that removes most bad documents, each good one
+    removed counting as ``good_weight`` bad ones; documents above it are
+    rejected. ``counts`` has rows (step, good, n); ``STEPS`` rejects nothing."""
+    def above(good):
+        at = counts[counts.good == good].groupby("step").n.sum().reindex(range(STEPS + 1), fill_value=0)
         return at.sum() - at.cumsum()
 
-    gain = above(False, False) - good_weight * above(False, True)
-    proposed = int(gain[gain == gain.max()].index.max())
-    n = int(counts[counts.holdout & counts.good].n.sum())
-    lost, cutoff = above(True, True), STEPS
-    while cutoff > proposed and binomial_tail(int(lost[cutoff - 1]), n, limit) <= error:
-        cutoff -= 1
-    return cutoff
+    gain = above(False) - good_weight * above(True)
+    return int(gain[gain == gain.max()].index.max())
+
+
+def certified_level(lost: dict[int, int], n: int, limit: float, error: float) -> int:
+    """How far the cutoffs may go from rejecting nothing (0) to the proposal
+    (``LEVELS``). ``lost`` counts the good documents that each level is the first
+    to reject, ``n`` is the number of all good ones."""
+    gone = 0
+    for level in range(1, LEVELS + 1):
+        gone += lost.get(level, 0)
+        if not n or binomial_tail(gone, n, limit) > error:
+            return level - 1
+    return LEVELS
 
 
 def cutoffs(labelled: DataFrame, max_false_rejection: float = 0.05, error: float = 0.05,
@@ -129,23 +136,33 @@ def cutoffs(labelled: DataFrame, max_false_rejection: float = 0.05, error: float
     probability ``1 - error``, no stratum loses more than
     ``max_false_rejection`` of its good documents to all rules together.
     ``good_weight`` says how many bad documents outweigh a good one in the
-    proposal. All labelled rows count; only their totals per step travel.
+    proposal. All labelled rows count; only their totals travel.
     """
-    steps = (labelled.where("good is not null")
-             .select("stratum", "good", (F.pmod(F.xxhash64("id"), F.lit(2)) == 1).alias("holdout"),
-                     F.posexplode(_steps()).alias("rule", "step"))
-             .groupBy("stratum", "rule", "step", "holdout", "good").agg(F.count("*").alias("n")))
-    steps = materialize(steps, "quality")
-    n_rules = len(rules())
-    tests = n_rules * max(1, steps.select("stratum").distinct().count())
-
-    def choose(key, counts):
-        return pd.DataFrame({"stratum": [key[0]], "rule": [key[1]], "cutoff": [
-            choose_cutoff(counts, max_false_rejection / n_rules, error / tests, good_weight)]})
-
-    chosen = steps.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule int, cutoff int")
-    return (chosen.groupBy("stratum").agg(F.sort_array(F.collect_list(F.struct("rule", "cutoff"))).alias("c"))
-            .select("stratum", F.col("c.cutoff").alias("cutoffs")))
+    known = materialize(labelled.where("good is not null")
+                        .select("stratum", "good", (F.pmod(F.xxhash64("id"), F.lit(2)) == 1).alias("holdout"),
+                                _steps().alias("steps")), "quality")
+    steps = (known.where("not holdout").select("stratum", "good", F.posexplode("steps").alias("rule", "step"))
+             .groupBy("stratum", "rule", "step", "good").agg(F.count("*").alias("n")))
+    chosen = steps.groupBy("stratum", "rule").applyInPandas(
+        lambda key, counts: pd.DataFrame({"stratum": [key[0]], "rule": [key[1]], "cutoff": [propose(counts, good_weight)]}),
+        "stratum string, rule int, cutoff int")
+    proposed = materialize(chosen.groupBy("stratum").agg(F.sort_array(F.collect_list(F.struct("rule", "cutoff"))).alias("c"))
+                           .select("stratum", F.col("c.cutoff").alias("proposed")), "quality")
+
+    # At level l a rule cuts at STEPS - (STEPS - proposed) * l / LEVELS, so a document's step tells its first level.
+    first = F.array_min(F.zip_with("steps", "proposed", lambda step, cutoff: F.when(
+        cutoff < STEPS, F.ceil(LEVELS * (STEPS - step + 1) / (STEPS - cutoff))).otherwise(LEVELS + 1)))
+    lost = (known.where("holdout and good").join(proposed, "stratum").groupBy("stratum", F.least(first, F.lit(LEVELS + 1)).alias("level"))
+            .agg(F.count("*").alias("n")))
+    strata = max(1, proposed.count())
+
+    def certify(key, counts):
+        level = certified_level(dict(zip(counts.level, counts.n)), int(counts.n.sum()), max_false_rejection, error / strata)
+        return pd.DataFrame({"stratum": [key[0]], "level": [level]})
+
+    levels = lost.groupBy("stratum").applyInPandas(certify, "stratum string, level int")
+    cut = F.transform("proposed", lambda cutoff: (STEPS - F.floor((STEPS - cutoff) * F.col("level") / LEVELS)).cast("int"))
+    return proposed.join(levels, "stratum").select("stratum", cut.alias("cutoffs"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -134,6 +134,31 @@ def test_quality_rules_reject_bad_text_and_keep_good(spark):
     assert quality.without_rejected(docs, labels).count() == 2400
 
 
+def test_quality_limits_hold_with_few_labels(spark):
+    # Symbols mark bad text in two languages; in a third, good text has them as well.
+    texts, langs, labels = [], [], []
+    for lang, good_share in (("en", 0.0), ("de", 0.0), ("xx", 0.5)):
+        for i in range(300):
+            good = i % 3 > 0
+            marked = not good or (i % 100) < 100 * good_share
+            texts.append(" ".join(word + "#" * marked for word in prose(i, 30).split()))
+            langs.append(lang)
+            labels.append((len(texts) - 1, int(good)))
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(zip(texts, langs))], "doc_id long, text string, lang string")
+    kept = {r.id: r.kept for r in quality.judge(docs, spark.createDataFrame(labels, "doc_id long, quality int")).collect()}
+    for at, lang in enumerate(("en", "de", "xx")):
+        good = [kept[i] for i, label in labels[300 * at:300 * at + 300] if label]
+        bad = [kept[i] for i, label in labels[300 * at:300 * at + 300] if not label]
+        assert sum(good) >= 0.95 * len(good)
+        # Symbols vary a little, so a few bad texts may lie below the cutoff learned from the others.
+        assert sum(bad) < 0.1 * len(bad) or lang == "xx"
+
+
+def test_certified_level():
+    assert quality.certified_level({}, 85, 0.05, 0.0125) == 0 and quality.certified_level({}, 86, 0.05, 0.0125) == quality.LEVELS
+    assert quality.certified_level({30: 20, quality.LEVELS + 1: 80}, 100, 0.05, 0.05) == 29
+
+
 def test_licence_notices(spark):
     lines = [prose(i, 12) for i in range(400)]
     docs = documents(spark, lines + ["x y.\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.\nzz",
