@@ -44,7 +44,7 @@ def unescape(text: str) -> str:
 def assemble(turns: list[tuple[str | None, str | None]], tokenizer: str,
              trained: tuple[str, ...] = ("assistant",)) -> tuple[np.ndarray, np.ndarray]:
     """Ids and loss mask (0 or 1 per id) of (role, text) turns."""
-    tokens = encoder(tokenizer)
+    tokens = encoder(tokenizer, literal=True)
     start, says, end = range(tokens.size, tokens.size + 3)
     segments, learned = [], []
     for role, text in turns:
@@ -62,7 +62,7 @@ def assemble(turns: list[tuple[str | None, str | None]], tokenizer: str,
 
 def read_back(ids: np.ndarray, mask: np.ndarray, tokenizer: str) -> tuple[list[tuple[str, str]], list[str], str]:
     """The turns, the texts under the mask, and the rendered conversation."""
-    tokens = encoder(tokenizer)
+    tokens = encoder(tokenizer, literal=True)
     controls = {tokens.size: START, tokens.size + 1: SAYS, tokens.size + 2: END}
     rendered, fields = [], []
     edges = np.flatnonzero(ids >= tokens.size)

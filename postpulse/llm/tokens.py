@@ -3,7 +3,8 @@
 Cutting a text after its words never cuts one of the tokenizer's own pieces, so
 the ids of a text are the ids of its parts in a row, and each distinct part is
 encoded once per worker. Texts with white space other than the six ASCII
-characters are encoded in one piece.
+characters are encoded in one piece, and so are those that hold the string of a
+special token, which the library reads as that token unless told otherwise.
 """
 
 from __future__ import annotations
@@ -28,15 +29,19 @@ OTHER_SPACE = tuple(map(chr, (*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2
 
 
 class TextEncoder:
-    """``encode(text)`` gives the ids as little-endian unsigned 32-bit bytes."""
+    """``encode(text)`` gives the ids as little-endian unsigned 32-bit bytes:
+    those of the library's own call, or with ``literal`` those that spell the
+    strings of special tokens out as ordinary text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, literal: bool = False):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.plain, self.marked = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.plain.encode_special_tokens = literal
+        added = self.plain.get_added_tokens_decoder().values()
+        self.special = () if literal else tuple(token.content for token in added if token.special)
         self.mark = "<|endoftext|>"
         self.mark_id = self.marked.token_to_id(self.mark)
         self.size = self.plain.get_vocab_size()
@@ -64,7 +69,7 @@ class TextEncoder:
         """A null text has no ids."""
         if not text:
             return b""
-        if any(space in text for space in OTHER_SPACE):
+        if any(found in text for found in OTHER_SPACE + self.special):
             return self.whole(text)
         if self.folded and "Σ" not in text:  # its lower case depends on what follows
             return self.memo.join(BARE.findall(text.lower()))
@@ -76,6 +81,6 @@ class TextEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, literal: bool = False) -> TextEncoder:
     """The encoder of a vocabulary file, one per Python worker."""
-    return TextEncoder(path)
+    return TextEncoder(path, literal)

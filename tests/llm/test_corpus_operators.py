@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from postpulse.llm import chat, langid, licences, packing, passages, pieces, quality, records, simhash, topk
 from postpulse.llm.tokens import encoder
@@ -195,9 +196,14 @@ def test_wrapped_licence_notices(spark):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_ids_equal_the_library(name):
-    tokens = encoder(f"{FOLDER}/{name}")
-    for text in [prose(1, 200), *ODD_TEXTS, "a\n\n\nb  c\n d", "it's 12cm--yes", "é́. x —."]:
-        assert tokens.encode(text) == (tokens.whole(text) if text else b"")
+    library, tokens = Tokenizer.from_file(f"{FOLDER}/{name}"), encoder(f"{FOLDER}/{name}")
+    for text in [prose(1, 200), *ODD_TEXTS, "a\n\n\nb  c\n d", "it's 12cm--yes", "é́. x —.", "a<|endoftext|><|ENDOFTEXT|> <|b"]:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(tokens.encode(text), "<u4").tolist() == ids
+    end = library.token_to_id("<|endoftext|>")
+    for literal in (False, True):
+        ids = np.frombuffer(encoder(f"{FOLDER}/{name}", literal).encode("a <|endoftext|> b"), "<u4")
+        assert (end in ids) is not literal
 
 
 def test_records_round_trip_and_damage(spark, tmp_path):
