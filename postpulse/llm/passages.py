@@ -37,6 +37,12 @@ WORD = re.compile(rf"[{IDEOGRAPHS}{PHRASED}][^\s\w{IDEOGRAPHS}]*|[^\s{IDEOGRAPHS
 SPACE_AFTER = re.compile(r"[^\S\n]*\n?")
 
 
+def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, content) of the rows that have an id. Spark shuffles them once for
+    several joins only if the new names differ from the old."""
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("content")).where("id is not null")
+
+
 def units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per unit with a word: (id, position, start, end, digest);
     start and end are offsets in code points, white space after it included."""
@@ -54,7 +60,7 @@ def units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     position += 1
         return list(out)
 
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    source = keyed(docs, id_col, text_col)
     kind = source.schema["id"].dataType.simpleString()
     return map_columns(source, run, f"id {kind}, position int, start int, end int, digest binary")
 
@@ -84,6 +90,8 @@ def repeats(docs: DataFrame, id_col: str, text_col: str, reach: int) -> DataFram
     A unit that half of all documents hold is reduced before the shuffle. The
     first occurrences are written before the join, so both its sides are plain
     shuffles, which adaptive execution can split where a unit is very common.
+    Texts are read from ``keyed`` rows, so that a caller who joins those with
+    the result by id shuffles them once for both.
     """
     found = materialize(units(docs, id_col, text_col), "passages")
     first = (found.groupBy("digest")
@@ -108,9 +116,9 @@ def repeats(docs: DataFrame, id_col: str, text_col: str, reach: int) -> DataFram
     stretches = materialize(stretches.drop("run", "distance"), "passages")
     place = ["start", "end", "back", "ahead"]
     wanted = stretches.groupBy(F.col("first_id").alias("id")).agg(F.collect_set(F.struct(*place)).alias("places"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id")
+    texts = keyed(docs, id_col, text_col).join(wanted, "id")
     kind = found.schema["id"].dataType.simpleString()
-    around = map_columns(texts.select("id", "text", "places"), _surroundings, f"first_id {kind}, start int, end int, "
+    around = map_columns(texts.select("id", "content", "places"), _surroundings, f"first_id {kind}, start int, end int, "
                          "back int, ahead int, before string, after string")
     return (stretches.join(around, ["first_id", *place]).groupBy("id")
             .agg(F.collect_list(F.struct(F.col("from").alias("start"), F.col("to").alias("end"), "first_id", "before",
@@ -180,9 +188,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         removed = [spans(text, known, min_words) if text and known else [] for text, known in zip(texts, found)]
         return [ids, [_cut(text, gone) if gone else text for text, gone in zip(texts, removed)], removed]
 
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    source = keyed(docs, id_col, text_col)
     kind = source.schema["id"].dataType.simpleString()
-    joined = source.join(repeats(docs, id_col, text_col, min_words), "id", "left").select("id", "text", "repeats")
+    joined = source.join(repeats(docs, id_col, text_col, min_words), "id", "left").select("id", "content", "repeats")
+    nameless = docs.where(F.col(id_col).isNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("content"))
+    joined = joined.unionByName(nameless, allowMissingColumns=True)
     return map_columns(joined, run, f"id {kind}, text string, "
                        f"removed array<struct<start:int,end:int,words:long,first_id:{kind}>>")
 

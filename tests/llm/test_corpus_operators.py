@@ -100,6 +100,22 @@ def test_passage_that_starts_and_ends_inside_sentences_is_removed_whole(spark):
     assert {r.doc_id: r.text for r in passages.cut_documents(docs).collect()} == {i: rows[i].text for i in range(4)}
 
 
+def test_texts_are_shuffled_once_and_rows_without_id_stay(spark, tmp_path):
+    texts = [f"{prose(i, 20)}. {prose(9, 60)}." for i in range(3)]
+    docs = documents(spark, texts)
+    docs.withColumn("doc_id", F.expr("nullif(doc_id, 2)")).write.parquet(f"{tmp_path}/docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = passages.without_repeats(spark.read.parquet(f"{tmp_path}/docs"))
+        rows = {r.id: r for r in cut.collect()}
+        plan = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows[0].text == texts[0] and rows[1].removed and (rows[None].text, rows[None].removed) == (texts[2], [])
+    assert "ReusedExchange" in plan
+
+
 @pytest.mark.parametrize("letters, stop", [("天地玄黄宇宙洪荒日月盈昃", "。"), ("กขคงจฉชซณดตถ", " ")])
 def test_passage_in_a_script_without_spaces_is_removed(spark, letters, stop):
     rng = random.Random(5)
