@@ -1,10 +1,13 @@
 """Which of very many terms occur in which texts, as substrings, ignoring case.
 
 Looking for every term in every text costs their product. Instead, each term is
-filed under one short piece of it, three characters at most, namely the one
-that the fewest texts hold. A text asks only for the terms filed under its own
-pieces, by an equality join, and each of these few candidates is then looked
-for. Terms with a piece that no text holds are out from the start.
+filed under one piece of it, around those of its characters, three at most, that
+the fewest texts hold together. A text asks only for the terms filed under its
+own pieces, by an equality join, and each of these few candidates is then looked
+for. Terms with characters that no text holds together are out from the start.
+
+Pieces are longer than the three characters that are counted: with more texts
+there are more terms too, and many of them would come to share a short piece.
 """
 
 from __future__ import annotations
@@ -16,14 +19,14 @@ from postpulse.operators.terms import lower
 from postpulse.session import materialize
 
 GRAM = 3
+# How long the pieces are that terms are filed under: the longest that fits.
+FILED = (1, 2, 3, 4, 6)
 BROADCAST_TERMS = 1_000_000
 
 
 def grams(text: Column, size: int) -> Column:
-    """The distinct runs of ``size`` characters in a text."""
-    chars = F.split(text, "")
-    run = lambda first, i: F.concat(first, *(chars[i + k] for k in range(1, size)))
-    return F.array_distinct(F.transform(F.slice(chars, 1, F.greatest(F.size(chars) - size + 1, F.lit(0))), run))
+    """The distinct runs of ``size`` characters in a text, found in one pass."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), F.lit(1)))
 
 
 def _all_grams(text: Column, sizes: list[int]) -> Column:
@@ -40,21 +43,23 @@ def matches(texts: DataFrame, text_col: str, terms: DataFrame, term_col: str = "
     candidates by a row number.
     """
     listed = terms.select(F.col(term_col).alias("term"), lower(F.col(term_col)).alias("low")).where("low != ''").distinct()
-    size = F.least(F.length("low"), F.lit(GRAM))
+    size = F.greatest(*(F.when(F.length("low") >= k, k) for k in FILED))
     listed = materialize(listed.withColumn("size", size), "terms")
-    sizes = sorted(row["size"] for row in listed.select("size").distinct().collect())  # three at most
+    sizes = sorted(row["size"] for row in listed.select("size").distinct().collect())  # those in FILED at most
     keep = [c for c in texts.columns if c != text_col]
     if not sizes:
         return texts.select(*keep, F.lit(None).cast("string").alias("term")).limit(0)
     known = materialize(texts.where(F.col(text_col).isNotNull())
                         .select(*keep, lower(F.col(text_col)).alias("_text"), F.monotonically_increasing_id().alias("_row")), "terms")
-    pieces = F.coalesce(*(F.when(F.col("size") == k, grams(F.col("low"), k)) for k in sizes))
-    filed = listed.select("term", "low", F.explode(pieces).alias("gram"))
-    common = (known.select(F.explode(_all_grams(F.col("_text"), sizes)).alias("gram"))
+    counted = sorted({min(k, GRAM) for k in sizes})
+    pieces = F.coalesce(*(F.when(F.least("size", F.lit(GRAM)) == k, grams(F.col("low"), k)) for k in counted))
+    filed = listed.select("term", "low", "size", F.explode(pieces).alias("gram"))
+    common = (known.select(F.explode(_all_grams(F.col("_text"), counted)).alias("gram"))
               .join(filed.select("gram").distinct(), "gram").groupBy("gram").agg(F.count(F.lit(1)).alias("n")))
-    index = materialize(filed.join(common, "gram", "left").groupBy("term", "low")
+    around = F.least(F.instr("low", F.col("rarest.gram")), F.length("low") - F.col("size") + 1)
+    index = materialize(filed.join(common, "gram", "left").groupBy("term", "low", "size")
                         .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram")).alias("rarest"))
-                        .where("rarest.n > 0").select("term", "low", "rarest.gram"), "terms")
+                        .where("rarest.n > 0").select("term", "low", F.substring("low", around, F.col("size")).alias("gram")), "terms")
     asked = F.explode(_all_grams(F.col("_text"), sizes)).alias("gram")
     if index.count() <= broadcast_terms:
         found = known.select("*", asked).join(F.broadcast(index), "gram")

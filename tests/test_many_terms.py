@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,23 @@ def test_index_without_terms_or_texts(spark):
     assert term_index.matches(texts.limit(0), "text", terms).count() == 0
 
 
+def test_index_reads_a_long_text_in_one_pass(spark):
+    long = "".join(random.Random(3).choices("abcdefgh ", k=100_000)) + "#needle"
+    texts, terms = spark.createDataFrame([(long,)], "text string"), spark.createDataFrame([("#needle",), ("#none",)], "term string")
+    start = time.monotonic()
+    assert [r.term for r in term_index.matches(texts, "text", terms).collect()] == ["#needle"]
+    assert time.monotonic() - start < 60
+
+
+def test_terms_of_common_characters_are_found(spark):
+    # Every three neighbouring characters of the terms are in nearly all texts, the terms themselves are not.
+    texts = [(i, f"abcd bcde cdef defg efgh {i % 7}") for i in range(300)] + [(300, "x abcdefgh"), (301, "ABCDEFGx")]
+    found = term_index.matches(spark.createDataFrame(texts, "id int, text string"), "text",
+                               spark.createDataFrame([("abcdefgh",), ("bcdefg",), ("abcd",), ("gh 3",)], "term string"))
+    wanted = {(i, term) for i, text in texts for term in ("abcdefgh", "bcdefg", "abcd", "gh 3") if term in text.lower()}
+    assert set(map(tuple, found.collect())) == wanted and (300, "abcdefgh") in wanted
+
+
 def test_ten_thousand_boxes_match_a_full_comparison(spark):
     rng = random.Random(7)
     place = lambda size: rng.choice([rng.uniform(-size, size), rng.randint(-size, size), rng.choice([-size, size])])
