@@ -74,46 +74,40 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     outgoing weight of u and D the rank held by nodes without outgoing edges.
     Power iteration cuts lineage after every step and, every
     ``check_every`` steps, stops when the L1 change of a step is below
-    ``tol``. The
-    dangling mass is a one-row aggregate joined back, not a driver round trip.
+    ``tol``. The dangling mass is a one-row aggregate joined back, not a driver
+    round trip. The ranks themselves stay on the executors: sending them to all
+    tasks in every step would take them through the driver each time.
     """
-    e = edges.where(F.col(src) != F.col(dst)).select(
-        F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
+    e = _cut(edges.where(F.col(src) != F.col(dst)).select(
+        F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w")))
     out_w = e.groupBy("src").agg(F.sum("w").alias("w_out"))
-    trans = _cut(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")))
-    nodes = _cut(trans.select(F.col("src").alias("id")).union(trans.select(F.col("dst").alias("id"))).distinct())
+    by_src = _cut(e.join(out_w.hint("merge"), "src").select(F.col("src").alias("id"), "dst", (F.col("w") / F.col("w_out")).alias("p")))
+    nodes = _cut(by_src.select("id", F.lit(True).alias("has_out")).union(by_src.select("dst", F.lit(False)))
+                 .groupBy("id").agg(F.max("has_out").alias("has_out")))
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("id").alias("user_id"), F.lit(0.0).alias("rank"))
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    nodes_flag = _cut(nodes.join(has_out, "id", "left").select("id", F.coalesce("has_out", F.lit(False))
-                                                                 .alias("has_out")))
-
-    by_src = trans.withColumnRenamed("src", "id")
 
     def step(r: DataFrame) -> DataFrame:
-        contrib = r.join(by_src, "id").groupBy(F.col("dst").alias("id")) \
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        dangling = r.join(nodes_flag, "id").where(~F.col("has_out")) \
-            .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("D")).withColumn("_one", F.lit(1))
-        base = nodes.join(contrib, "id", "left").withColumn("_one", F.lit(1))
-        return base.join(F.broadcast(dangling), "_one").select(
-            "id", (F.lit((1 - damping) / n)
-                   + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("D") / F.lit(n))).alias("rank"))
+        given = r.join(by_src.hint("merge"), "id").select(
+            F.col("dst").alias("id"), (F.col("rank") * F.col("p")).alias("c"), F.lit(None).alias("old"), F.lit(None).alias("has_out"))
+        # Every node is in the sum by itself too, so that those without replies keep their row.
+        own = r.select("id", F.lit(0.0).alias("c"), F.col("rank").alias("old"), "has_out")
+        summed = own.union(given).groupBy("id").agg(F.sum("c").alias("c"), F.max("old").alias("old"), F.max("has_out").alias("has_out"))
+        dangling = r.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("D"))
+        rank = F.lit((1 - damping) / n) + F.lit(damping) * (F.col("c") + F.col("D") / F.lit(n))
+        return summed.crossJoin(F.broadcast(dangling)).select("id", "has_out", "old", rank.alias("rank"))
 
     # Every step is cut from its lineage: a step reads the previous ranks
-    # twice (contributions and dangling mass), so uncut steps would grow the
-    # plan exponentially.
-    r = _cut(nodes.select("id", F.lit(1.0 / n).alias("rank")))
+    # more than once (contributions and dangling mass), so uncut steps would
+    # grow the plan exponentially.
+    r = _cut(nodes.select("id", "has_out", F.lit(1.0 / n).alias("rank")))
     for done in range(1, max_iter + 1):
-        nxt = _cut(step(r))
+        r = _cut(step(r))
         if done % check_every == 0 or done == max_iter:
-            delta = nxt.join(r.withColumnRenamed("rank", "old"), "id") \
-                .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+            delta = r.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
             if delta is not None and delta < tol:
-                r = nxt
                 break
-        r = nxt
     else:
         raise RuntimeError(f"PageRank did not converge within {max_iter} steps")
     return r.select(F.col("id").alias("user_id"), "rank")

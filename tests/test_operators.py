@@ -217,6 +217,14 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[v] - r[idx[v]]) < 1e-9
 
 
+def test_pagerank_keeps_ranks_off_the_driver(spark, monkeypatch):
+    plans, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    edges = spark.createDataFrame([(1, 2, 1), (2, 1, 1), (2, 3, 1)], "src long, dst long, w long")
+    assert graph.pagerank(edges).count() == 3
+    assert len(plans) > 5 and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_sessions_split_at_gap(spark):
     m = dt.timedelta(minutes=1)
     times = [(1, 1, T0), (1, 2, T0 + 29 * m), (1, 3, T0 + 59 * m), (1, 4, T0 + 89 * m), (1, 5, T0 + 89 * m),
