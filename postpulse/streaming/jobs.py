@@ -128,20 +128,22 @@ def _archive_reduce(df: DataFrame) -> DataFrame:
 
 
 def archive_changes(lines: DataFrame) -> DataFrame:
-    """Per id, the batch's latest post version and whether a notice deletes it."""
-    c = posts.classify(lines)
-    p = F.col(posts.PARSED)
-    versions = c.where(F.col("status") == posts.ACCEPTED).select(
-        posts.field("id").alias("id"), "line_no", posts.field("text").alias("text"),
-        posts.field("favorite_count").alias("favorite_count"),
-        posts.field("retweet_count").alias("retweet_count"), F.lit(0).cast("bigint").alias("deleted")) \
-        .where(F.col("id").isNotNull())
-    deletes = c.where(F.col("status") != posts.MALFORMED).select(
-        posts.field("delete_id", p).alias("id"), F.lit(None).cast("bigint").alias("line_no"),
-        F.lit(None).cast("string").alias("text"), F.lit(None).cast("bigint").alias("favorite_count"),
-        F.lit(None).cast("bigint").alias("retweet_count"), F.lit(1).cast("bigint").alias("deleted")) \
-        .where(F.col("id").isNotNull())
-    return _archive_reduce(versions.unionByName(deletes))
+    """Per id, the batch's latest post version and whether a notice deletes it.
+
+    A line may be a version of one post and a notice about another, so it gives
+    up to two rows. They are made in one pass over the parsed lines; a filter
+    or union before that would parse every line again, and so would the filter
+    that Spark derives from a plain ``inline``.
+    """
+    empty = {field.name: F.lit(None).cast(field.dataType) for field in ARCHIVE_STATE.fields}
+    row = lambda **values: F.struct(*(value.alias(name) for name, value in (empty | values).items()))
+    version = row(line_no=F.col("line_no"), deleted=F.lit(0).cast("bigint"),
+                  **{name: posts.field(name) for name in ("id", "text", "favorite_count", "retweet_count")})
+    notice = row(id=posts.field("delete_id"), deleted=F.lit(1).cast("bigint"))
+    changes = posts.classify(lines).select(F.array(
+        F.when(F.col("status") == posts.ACCEPTED, version),
+        F.when(F.col("status") != posts.MALFORMED, notice)).alias("changes"))
+    return _archive_reduce(changes.select(F.inline_outer("changes")).where(F.col("id").isNotNull()))
 
 
 def archive_table(spark: SparkSession, folder: str) -> MergeTable:

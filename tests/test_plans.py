@@ -3,9 +3,13 @@ scans read only the columns a job needs, and top-k never sorts everything."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from postpulse.plans import feed, logs, recipes, topic
+from postpulse.sources import tables
+from postpulse.streaming import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -40,3 +44,10 @@ def test_per_key_choices_aggregate_map_side(spark, sf001):
 def test_group_top_k_is_limited_before_the_shuffle(spark, sf001):
     plan = plan_of(topic.trending_hashtags(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_archive_changes_parse_each_line_once(spark, sf001):
+    plan = plan_of(jobs.archive_changes(tables.feed_lines(spark, sf001)))
+    assert "parseJson" in plan and not re.search(r"Filter [^\n]*parseJson", plan)
+    # An adaptive plan is shown twice: as it was run and as it was first made.
+    assert plan.split("== Initial Plan ==")[0].count("FileScan parquet") == 1

@@ -172,3 +172,12 @@ def test_relayed_lines_read_back_as_a_line_stream(spark, odd, tmp_path):
     want = collections.Counter(piece for _, _, _, o in R.accepted(odd)
                                for piece in re.split(r"\r\n|\r|\n", o["text"] + "\n")[:-1])
     assert got == want
+
+
+def test_a_line_may_be_a_post_and_a_notice_about_another(spark):
+    # Made up for the test.
+    lines = ['{"id":1,"text":"a","favorite_count":3}', '{"id":2,"text":"b","delete":{"status":{"id":1}}}',
+             '{"id":4,"delete":{"status":{"id":3}}}', '{"id":5,"text":"c"} {"delete":{"status":{"id":2}}}']
+    feed = spark.createDataFrame([(i, T0, value) for i, value in enumerate(lines)], schemas.FEED_LINE)
+    assert sorted(map(tuple, jobs.archive_changes(feed).collect())) == [
+        (1, 0, "a", 3, None, 1), (2, 1, "b", None, None, 0), (3, None, None, None, None, 1)]
