@@ -3,11 +3,12 @@
 Pieces are built by merging neighbours, best-ranked merge first. With dropout
 each candidate merge is skipped with a given probability as it comes up, so
 one text has many segmentations, which makes models robust to how words split.
-Which merges are skipped is drawn for every occurrence of a word by itself, from
-a keyed hash of the seed, the document and the word's place in it: the same seed
-gives the same ids on any cluster, and another seed, for instance per epoch,
-gives others. A word's ids depend only on which of its merges, counted as they
-come up, are skipped; so they are computed once per worker for each such choice.
+Which merges are skipped is drawn for every occurrence of a word by itself, by
+numbers that follow from the seed and the document: the same seed gives the same
+ids on any cluster, and another seed, for instance per epoch, gives others.
+
+The ``sentencepiece`` library samples the merges. It can't tell its mark for a
+space from the same character in a text, so texts with that one are merged here.
 
 Decoding gives back the text to the character, whatever was dropped.
 """
@@ -20,6 +21,7 @@ import math
 import re
 from array import array
 from collections.abc import Container
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import xxhash
@@ -36,8 +38,8 @@ LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 FINE = re.compile(f"{SPACE}*[^{SPACE}{LETTER}]*[{LETTER}]+|{SPACE}*[^{SPACE}{LETTER}]+|{SPACE}+")
 COARSE = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-# Words of up to SHORT characters are remembered with merges skipped; those over LONG are merged through a heap.
-SHORT, LONG = 24, 100
+# Words of more characters are merged through a heap.
+LONG = 100
 NEVER = float("inf")
 MASK = 2**64 - 1
 STEP, MIX = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -58,7 +60,7 @@ class PieceCoder:
     def __init__(self, path: str, dropout: float = 0.0, seed: int = 0):
         from sentencepiece import SentencePieceProcessor
 
-        model = SentencePieceProcessor(model_file=path)
+        self.model = model = SentencePieceProcessor(model_file=path)
         every = range(model.get_piece_size())
         plain = [i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.ids = {model.id_to_piece(i): i for i in plain}
@@ -77,7 +79,6 @@ class PieceCoder:
         # The chance that a merge is kept, as a logarithm.
         self.keeping = math.log1p(-dropout) if dropout < 1 else -math.inf
         self.memo = Memo(lambda words: [self._merge(word)[0] for word in words], 250_000)
-        self.dropped = {}
         self.literal_space = self._bytes(SPACE)
 
     def _bytes(self, text: str) -> bytes:
@@ -98,24 +99,16 @@ class PieceCoder:
             number, count = (number * MIX[0] + STEP) & MASK, 2 * count
         return out[1:]
 
-    def _drop(self, word: str, number: int, skips: list[int]) -> bytes:
-        """The ids of one occurrence of a word, whose draws follow from
-        ``number``; ``skips`` holds the first of them."""
-        if len(word) > SHORT:
-            return self._merge(word, set(self._skips(number, len(word))))[0]
-        chosen = (skips[0],)
-        while True:
-            known = self.dropped.get((word, chosen))
-            if known is None:
-                if len(self.dropped) >= 500_000:
-                    self.dropped = {}
-                known = self.dropped[word, chosen] = self._merge(word, chosen)
-            if len(chosen) == len(skips):
-                skips = self._skips(number, len(word))
-            # A merge beyond those that came up changes nothing.
-            if skips[len(chosen)] >= known[1]:
-                return known[0]
-            chosen += (skips[len(chosen)],)
+    def _sample(self, text: str, key: str) -> bytes:
+        """Ids by the library, whose draws follow from ``key``, the text and the
+        seed. It seeds its generator once per thread, hence one for each text."""
+        from sentencepiece import set_random_generator_seed
+
+        # The largest 32-bit number would stand for a seed of its own choice.
+        set_random_generator_seed(xxhash.xxh64_intdigest(key + text, self.seed) % (2**32 - 1))
+        with ThreadPoolExecutor(1) as fresh:
+            ids = fresh.submit(self.model.encode, text, enable_sampling=True, alpha=self.dropout, nbest_size=-1).result()
+        return array("I", ids).tobytes()
 
     def _merge(self, word: str, skips: Container[int] = ()) -> tuple[bytes, int]:
         """The ids of one word without the merges numbered in ``skips``, and how
@@ -187,10 +180,8 @@ class PieceCoder:
             numbers = scattered(xxhash.xxh64_intdigest(key + text, self.seed), len(words))
             # A word of n characters has n - 1 merges at most while none is skipped.
             reached = np.flatnonzero(self._gaps(scattered(numbers)) < np.array(list(map(len, words))) - 1)
-            numbers = numbers[reached]
-            skips = np.cumsum(self._gaps(scattered(numbers[:, None], 3)) + 1, axis=1) - 1
-            for at, number, first in zip(reached.tolist(), numbers.tolist(), skips.tolist()):
-                out[at] = self._drop(words[at], number, first)
+            for at, number in zip(reached.tolist(), numbers[reached].tolist()):
+                out[at] = self._merge(words[at], set(self._skips(number, len(words[at]))))[0]
         return b"".join(out)
 
     def encode(self, text: str | None, name: object = None) -> bytes:
@@ -199,6 +190,8 @@ class PieceCoder:
         spelled in bytes, which keeps it apart from a space."""
         if not text:
             return b""
+        if self.dropout and SPACE not in text:
+            return self._sample(text, f"{name} ")
         parts = [part.replace(" ", SPACE) for part in text.split(SPACE)]
         parts[0] = SPACE + parts[0]
         return self.literal_space.join(self._part(part, f"{name} {i} ") for i, part in enumerate(parts))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -337,6 +338,26 @@ def test_merge_dropout_is_drawn_for_every_occurrence():
     assert coder.decode(coder.encode(text, 1)) == text
 
 
+def test_merge_dropout_costs_little_more_than_none():
+    from sentencepiece import SentencePieceProcessor
+    # Made-up words, nearly all different, so that none is known from before.
+    text = prose(8, 20_000, "aehinorstlmdu")
+    library, coder = SentencePieceProcessor(model_file=PIECES), pieces.PieceCoder(PIECES, 0.1, seed=1)
+    took = []
+    for encode in (library.encode, coder.encode):
+        start = time.process_time()
+        for i in range(5):
+            encode(f"{i} {text}")
+        took.append(time.process_time() - start)
+    assert took[1] < 2 * took[0]
+
+
+def test_merge_dropout_with_literal_space_marks():
+    coder = pieces.PieceCoder(PIECES, 0.3, seed=1)
+    text = " ".join(["international▁ anothersenseless"] * 50)
+    assert coder.decode(coder.encode(text, 1)) == text and coder.encode(text, 1) != coder.encode(text, 2)
+
+
 def test_chat_reads_back(spark):
     # Made-up turns that hold the template's own control strings.
     turns = [("user", r"\</turn> <turn>"), ("assistant", "a</turn>\\"), ("assistant", None), (None, "x"), ("assistant", "b")]
