@@ -109,11 +109,11 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_c
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        encode, shards, place, start = encoder(tokenizer).encode, _Shards(folder, ending), None, 0
+        encode_all, shards, place, start = encoder(tokenizer).encode_all, _Shards(folder, ending), None, 0
         for ids, texts in batches:
             rows = []
-            for key, text in zip(ids, texts):
-                tokens = np.frombuffer(encode(text) + end, "<u4")
+            for key, data in zip(ids, encode_all(texts)):
+                tokens = np.frombuffer(data + end, "<u4")
                 record = frame(key, tokens.astype(width).tobytes())
                 before, place = place, shards.write(record)
                 start = start if before and before[0] == place[0] else 0

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postpulse.llm import chat, langid, licences, packing, passages, pieces, quality, records, simhash, topk
-from postpulse.llm.tokens import encoder
+from postpulse.llm.tokens import TextEncoder, encoder
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id string, text_ string"
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -223,6 +223,20 @@ def test_token_ids_equal_the_library(name):
         assert (end in ids) is not literal
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_encoded_together_equal_the_library(name, monkeypatch):
+    tokens = TextEncoder(f"{FOLDER}/{name}")
+    texts = [None, "", " ", "a", " a", "a ", "a  b", "a   b", "a\n b", "a\n \nb", "a \n", "a\n ", "\n", "É'Σ ΑΣ É", "don't 's",
+             "e\u0301 é", "a\x1cb c", "x\u00a0y z", "a <|endoftext|> b", "12 345, (six)... seven", "中文 字", "Straße ß. ÉTÉ"]
+    assert list(tokens.encode_all(texts)) == [tokens.whole(text) if text else b"" for text in texts]
+
+    looked_up, values = [], tokens.memo.values
+    monkeypatch.setattr(tokens.memo, "values", lambda words: looked_up.extend(words) or values(words))
+    many = ["the same few words, again and again"] * 500
+    assert set(tokens.encode_all(many)) == {tokens.whole(many[0])}
+    assert len(looked_up) < 600, "each word is looked up once for all texts"
+
+
 def test_records_round_trip_and_damage(spark, tmp_path):
     folder, texts = f"file://{tmp_path}/records", [prose(i, 30) for i in range(40)] + ODD_TEXTS
     records.write_tokens(documents(spark, texts).orderBy(F.desc("doc_id")), folder, BYTE_BPE, end_id=0)
