@@ -136,9 +136,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
     end = np.array([end_id], "<u4").tobytes()
 
     def run(ids, texts):
-        encode, rows = encoder(tokenizer).encode, []
-        for id_, text in zip(ids, texts):
-            data = encode(text) + end
+        rows = []
+        for id_, data in zip(ids, encoder(tokenizer).encode_all(texts)):
+            data += end
             total = len(data) // 4
             start, stop, piece = 0, (total - 1) % capacity + 1, 0
             while start < total:
